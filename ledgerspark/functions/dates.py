@@ -79,7 +79,7 @@ def local_date(ts: Column, zone: Column | str) -> Column:
     session zone and then converted to ``zone``.
     """
     zone = F.lit(zone) if isinstance(zone, str) else zone
-    return F.to_date(F.convert_timezone(zone, ts.cast("timestamp_ntz")))
+    return F.to_date(F.convert_timezone(None, zone, ts.cast("timestamp_ntz")))
 
 
 def utc_date(ts: Column) -> Column:

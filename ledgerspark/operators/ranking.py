@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.session import work_root
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -38,6 +40,7 @@ def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
     by_cols, order_cols = _cols(by), _cols(order)
     if not skew_safe:
         return df.withColumn(name, F.row_number().over(Window.partitionBy(*by_cols).orderBy(*order_cols)))
+    work_root(df.sparkSession)  # makes sure a reliable checkpoint folder is set
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The slice id comes from the range shuffle, whose bounds are sampled per
     # execution; a reliable checkpoint pins one set of slices for both uses.

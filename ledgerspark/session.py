@@ -35,14 +35,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledge
 def work_root(spark: SparkSession) -> str:
     """The shared folder jobs write versions, quarantines and checkpoints to.
 
-    It is the cluster's ``spark.checkpoint.dir``; jobs never invent a
-    machine-local folder.  Raises when the setting is missing.
+    It is the cluster's ``spark.checkpoint.dir``.  When the session names
+    none, the session's warehouse location (also shared storage on a
+    cluster) is used, and the checkpoint folder is set beneath it so that
+    ``checkpoint()`` works.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerspark_work"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/_checkpoints")
     return root.rstrip("/")
 
 
@@ -51,7 +53,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = fallback
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
