@@ -183,3 +183,58 @@ def user_signup(spark: SparkSession, root: str) -> DataFrame:
 
 def submission_date(ts_col: str = "submitted_at"):
     return utc_date(F.col(ts_col))
+
+
+# --------------------------------------------------- sequential submissions
+
+def stock_buy(spark: SparkSession, root: str, as_of=None, k: int = 5) -> DataFrame:
+    """Accept buys of suggested stocks; add lots and matching Stocks expenses.
+
+    Both tables' next states are published as one version.
+    """
+    from ledgerspark.operators.ledger import balances
+    from ledgerspark.operators.orders import buys
+    from ledgerspark.plans.market_jobs import quotes_of
+    from ledgerspark.plans.params import AS_OF
+
+    income, expenses = load(spark, root, "income"), load(spark, root, "expenses")
+    lots = load(spark, root, "stock_purchases")
+    decided = buys(V.posts(load(spark, root, "form_posts"), "stock_buy"), balances(income, expenses),
+                   quotes_of(spark, root, as_of or AS_OF), k)
+    out = job_root(spark, "stock_buy")
+    version = versions.new_version()
+    versions.quarantine(decided.where(F.col("reject_reason").isNotNull()), out, "form_posts", version)
+    decided.where(F.col("reject_reason").isNull()).drop("reject_reason").write.parquet(f"{out}/v={version}/accepted")
+    accepted = spark.read.parquet(f"{out}/v={version}/accepted")
+    new_lots = C.with_new_ids(accepted.select(
+        "seq", "owner", "stock_symbol", "stock_name", "purchase_date", "quantity", "purchase_price",
+        F.lit(False).alias("sold"), F.lit(None).cast("double").alias("sell_price"),
+        F.lit(None).cast("date").alias("sell_date")), lots)
+    new_expenses = C.with_new_ids(accepted.select(
+        "seq", "owner", F.col("expense_amount").alias("amount"), F.col("purchase_date").alias("date"),
+        F.lit("Stocks").alias("category"), F.col("stock_name").alias("description")), expenses)
+    versions.publish(spark, out, {"stock_purchases": C.append(lots, new_lots),
+                                  "expenses": C.append(expenses, new_expenses)}, version)
+    return accepted.select("seq", "owner", "stock_symbol", "stock_name", "purchase_date", "quantity",
+                           "purchase_price", "expense_amount")
+
+
+OWNED_TABLES = ["expenses", "income", "sources", "goals", "stock_purchases"]
+
+
+def user_profile_update(spark: SparkSession, root: str) -> DataFrame:
+    """Apply profile updates in seq order and carry renames into owned tables."""
+    from ledgerspark.operators.renames import profile_updates, remap_owner
+
+    users = load(spark, root, "users")
+    final, outcomes = profile_updates(users, V.posts(load(spark, root, "form_posts"), "profile_update"))
+    out = job_root(spark, "user_profile_update")
+    version = versions.new_version()
+    final.write.parquet(f"{out}/v={version}/_final_users")
+    final = spark.read.parquet(f"{out}/v={version}/_final_users")
+    versions.quarantine(outcomes.where(F.col("reject_reason").isNotNull()), out, "form_posts", version)
+    tables = {"users": final.select("username", "name", "email")}
+    for name in OWNED_TABLES:
+        tables[name] = remap_owner(load(spark, root, name), final)
+    versions.publish(spark, out, tables, version)
+    return final
