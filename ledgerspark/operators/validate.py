@@ -37,14 +37,16 @@ def owners_with_income(income: DataFrame) -> DataFrame:
     return income.where(F.col("owner").isNotNull()).select("owner").distinct().withColumn("_has_income", F.lit(True))
 
 
-def expense_adds(entries: DataFrame, income: DataFrame, limit="1000.00") -> DataFrame:
+def expense_adds(entries: DataFrame, income: DataFrame, limit="1000.00", dedupe: bool = True) -> DataFrame:
     """Expense add submissions with the first failing rule.
 
     Rules: the owner has an income row; amount > 0 and description neither
     NULL nor ''; amount <= limit; date present and not after the UTC date of
-    submission.
+    submission.  ``dedupe=False`` skips the per-seq dedupe for inputs that
+    are already unique (e.g. a stream deduplicated upstream).
     """
-    adds = once(entries.where(F.col("action") == "add"))
+    adds = entries.where(F.col("action") == "add")
+    adds = once(adds) if dedupe else adds
     j = adds.join(owners_with_income(income), "owner", "left")
     lim = F.lit(limit).cast("decimal(18,2)")
     amount, desc = F.col("amount"), F.col("description")

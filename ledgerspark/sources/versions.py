@@ -27,22 +27,35 @@ def new_version() -> str:
 
 
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-            version: str | None = None) -> str:
-    """Write every table of ``tables`` under one new version, then publish it."""
+            version: str | None = None, replace: bool = False) -> str:
+    """Write every table of ``tables`` under one new version, then publish it.
+
+    ``replace=True`` lets a replayed step (e.g. a stream's micro-batch after
+    a restart) rewrite its own version with the same content.
+    """
     version = version or new_version()
     for name, df in tables.items():
-        df.write.mode("error").parquet(f"{root}/v={version}/{name}")
+        df.write.mode("overwrite" if replace else "error").parquet(f"{root}/v={version}/{name}")
     marker = spark.createDataFrame([(version, ",".join(sorted(tables)))], "version string, tables string")
     marker.coalesce(1).write.mode("append").json(f"{root}/_published")
     return version
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Name of the newest published version under ``root``, or None."""
+def latest_version(spark: SparkSession, root: str, before: str | None = None,
+                   table: str | None = None) -> str | None:
+    """Name of the newest published version under ``root``, or None.
+
+    ``before`` keeps only older versions; ``table`` only versions that wrote
+    that table (a version need not rewrite tables it did not change).
+    """
     try:
         log = spark.read.schema("version string, tables string").json(f"{root}/_published")
     except Exception:
         return None
+    if before is not None:
+        log = log.where(F.col("version") < F.lit(before))
+    if table is not None:
+        log = log.where(F.array_contains(F.split("tables", ","), table))
     row = log.agg(F.max("version").alias("v")).first()
     return row["v"] if row else None
 
