@@ -96,11 +96,44 @@ def train(labels: DataFrame, seed: int = 42, test_share: float = 0.2, trees: int
     return model, labels
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core for CPU-heavy row work.
+
+    Small files are read as few splits; scoring a forest on every row is
+    CPU-bound, so an input with fewer partitions than the cluster's
+    parallelism is spread round-robin first.  Large inputs pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Adds ``predicted`` to rows with a ``description`` column.
 
-    The label-index stage only serves training; scoring skips it.
+    The label-index stage only serves training; scoring skips it, and the
+    forest is asked for its label only (no raw scores or probabilities).
     """
-    scoring = PipelineModel(stages=[s for s in model.stages if s.__class__.__name__ != "StringIndexerModel"])
-    out = scoring.transform(text_column(rows))
+    stages = []
+    for stage in model.stages:
+        name = stage.__class__.__name__
+        if name == "StringIndexerModel":
+            continue
+        if name == "RandomForestClassificationModel":
+            stage = stage.copy().setRawPredictionCol("").setProbabilityCol("")
+        stages.append(stage)
+    out = PipelineModel(stages=stages).transform(text_column(spread(rows)))
     return out.drop("_text", "_terms", "_tf", "_tfidf", "features", "rawPrediction", "probability", "_pred")
+
+
+def predict_by_text(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Adds ``predicted`` to rows, scoring each distinct description once.
+
+    Descriptions repeat heavily, and a forest costs far more per row than a
+    shuffle does, so the distinct texts (deduplicated map-side first) are
+    scored and the labels joined back on the exact text.  The label table is
+    broadcast by adaptive execution when it is small; a very common text is
+    split by skew-join handling when it is not.  Equal texts get equal labels.
+    """
+    texts = rows.select("description").where(F.col("description").isNotNull()).distinct()
+    labels = predict(model, texts).select("description", "predicted")
+    return rows.join(labels, "description", "left")

@@ -80,7 +80,7 @@ def saved_model(spark: SparkSession, root: str) -> PipelineModel:
 def expense_categorize(spark: SparkSession, root: str) -> DataFrame:
     """Predicted category of every stored expense with a description."""
     expenses = load(spark, root, "expenses").where(F.col("description").isNotNull() & (F.col("description") != ""))
-    return K.predict(saved_model(spark, root), expenses.select("id", "description")).select("id", "predicted")
+    return K.predict_by_text(saved_model(spark, root), expenses.select("id", "description")).select("id", "predicted")
 
 
 def expense_ingest(spark: SparkSession, root: str, limit=ENTRY_LIMIT) -> DataFrame:
@@ -102,6 +102,6 @@ def categorized(spark: SparkSession, root: str, accepted: DataFrame) -> DataFram
     Only rows without a category are scored; the rest skip the model.
     """
     given = accepted.where(F.col("category").isNotNull())
-    missing = K.predict(saved_model(spark, root), accepted.where(F.col("category").isNull())) \
+    missing = K.predict_by_text(saved_model(spark, root), accepted.where(F.col("category").isNull())) \
         .withColumn("category", F.col("predicted")).drop("predicted")
     return given.unionByName(missing.select(*given.columns))

@@ -24,7 +24,10 @@ def reports(income: DataFrame, expenses: DataFrame, start, end, horizon: int = 3
     totals = H.period_totals(income, expenses, start, end)
     averages = H.monthly_averages(totals, start, end).drop("days")
     ratio = H.expense_ratio(totals)
-    fc_summary = FC.forecast_summary(ledger_forecasts(income, expenses, start, end, horizon), ["owner", "type"])
+    # The forecast feeds several branches; a reliable checkpoint fits it once.
+    work_root(income.sparkSession)
+    fitted = ledger_forecasts(income, expenses, start, end, horizon).checkpoint()
+    fc_summary = FC.forecast_summary(fitted, ["owner", "type"])
     outlook = outlook_rows(fc_summary, FC.forecast_advice(fc_summary))
     return build_reports(summary, shares, top, averages, ratio, outlook)
 

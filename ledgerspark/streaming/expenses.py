@@ -36,7 +36,7 @@ def ingest_expenses(spark: SparkSession, entries: DataFrame, income: DataFrame,
         checked = V.expense_adds(batch, income, limit, dedupe=False).persist()
         ok = checked.where(F.col("reject_reason").isNull())
         given = ok.where(F.col("category").isNotNull())
-        guessed = K.predict(model, ok.where(F.col("category").isNull())).withColumn("category", F.col("predicted"))
+        guessed = K.predict_by_text(model, ok.where(F.col("category").isNull())).withColumn("category", F.col("predicted"))
         rows = given.unionByName(guessed.select(*given.columns)).withColumn(
             "id", (F.lit(base_id) + F.col("seq")).cast("bigint"))
         write_batch(rows.select(*ACCEPTED), f"{out}/accepted", batch_id)
