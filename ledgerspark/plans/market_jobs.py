@@ -94,3 +94,16 @@ def affordable_pairs(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 def stock_suggestions(spark: SparkSession, root: str, as_of=AS_OF, k: int = 5) -> DataFrame:
     balances = L.balances(load(spark, root, "income"), load(spark, root, "expenses"))
     return M.suggestions(balances, quotes_of(spark, root, as_of), k)
+
+
+def suggestion_labels(spark: SparkSession, root: str, as_of=AS_OF, k: int = 5) -> DataFrame:
+    """One-line pick-list label of each holder's stock suggestions.
+
+    ``label`` reads 'Company (SYMBOL) - 1,234.50' and ``usage_text`` the
+    share of savings one share uses, e.g. '12.34%'.
+    """
+    s = stock_suggestions(spark, root, as_of, k)
+    label = F.concat(F.coalesce("company_name", F.lit("")), F.lit(" ("), F.col("symbol"), F.lit(") - "),
+                     F.format_number("price", 2))
+    return s.select("owner", "rank", "symbol", label.alias("label"),
+                    F.concat(F.format_number("savings_usage_pct", 2), F.lit("%")).alias("usage_text"))
