@@ -89,7 +89,8 @@ def train(labels: DataFrame, seed: int = 42, test_share: float = 0.2, trees: int
                             stringOrderType="frequencyDesc").fit(training)
     forest = RandomForestClassifier(featuresCol="features", labelCol="_label", predictionCol="_pred",
                                     numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt",
-                                    impurity="gini", bootstrap=True, subsamplingRate=1.0, seed=seed)
+                                    impurity="gini", bootstrap=True, subsamplingRate=1.0, seed=seed,
+                                    maxMemoryInMB=1024, cacheNodeIds=True)
     forest_model = forest.fit(indexer.transform(training))
     names = IndexToString(inputCol="_pred", outputCol="predicted", labels=indexer.labels)
     model = PipelineModel(stages=feature_stages + [indexer, forest_model, names])

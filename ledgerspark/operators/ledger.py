@@ -256,12 +256,8 @@ def income_gate(entries: DataFrame, income: DataFrame) -> DataFrame:
 
 def email_lookup(usernames: DataFrame, users: DataFrame) -> DataFrame:
     """Registered name and email per username; a missing holder's email is ''."""
-    wanted = usernames.select("username").where(F.col("username").isNotNull()).distinct()
-    found = users.select("username", "name", "email", F.lit(True).alias("found"))
-    j = wanted.join(found, "username", "left")
-    hit = F.coalesce(F.col("found"), F.lit(False))
-    return j.select("username", hit.alias("found"), F.when(hit, F.col("name")).alias("name"),
-                    F.when(hit, F.col("email")).otherwise(F.lit("")).alias("email"))
+    wanted = usernames.select("username").where(F.col("username").isNotNull())
+    return lookup(users.select("username", "name", "email"), "username", wanted, {"email": ""})
 
 
 def expense_labels(expenses: DataFrame) -> DataFrame:
@@ -288,3 +284,39 @@ def purchase_listing(lots: DataFrame, owners: list[str] | None = None) -> DataFr
         lots = lots.where(F.col("owner").isin(owners))
     return lots.select("id", "owner", "stock_symbol", "stock_name", "purchase_date", "quantity",
                        "purchase_price")
+
+
+def for_owners(df: DataFrame, owners: list[str], columns: list[str] | None = None) -> DataFrame:
+    """Rows of any owned table belonging to ``owners`` (exact match), optionally projected."""
+    out = df.where(F.col("owner").isin(list(owners)))
+    return out.select(*columns) if columns else out
+
+
+def lookup(df: DataFrame, key: str, keys: DataFrame, default: dict[str, object] | None = None) -> DataFrame:
+    """Rows of ``df`` for each value in ``keys`` (one column named ``key``).
+
+    A key with no row still gets one, with ``found`` false and the columns of
+    ``default`` (e.g. ``{'email': ''}``) filled in.
+    """
+    hit = df.withColumn("_found", F.lit(True))
+    j = keys.select(key).distinct().join(hit, key, "left")
+    found = F.coalesce(F.col("_found"), F.lit(False))
+    cols = [F.col(key), found.alias("found")]
+    for c in df.columns:
+        if c == key:
+            continue
+        if default and c in default:
+            cols.append(F.when(found, F.col(c)).otherwise(F.lit(default[c])).alias(c))
+        else:
+            cols.append(F.col(c))
+    return j.select(*cols)
+
+
+def with_income(df: DataFrame, income: DataFrame) -> DataFrame:
+    """Rows whose owner has at least one income row (any amount)."""
+    return df.join(income.select("owner").where(F.col("owner").isNotNull()).distinct(), "owner", "left_semi")
+
+
+def without_income(df: DataFrame, income: DataFrame) -> DataFrame:
+    """Rows whose owner has no income row at all."""
+    return df.join(income.select("owner").where(F.col("owner").isNotNull()).distinct(), "owner", "left_anti")

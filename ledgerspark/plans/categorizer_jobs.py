@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerspark.operators import categorize as K
 from ledgerspark.operators import changes as C
 from ledgerspark.operators import validate as V
-from ledgerspark.plans.change_jobs import publish_with_rejects
+from ledgerspark.plans.change_jobs import appended, publish_with_rejects
 from ledgerspark.plans.params import ENTRY_LIMIT, SEED, TEST_SHARE
 from ledgerspark.session import work_root
 from ledgerspark.sources import versions
@@ -91,8 +91,9 @@ def expense_ingest(spark: SparkSession, root: str, limit=ENTRY_LIMIT) -> DataFra
         "seq", "owner", "amount", "date", "category", "description")
     rows = categorized(spark, root, accepted)
     rows = C.with_new_ids(rows, expenses)
-    publish_with_rejects(spark, "expense_ingest", {"expenses": C.append(expenses, rows)},
-                         {"expense_entries": checked.where(F.col("reject_reason").isNotNull())})
+    publish_with_rejects(spark, "expense_ingest", {},
+                         {"expense_entries": checked.where(F.col("reject_reason").isNotNull())},
+                         appends=appended(root, "expenses", expenses, rows))
     return rows.select("seq", "id", "owner", "amount", "date", "category", "description")
 
 

@@ -17,7 +17,7 @@ from ledgerspark.operators.ledger import with_serial
 from ledgerspark.plans.params import ENTRY_LIMIT
 from ledgerspark.session import work_root
 from ledgerspark.sources import versions
-from ledgerspark.sources.tables import load
+from ledgerspark.sources.tables import load, table_path
 
 
 def job_root(spark: SparkSession, job: str) -> str:
@@ -25,16 +25,25 @@ def job_root(spark: SparkSession, job: str) -> str:
 
 
 def publish_with_rejects(spark: SparkSession, job: str, tables: dict[str, DataFrame],
-                         rejects: dict[str, DataFrame] | None = None, out: str | None = None) -> str:
-    """Publish ``tables`` as one version of ``job`` and quarantine ``rejects``."""
+                         rejects: dict[str, DataFrame] | None = None, out: str | None = None,
+                         appends: dict[str, tuple[list[str], DataFrame]] | None = None) -> str:
+    """Publish ``tables`` (rewritten) and ``appends`` (new rows only) as one version of ``job``.
+
+    Rejected rows in ``rejects`` are quarantined beside the version.
+    """
     out = out or job_root(spark, job)
     version = versions.new_version()
     for name, df in (rejects or {}).items():
         versions.quarantine(df, out, name, version)
-    versions.publish(spark, out, tables, version)
+    versions.publish(spark, out, tables, version, appends=appends)
     return version
 
 
+def appended(root: str, name: str, table: DataFrame, rows: DataFrame) -> dict[str, tuple[list[str], DataFrame]]:
+    """Append spec: the stored table at ``root`` plus ``rows`` in its column order."""
+    return {name: ([table_path(root, name)], rows.select(*table.columns))}
+
+
 # ---------------------------------------------------------------- validation
 
 def expense_validation(spark: SparkSession, root: str, limit=ENTRY_LIMIT) -> DataFrame:
@@ -141,8 +150,8 @@ def source_registration(spark: SparkSession, root: str) -> DataFrame:
     v = V.source_adds(load(spark, root, "form_posts"))
     acc = C.with_new_ids(v.where(F.col("reject_reason").isNull())
                          .select("seq", F.col("username").alias("owner"), F.col("payload.name").alias("name")), sources)
-    publish_with_rejects(spark, "source_registration", {"sources": C.append(sources, acc)},
-                         {"form_posts": v.where(F.col("reject_reason").isNotNull())})
+    publish_with_rejects(spark, "source_registration", {}, {"form_posts": v.where(F.col("reject_reason").isNotNull())},
+                         appends=appended(root, "sources", sources, acc))
     return acc.select("seq", "id", "owner", "name")
 
 
@@ -153,8 +162,8 @@ def goal_ingest(spark: SparkSession, root: str) -> DataFrame:
         "seq", F.col("username").alias("owner"), F.col("payload.goal_amount").alias("goal_amount"),
         F.lit(0).cast("decimal(18,2)").alias("saved_amount"), F.col("payload.description").alias("description"))
     acc = C.with_new_ids(acc, goals)
-    publish_with_rejects(spark, "goal_ingest", {"goals": C.append(goals, acc)},
-                         {"form_posts": v.where(F.col("reject_reason").isNotNull())})
+    publish_with_rejects(spark, "goal_ingest", {}, {"form_posts": v.where(F.col("reject_reason").isNotNull())},
+                         appends=appended(root, "goals", goals, acc))
     return acc.select("seq", "id", "owner", "goal_amount", "saved_amount", "description")
 
 
@@ -166,8 +175,8 @@ def income_ingest(spark: SparkSession, root: str) -> DataFrame:
         F.col("payload.source").alias("source"), F.col("payload.date").alias("date"),
         F.col("payload.description").alias("description"))
     acc = C.with_new_ids(acc, income)
-    publish_with_rejects(spark, "income_ingest", {"income": C.append(income, acc)},
-                         {"form_posts": v.where(F.col("reject_reason").isNotNull())})
+    publish_with_rejects(spark, "income_ingest", {}, {"form_posts": v.where(F.col("reject_reason").isNotNull())},
+                         appends=appended(root, "income", income, acc))
     return acc.select("seq", "id", "owner", "amount", "source", "date", "description")
 
 
@@ -176,8 +185,8 @@ def user_signup(spark: SparkSession, root: str) -> DataFrame:
     v = V.signups(load(spark, root, "form_posts"), users)
     acc = v.where(F.col("reject_reason").isNull()).select(
         "seq", "username", F.col("payload.name").alias("name"), F.col("payload.email").alias("email"))
-    publish_with_rejects(spark, "user_signup", {"users": users.unionByName(acc.drop("seq"))},
-                         {"form_posts": v.where(F.col("reject_reason").isNotNull())})
+    publish_with_rejects(spark, "user_signup", {}, {"form_posts": v.where(F.col("reject_reason").isNotNull())},
+                         appends=appended(root, "users", users, acc))
     return acc
 
 
@@ -213,8 +222,8 @@ def stock_buy(spark: SparkSession, root: str, as_of=None, k: int = 5) -> DataFra
     new_expenses = C.with_new_ids(accepted.select(
         "seq", "owner", F.col("expense_amount").alias("amount"), F.col("purchase_date").alias("date"),
         F.lit("Stocks").alias("category"), F.col("stock_name").alias("description")), expenses)
-    versions.publish(spark, out, {"stock_purchases": C.append(lots, new_lots),
-                                  "expenses": C.append(expenses, new_expenses)}, version)
+    versions.publish(spark, out, {}, version, appends={**appended(root, "stock_purchases", lots, new_lots),
+                                                       **appended(root, "expenses", expenses, new_expenses)})
     return accepted.select("seq", "owner", "stock_symbol", "stock_name", "purchase_date", "quantity",
                            "purchase_price", "expense_amount")
 

@@ -6,6 +6,11 @@ name to a small ``_published`` log.  Readers take the newest published
 version, so a reader never sees half of a multi-table change, and an input is
 never overwritten by its own next state.
 
+Appends do not rewrite a table: the new rows are written as one more part,
+and the version's log entry lists the table's parts (for example the stored
+table plus the appended rows).  Reading a table of that version reads all of
+its parts.
+
 Layout::
 
     <root>/v=<version>/<table>/part-*.parquet
@@ -26,17 +31,29 @@ def new_version() -> str:
     return f"{time.time_ns():020d}"
 
 
+LOG_SCHEMA = "version string, tables string, parts map<string, array<string>>"
+
+
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-            version: str | None = None, replace: bool = False) -> str:
+            version: str | None = None, replace: bool = False,
+            appends: dict[str, tuple[list[str], DataFrame]] | None = None) -> str:
     """Write every table of ``tables`` under one new version, then publish it.
 
-    ``replace=True`` lets a replayed step (e.g. a stream's micro-batch after
-    a restart) rewrite its own version with the same content.
+    ``appends`` maps a table name to (paths of its current parts, new rows):
+    only the new rows are written, and the version lists the table as those
+    parts plus the new one.  ``replace=True`` lets a replayed step (e.g. a
+    stream's micro-batch after a restart) rewrite its own version.
     """
     version = version or new_version()
+    mode = "overwrite" if replace else "error"
     for name, df in tables.items():
-        df.write.mode("overwrite" if replace else "error").parquet(f"{root}/v={version}/{name}")
-    marker = spark.createDataFrame([(version, ",".join(sorted(tables)))], "version string, tables string")
+        df.write.mode(mode).parquet(f"{root}/v={version}/{name}")
+    parts: dict[str, list[str]] = {}
+    for name, (base, rows) in (appends or {}).items():
+        rows.write.mode(mode).parquet(f"{root}/v={version}/{name}")
+        parts[name] = list(base) + [f"{root}/v={version}/{name}"]
+    names = sorted(set(tables) | set(parts))
+    marker = spark.createDataFrame([(version, ",".join(names), parts)], LOG_SCHEMA)
     marker.coalesce(1).write.mode("append").json(f"{root}/_published")
     return version
 
@@ -49,7 +66,7 @@ def latest_version(spark: SparkSession, root: str, before: str | None = None,
     that table (a version need not rewrite tables it did not change).
     """
     try:
-        log = spark.read.schema("version string, tables string").json(f"{root}/_published")
+        log = spark.read.schema(LOG_SCHEMA).json(f"{root}/_published")
     except Exception:
         return None
     if before is not None:
@@ -65,7 +82,12 @@ def read_published(spark: SparkSession, root: str, name: str, version: str | Non
     version = version or latest_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"nothing published under {root}")
-    return spark.read.parquet(f"{root}/v={version}/{name}")
+    entry = (spark.read.schema(LOG_SCHEMA).json(f"{root}/_published")
+             .where(F.col("version") == version).select(F.col("parts")[name].alias("p")).first())
+    paths = entry["p"] if entry and entry["p"] else [f"{root}/v={version}/{name}"]
+    from ledgerspark.sources.schemas import TABLES
+    reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read
+    return reader.parquet(*paths)
 
 
 def quarantine(df: DataFrame, root: str, name: str, version: str) -> None:

@@ -49,3 +49,17 @@ def test_odd_rows(spark, data_dir, name):
     import os
     odd = os.path.join(data_dir, "odd")
     assert_same(JOBS[name](spark, odd), reference_sql(name), odd)
+
+
+def test_lookup_and_income_gates(spark):
+    from ledgerspark.operators.ledger import for_owners, lookup, with_income, without_income
+    # Made-up holders; 'Ravi' and 'ravi' differ.
+    users = spark.createDataFrame([("ravi", "R", None), ("Ravi", "R2", "r@x")], "username string, name string, email string")
+    keys = spark.createDataFrame([("ravi",), ("Ravi",), ("nobody",)], "username string")
+    got = {r["username"]: (r["found"], r["email"]) for r in lookup(users, "username", keys, {"email": ""}).collect()}
+    assert got == {"ravi": (True, None), "Ravi": (True, "r@x"), "nobody": (False, "")}
+    income = spark.createDataFrame([("ravi", 0), (None, 5)], "owner string, amount int")
+    rows = spark.createDataFrame([("ravi", 1), ("Ravi", 2), (None, 3)], "owner string, x int")
+    assert [r["x"] for r in with_income(rows, income).collect()] == [1]
+    assert sorted(r["x"] for r in without_income(rows, income).collect()) == [2, 3]
+    assert [r["x"] for r in for_owners(rows, ["Ravi"], ["x"]).collect()] == [2]
