@@ -31,7 +31,9 @@ def daily_bars(price_bars: DataFrame) -> DataFrame:
             .select("symbol", local_date(F.col("bar_time"), F.col("exchange_zone")).alias("date"),
                     "bar_time", "fetched_at", _no_nan("open"), _no_nan("high"), _no_nan("low"),
                     _no_nan("close"), "volume"))
-    latest = rows.groupBy("symbol", "date").agg(F.max_by(
+    # Clustering by symbol once serves the dedupe here and every per-symbol
+    # window or aggregate after it; a symbol's bars are a few hundred a year.
+    latest = rows.repartition("symbol").groupBy("symbol", "date").agg(F.max_by(
         F.struct("open", "high", "low", "close", "volume", "fetched_at"),
         F.struct("fetched_at", "bar_time")).alias("b"))
     return latest.select("symbol", "date", "b.open", "b.high", "b.low", "b.close", "b.volume", "b.fetched_at")
