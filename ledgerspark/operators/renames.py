@@ -5,8 +5,10 @@ new username is present and either unchanged or held by nobody.  Whether a
 post applies depends only on the usernames it names, so posts and users are
 split into independent groups: the connected components of the graph whose
 nodes are usernames and whose edges join each post's old and new name.
-Components are found with iterative min-label propagation (a join and an
-aggregate per round, lineage cut by checkpoints); each component's posts are
+Components are found with iterative min-label propagation plus pointer
+jumping (joins and an aggregate per round, lineage cut by checkpoints), so
+the rounds grow with the logarithm of the longest rename chain; each
+component's posts are
 then replayed in seq order by ``applyInPandas``.  A component holds only the
 posts and users that touch its names, never the whole log.
 """
@@ -24,17 +26,25 @@ REPLAY_SCHEMA = ("kind string, seq bigint, previous_username string, username st
 
 
 def components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``node, comp``: the smallest node name of each node's component."""
+    """``node, comp``: the smallest node name of each node's component.
+
+    Each round takes, for every node, the smallest label among itself and
+    its neighbours, then jumps once through the label's own label (so chains
+    shrink geometrically).  The labels are checkpointed every round; the loop
+    ends when a round changes nothing.
+    """
     work_root(edges.sparkSession)
-    nodes = edges.select(F.col("a").alias("node")).union(edges.select(F.col("b").alias("node"))).distinct()
-    labels = nodes.withColumn("comp", F.col("node")).checkpoint()
+    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    both = both.checkpoint()
+    labels = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("comp")) \
+        .withColumnRenamed("a", "node").checkpoint()
     for _ in range(max_rounds):
-        la = labels.withColumnsRenamed({"node": "a", "comp": "ca"})
-        lb = labels.withColumnsRenamed({"node": "b", "comp": "cb"})
-        e = edges.join(la, "a").join(lb, "b").select("a", "b", F.least("ca", "cb").alias("m"))
-        proposals = (e.select(F.col("a").alias("node"), "m").union(e.select(F.col("b").alias("node"), "m"))
-                     .union(labels.select("node", F.col("comp").alias("m"))))
-        new = proposals.groupBy("node").agg(F.min("m").alias("comp")).checkpoint()
+        nb = both.join(labels.withColumnsRenamed({"node": "b", "comp": "cb"}), "b") \
+            .groupBy("a").agg(F.min("cb").alias("m")).withColumnRenamed("a", "node")
+        step = labels.join(nb, "node").select("node", F.least("comp", "m").alias("comp"))
+        parent = step.select(F.col("node").alias("comp"), F.col("comp").alias("pc"))
+        new = (step.join(parent, "comp", "left")
+               .select("node", F.least("comp", F.coalesce("pc", "comp")).alias("comp"))).checkpoint()
         changed = new.join(labels.withColumnRenamed("comp", "old"), "node").where(F.col("comp") != F.col("old"))
         labels = new
         if changed.isEmpty():
