@@ -172,7 +172,7 @@ def income_by_grain(income: DataFrame) -> DataFrame:
             .agg(total("amount").alias("amount"), F.count(F.lit(1)).alias("rows")))
 
 
-def with_serial(df: DataFrame, skew_safe: bool = True) -> DataFrame:
+def with_serial(df: DataFrame, skew_safe: bool | str = "auto") -> DataFrame:
     """Add ``sr_no``: an owner's rows numbered from 1 in ascending id."""
     return row_numbers(df.where(F.col("owner").isNotNull()), ["owner"], ["id"], "sr_no", skew_safe=skew_safe)
 
@@ -272,7 +272,7 @@ def expense_labels(expenses: DataFrame) -> DataFrame:
 
 def goal_progress(goals: DataFrame) -> DataFrame:
     """Percentage saved of every goal, rounded half-to-even to 2 places."""
-    numbered = with_serial(goals, skew_safe=False)
+    numbered = with_serial(goals)
     pct = F.try_divide(F.col("saved_amount").cast("double"), F.col("goal_amount").cast("double")) * 100
     return numbered.select("id", "owner", "sr_no", "goal_amount", "saved_amount",
                            F.bround(pct, 2).alias("progress_pct"))
