@@ -9,8 +9,10 @@ ever match; they travel as a k-element array (size bounded by k).
 Accepting a buy books an expense of ``quantity * price`` (to cents), which
 lowers the savings that later buys of the same holder see.  That budget is
 the only sequential part: every post is checked statically first, and only
-candidates (quantity >= 1, symbol among the k cheapest) reach the per-holder
-step, as three numbers each.
+candidates (quantity >= 1, symbol among the k cheapest) reach the replay, as
+a few numbers each.  The replay is a scan over partitions clustered by
+holder and sorted by seq (``mapInPandas``), so a holder's buys are streamed
+in Arrow batches rather than held as one group.
 """
 
 from __future__ import annotations
@@ -32,18 +34,32 @@ def cost(quantity: int, price: float) -> Decimal:
     return Decimal(repr(float(quantity) * float(price))).quantize(CENT, rounding=ROUND_HALF_UP)
 
 
-def _budget(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("seq")
-    remaining = Decimal(str(pdf["remaining"].iloc[0])) if pdf["remaining"].iloc[0] is not None else Decimal(0)
-    out = []
-    for seq, qty, price in zip(pdf["seq"], pdf["quantity"], pdf["price"]):
-        if remaining > 0 and Decimal(repr(float(price))) <= remaining:
-            amount = cost(qty, price)
-            remaining -= amount
-            out.append((int(seq), True, amount))
-        else:
-            out.append((int(seq), False, None))
-    return pd.DataFrame(out, columns=["seq", "accepted", "expense_amount"])
+def _budget_scan(batches):
+    """Replay buys in (owner, seq) order, one Arrow batch at a time.
+
+    Rows arrive clustered by owner and sorted by seq within the partition; a
+    holder's remaining budget is carried across batches, so memory does not
+    grow with the number of a holder's buys.
+    """
+    owner, remaining = None, Decimal(0)
+    for pdf in batches:
+        out_seq, out_ok, out_amount = [], [], []
+        for o, seq, qty, price, start in zip(pdf["owner"], pdf["seq"], pdf["quantity"], pdf["price"],
+                                             pdf["remaining"]):
+            if o != owner:
+                owner, remaining = o, Decimal(start) if start is not None else Decimal(0)
+            if remaining > 0 and Decimal(repr(float(price))) <= remaining:
+                amount = cost(qty, price)
+                remaining -= amount
+                out_seq.append(int(seq))
+                out_ok.append(True)
+                out_amount.append(amount)
+            else:
+                out_seq.append(int(seq))
+                out_ok.append(False)
+                out_amount.append(None)
+        yield pd.DataFrame({"seq": out_seq, "accepted": out_ok, "expense_amount": out_amount},
+                           columns=["seq", "accepted", "expense_amount"])
 
 
 def buys(buy_posts: DataFrame, balances: DataFrame, quotes: DataFrame, k: int = 5) -> DataFrame:
@@ -66,8 +82,8 @@ def buys(buy_posts: DataFrame, balances: DataFrame, quotes: DataFrame, k: int =
     candidates = cand.where(static_ok).join(balances.select("owner", "remaining"), "owner", "left")
     decided = (candidates.select("owner", "seq", "quantity", "price",
                                  F.coalesce("remaining", F.lit(0).cast("decimal(38,2)")).cast("string").alias("remaining"))
-               .groupBy("owner")
-               .applyInPandas(_budget, "seq bigint, accepted boolean, expense_amount decimal(18,2)"))
+               .repartition("owner").sortWithinPartitions("owner", "seq")
+               .mapInPandas(_budget_scan, "seq bigint, accepted boolean, expense_amount decimal(18,2)"))
     j = cand.join(decided, "seq", "left")
     reason = (F.when(~F.coalesce(F.col("quantity") >= 1, F.lit(False)), "bad_quantity")
               .when(F.col("price").isNull() | ~F.coalesce(F.col("accepted"), F.lit(False)), "not_suggested"))

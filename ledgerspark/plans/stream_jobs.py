@@ -63,7 +63,7 @@ def form_post_stream_apply(spark: SparkSession, root: str, source: str | None =
     out = stream_root(spark, "form_posts", source)
     initial = {name: load(spark, root, name) for name in ["users", "income", "sources", "goals", "stock_purchases"]}
     stored_expenses = load(spark, root, "expenses")
-    initial["expenses_added"] = stored_expenses.limit(0)
+    initial["expenses_added"] = spark.createDataFrame([], stored_expenses.schema)
     companies = read_companies(spark, table_path(root, "companies"))
     quotes = M.company_quotes(companies, M.latest_close(M.daily_bars(load(spark, root, "price_bars")), as_of))
     final = SF.apply_stream(spark, read_stream(spark, "form_posts", source, max_files), initial, stored_expenses,
