@@ -57,16 +57,6 @@ def period_text(date: Column) -> Column:
     return F.date_format(date, "yyyy-MM")
 
 
-def month_start(period: Column) -> Column:
-    """First day of a 'YYYY-MM' period."""
-    return F.to_date(period, "yyyy-MM")
-
-
-def month_end(period: Column) -> Column:
-    """Last day of a 'YYYY-MM' period, leap years respected."""
-    return F.last_day(F.to_date(period, "yyyy-MM"))
-
-
 def month_name_of(month_no: Column) -> Column:
     """English month name of a month number 1-12."""
     return F.date_format(F.make_date(F.lit(2000), month_no, F.lit(1)), "MMMM")

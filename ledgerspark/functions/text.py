@@ -23,7 +23,7 @@ def non_empty(text: Column) -> Column:
 
 def grouped_money(amount: Column, digits: int = 2) -> Column:
     """Amount with comma thousands separators and ``digits`` decimals."""
-    return F.format_number(amount.cast("double"), digits)
+    return F.format_number(amount, digits)
 
 
 def rupee_text(amount: Column) -> Column:
@@ -31,15 +31,6 @@ def rupee_text(amount: Column) -> Column:
     return F.concat(F.lit("₹"), grouped_money(amount, 2))
 
 
-def inr_text(amount: Column, digits: int = 2) -> Column:
-    """'1,234.50 INR' style money text."""
-    return F.concat(grouped_money(amount, digits), F.lit(" INR"))
-
-
-def percent_text(value: Column, digits: int = 1) -> Column:
-    return F.concat(F.format_number(value, digits), F.lit("%"))
-
-
 def short_float_text(amount: Column) -> Column:
     """A decimal amount as the shortest text that reads back as the same double.
 
@@ -47,7 +38,7 @@ def short_float_text(amount: Column) -> Column:
     trailing zeros, keeping at least one digit after the point
     ('180.00' -> '180.0', '84.07' -> '84.07', '12.50' -> '12.5').
     """
-    s = amount.cast("decimal(38,2)").cast("string")
+    s = amount.cast("double").cast("string").cast("decimal(38,2)").cast("string")
     return F.regexp_replace(F.regexp_replace(s, r"0$", ""), r"\.$", ".0")
 
 

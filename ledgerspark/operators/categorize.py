@@ -58,7 +58,8 @@ def _features(labels: DataFrame):
     """Fit the text-feature stages on all labelled rows."""
     tok = RegexTokenizer(inputCol="_text", outputCol="_terms", pattern=TERM_PATTERN, gaps=False,
                          toLowercase=True, minTokenLength=1)
-    cv = CountVectorizer(inputCol="_terms", outputCol="_tf", minDF=1.0, minTF=1.0)
+    known = labels.select(F.explode(terms(F.col("description"))).alias("term")).distinct().count()
+    cv = CountVectorizer(inputCol="_terms", outputCol="_tf", minDF=1.0, minTF=1.0, vocabSize=max(known, 1))
     idf = IDF(inputCol="_tf", outputCol="_idf0")
     with_text = labels.withColumn("_text", F.coalesce(F.col("description"), F.lit("")))
     fitted = Pipeline(stages=[tok, cv, idf]).fit(with_text)
@@ -76,7 +77,7 @@ def text_column(df: DataFrame) -> DataFrame:
 
 def train(labels: DataFrame, seed: int = 42, test_share: float = 0.2, trees: int = 100,
           depth: int = 30) -> tuple[PipelineModel, DataFrame]:
-    """Fit features on all rows and the forest on the training split.
+    """Fit features on all rows and the forest on the labelled rows of the training split.
 
     Returns the full model (features, label index, forest, label names) and
     the labelled rows with ``is_test``.
@@ -84,7 +85,7 @@ def train(labels: DataFrame, seed: int = 42, test_share: float = 0.2, trees: int
     labels = labels.withColumn("is_test", split_flag(seed, test_share))
     feature_stages = _features(labels)
     featurized = PipelineModel(stages=feature_stages).transform(text_column(labels))
-    training = featurized.where(~F.col("is_test"))
+    training = featurized.where(~F.col("is_test") & F.col("category").isNotNull())
     indexer = StringIndexer(inputCol="category", outputCol="_label", handleInvalid="keep",
                             stringOrderType="frequencyDesc").fit(training)
     forest = RandomForestClassifier(featuresCol="features", labelCol="_label", predictionCol="_pred",
@@ -97,44 +98,44 @@ def train(labels: DataFrame, seed: int = 42, test_share: float = 0.2, trees: int
     return model, labels
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """At least one partition per core for CPU-heavy row work.
-
-    Small files are read as few splits; scoring a forest on every row is
-    CPU-bound, so an input with fewer partitions than the cluster's
-    parallelism is spread round-robin first.  Large inputs pass unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Adds ``predicted`` to rows with a ``description`` column.
 
     The label-index stage only serves training; scoring skips it, and the
     forest is asked for its label only (no raw scores or probabilities).
     """
-    stages = []
-    for stage in model.stages:
+    return _scored(model.stages, text_column(rows)).drop(
+        "_text", "_terms", "_tf", "_tfidf", "features", "rawPrediction", "probability", "_pred")
+
+
+def _scored(stages: list, rows: DataFrame) -> DataFrame:
+    used = []
+    for stage in stages:
         name = stage.__class__.__name__
         if name == "StringIndexerModel":
             continue
         if name == "RandomForestClassificationModel":
             stage = stage.copy().setRawPredictionCol("").setProbabilityCol("")
-        stages.append(stage)
-    out = PipelineModel(stages=stages).transform(text_column(spread(rows)))
-    return out.drop("_text", "_terms", "_tf", "_tfidf", "features", "rawPrediction", "probability", "_pred")
+        used.append(stage)
+    return PipelineModel(stages=used).transform(rows)
 
 
 def predict_by_text(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Adds ``predicted`` to rows, scoring each distinct description once.
-
-    Descriptions repeat heavily, and a forest costs far more per row than a
-    shuffle does, so the distinct texts (deduplicated map-side first) are
-    scored and the labels joined back on the exact text.  The label table is
-    broadcast by adaptive execution when it is small; a very common text is
-    split by skew-join handling when it is not.  Equal texts get equal labels.
+    """Adds ``predicted`` to rows, scoring each distinct set of known terms once.
+
+    A prediction depends only on the terms the model knows, and a forest
+    costs far more per row than a shuffle.  So each description is reduced to
+    its term counts, and equal ones are scored once: lines that differ only in
+    a reference number share one score.  The labels are joined back on a
+    128-bit hash of the counts, never on the text.  A NULL description has no
+    prediction.
     """
-    texts = rows.select("description").where(F.col("description").isNotNull()).distinct()
-    labels = predict(model, texts).select("description", "predicted")
-    return rows.join(labels, "description", "left")
+    names = [stage.__class__.__name__ for stage in model.stages]
+    counted = names.index("CountVectorizerModel") + 1
+    keys = [F.xxhash64("_tf").alias("_k1"), F.xxhash64(F.lit(1), "_tf").alias("_k2")]
+    given = PipelineModel(stages=model.stages[:counted]).transform(
+        text_column(rows.where(F.col("description").isNotNull()))).select(*rows.columns, "_tf", *keys)
+    distinct = given.groupBy("_k1", "_k2").agg(F.first("_tf").alias("_tf"))
+    labels = _scored(model.stages[counted:], distinct).select("_k1", "_k2", "predicted")
+    missing = rows.where(F.col("description").isNull()).withColumn("predicted", F.lit(None).cast("string"))
+    return given.drop("_tf").join(labels, ["_k1", "_k2"]).select(*rows.columns, "predicted").unionByName(missing)

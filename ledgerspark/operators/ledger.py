@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import month_name, month_name_of, period_text
@@ -153,7 +153,8 @@ def active_periods(income: DataFrame, expenses: DataFrame) -> DataFrame:
     months = (stacked(income, expenses)
               .where(F.col("owner").isNotNull() & F.col("date").isNotNull())
               .select("owner", period_text(F.col("date")).alias("period")).distinct())
-    return row_numbers(months, ["owner"], ["period"], "position", skew_safe=False) \
+    # A holder has few months, so a plain window numbers them.
+    return months.withColumn("position", F.row_number().over(Window.partitionBy("owner").orderBy("period"))) \
         .withColumn("position", F.col("position").cast("int"))
 
 
@@ -172,9 +173,9 @@ def income_by_grain(income: DataFrame) -> DataFrame:
             .agg(total("amount").alias("amount"), F.count(F.lit(1)).alias("rows")))
 
 
-def with_serial(df: DataFrame, skew_safe: bool | str = "auto") -> DataFrame:
+def with_serial(df: DataFrame) -> DataFrame:
     """Add ``sr_no``: an owner's rows numbered from 1 in ascending id."""
-    return row_numbers(df.where(F.col("owner").isNotNull()), ["owner"], ["id"], "sr_no", skew_safe=skew_safe)
+    return row_numbers(df.where(F.col("owner").isNotNull()), ["owner"], ["id"], "sr_no")
 
 
 def ledger_serials(expenses: DataFrame, income: DataFrame, goals: DataFrame) -> DataFrame:
@@ -207,6 +208,45 @@ def expense_history(expenses: DataFrame, order: str = "newest") -> DataFrame:
     return ranked.select("owner", "position", "sr_no", "amount", "date", "category", "description")
 
 
+def income_history(income: DataFrame) -> DataFrame:
+    """Every owner's income rows with the serials that edits name them by, ids hidden."""
+    return with_serial(income).select("owner", "sr_no", "amount", "source", "date", "description")
+
+
+def goal_funding_gap(goals: DataFrame, income: DataFrame, expenses: DataFrame, as_of) -> DataFrame:
+    """Amount each goal still lacks, and the months until the holder's savings of the last year fill it."""
+    day = F.lit(as_of).cast("date")
+    year = lambda df, sign: df.where(F.col("date").between(F.date_sub(day, 365), day)).select(
+        "owner", (F.col("amount") * sign).alias("amount"))
+    saved = (year(income, 1).unionByName(year(expenses, -1)).groupBy("owner")
+             .agg((F.coalesce(F.sum("amount"), F.lit(0)).cast("double") * 30 / 366).alias("monthly_savings")))
+    gap = F.when(F.col("saved_amount").isNotNull(), F.greatest(
+        F.col("goal_amount") - F.col("saved_amount"), F.lit(0).cast("decimal(19,2)"))).cast("decimal(19,2)")
+    rows = goals.join(saved, "owner", "left").withColumns(
+        {"gap": gap, "monthly_savings": F.coalesce("monthly_savings", F.lit(0.0))})
+    months = F.when(F.col("gap") == 0, F.lit(0.0)).when(
+        F.col("monthly_savings") > 0, F.try_divide(F.col("gap").cast("double"), "monthly_savings"))
+    return rows.select("id", "owner", "goal_amount", "saved_amount", "gap", "monthly_savings",
+                       months.alias("months_needed"))
+
+
+def category_month_trend(expenses: DataFrame) -> DataFrame:
+    """Spending per holder, category and month against the month before, to flag what grows."""
+    month = F.trunc("date", "month")
+    sums = (expenses.where("owner IS NOT NULL AND category IS NOT NULL AND date IS NOT NULL")
+            .groupBy("owner", "category", month.alias("month"))
+            .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("amount")))
+    earlier = Window.partitionBy("owner", "category").orderBy("month")
+    near = F.lag("month").over(earlier) == F.add_months("month", -1)
+    previous = F.when(F.lag("month").over(earlier).isNotNull(),
+                      F.when(near, F.lag("amount").over(earlier)).otherwise(F.lit(0).cast("decimal(38,2)")))
+    change = (F.col("amount") - F.col("previous")).cast("decimal(38,2)")
+    rows = sums.withColumn("previous", previous).withColumn("change", change)
+    return rows.select("owner", "category", F.date_format("month", "yyyy-MM").alias("period"), "amount", "previous", "change",
+                       (F.try_divide(F.col("change").cast("double"), F.col("previous").cast("double")) * 100).alias("change_pct"),
+                       F.coalesce(F.col("change") > 0, F.lit(False)).alias("grows"))
+
+
 def wide_ledger(income: DataFrame, expenses: DataFrame) -> DataFrame:
     """Both ledgers in one wide table, NULL where a column does not apply."""
     inc = income.select(F.lit("income").alias("kind"), "id", "owner", "date", "description",

@@ -20,23 +20,33 @@ def _no_nan(c: str) -> Column:
     return F.when(F.isnan(F.col(c)), F.lit(None).cast("double")).otherwise(F.col(c)).alias(c)
 
 
-def daily_bars(price_bars: DataFrame) -> DataFrame:
+PRICES = ("open", "high", "low", "close", "volume")
+
+
+def daily_bars(price_bars: DataFrame, start=None, end=None, fields: tuple[str, ...] = PRICES) -> DataFrame:
     """One bar per symbol and exchange-local date, the latest fetch winning.
 
+    ``start`` and ``end`` limit the scan to bars that can fall into those
+    dates: local midnight is less than a day away from that of UTC, so the
+    range is a day wider on each side.  ``fields`` are the columns to read.
+
     NaN prices become NULL; a close of 0 stays 0.  Rows without symbol or
     bar time are dropped.  Columns: symbol, date, open, high, low, close,
     volume, fetched_at.
     """
+    if start is not None:
+        price_bars = price_bars.where(F.col("bar_time") >= F.date_sub(F.lit(start).cast("date"), 1).cast("timestamp"))
+    if end is not None:
+        price_bars = price_bars.where(F.col("bar_time") < F.date_add(F.lit(end).cast("date"), 2).cast("timestamp"))
     rows = (price_bars.where(F.col("symbol").isNotNull() & F.col("bar_time").isNotNull())
             .select("symbol", local_date(F.col("bar_time"), F.col("exchange_zone")).alias("date"),
-                    "bar_time", "fetched_at", _no_nan("open"), _no_nan("high"), _no_nan("low"),
-                    _no_nan("close"), "volume"))
+                    "bar_time", "fetched_at", *[F.col(c) if c == "volume" else _no_nan(c) for c in fields]))
     # Clustering by symbol once serves the dedupe here and every per-symbol
     # window or aggregate after it; a symbol's bars are a few hundred a year.
     latest = rows.repartition("symbol").groupBy("symbol", "date").agg(F.max_by(
-        F.struct("open", "high", "low", "close", "volume", "fetched_at"),
+        F.struct(*fields, "fetched_at"),
         F.struct("fetched_at", "bar_time")).alias("b"))
-    return latest.select("symbol", "date", "b.open", "b.high", "b.low", "b.close", "b.volume", "b.fetched_at")
+    return latest.select("symbol", "date", *[f"b.{c}" for c in fields], "b.fetched_at")
 
 
 def closes(bars: DataFrame, start, end, symbols: list[str] | None = None) -> DataFrame:

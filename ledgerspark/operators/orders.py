@@ -27,11 +27,16 @@ from ledgerspark.functions.dates import utc_date
 from ledgerspark.operators.market import cheapest
 
 CENT = Decimal("0.01")
+LARGEST = Decimal(10) ** 16 - 1
 
 
-def cost(quantity: int, price: float) -> Decimal:
-    """quantity * price rounded half-up to cents, from the shortest decimal of the double."""
-    return Decimal(repr(float(quantity) * float(price))).quantize(CENT, rounding=ROUND_HALF_UP)
+def cost(quantity: int, price: float) -> Decimal | None:
+    """quantity * price rounded half-up to cents, from the shortest decimal of the double.
+
+    None if the ledger's amounts can't hold it.
+    """
+    exact = Decimal(repr(float(quantity) * float(price)))
+    return exact.quantize(CENT, rounding=ROUND_HALF_UP) if abs(exact) < LARGEST else None
 
 
 def _budget_scan(batches):
@@ -50,7 +55,7 @@ def _budget_scan(batches):
                 owner, remaining = o, Decimal(start) if start is not None else Decimal(0)
             if remaining > 0 and Decimal(repr(float(price))) <= remaining:
                 amount = cost(qty, price)
-                remaining -= amount
+                remaining -= amount or 0
                 out_seq.append(int(seq))
                 out_ok.append(True)
                 out_amount.append(amount)
@@ -86,6 +91,7 @@ def buys(buy_posts: DataFrame, balances: DataFrame, quotes: DataFrame, k: int =
                .mapInPandas(_budget_scan, "seq bigint, accepted boolean, expense_amount decimal(18,2)"))
     j = cand.join(decided, "seq", "left")
     reason = (F.when(~F.coalesce(F.col("quantity") >= 1, F.lit(False)), "bad_quantity")
+              .when(F.col("accepted") & F.col("expense_amount").isNull(), "amount_too_large")
               .when(F.col("price").isNull() | ~F.coalesce(F.col("accepted"), F.lit(False)), "not_suggested"))
     return j.withColumn("reject_reason", reason).select(
         "seq", "owner", F.col("symbol").alias("stock_symbol"), "stock_name", "purchase_date", "quantity",

@@ -29,33 +29,14 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
-# Largest group a single window task should number (rows); larger groups
-# take the sliced path.  Settable per session.
-MAX_GROUP_ROWS_CONF = "ledgerspark.ranking.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 4_000_000
-
-
-def largest_group(df: DataFrame, by: Sequence[str]) -> int:
-    """Row count of the largest ``by`` group (one small aggregate)."""
-    row = df.groupBy(*by).count().agg(F.max("count")).first()
-    return int(row[0] or 0)
-
-
 def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], name: str,
-                skew_safe: bool | str = "auto", partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, 3, ... per ``by`` group in ``order``.
 
     ``order`` must make rows unique within a group so numbering is
-    deterministic.  ``skew_safe``: True always slices, False always uses a
-    plain window, and "auto" counts the largest group first and slices only
-    when it exceeds the session's ``ledgerspark.ranking.maxGroupRows``.
+    deterministic.
     """
     by_cols, order_cols = _cols(by), _cols(order)
-    if skew_safe == "auto":
-        limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_CONF, str(DEFAULT_MAX_GROUP_ROWS)))
-        skew_safe = largest_group(df, by) > limit
-    if not skew_safe:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(*by_cols).orderBy(*order_cols)))
     work_root(df.sparkSession)  # makes sure a reliable checkpoint folder is set
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The slice id comes from the range shuffle, whose bounds are sampled per

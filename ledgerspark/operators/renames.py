@@ -25,7 +25,7 @@ REPLAY_SCHEMA = ("kind string, seq bigint, previous_username string, username st
                  "email string, reject_reason string")
 
 
-def components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """``node, comp``: the smallest node name of each node's component.
 
     Each round takes, for every node, the smallest label among itself and
@@ -38,7 +38,7 @@ def components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     both = both.checkpoint()
     labels = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("comp")) \
         .withColumnRenamed("a", "node").checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nb = both.join(labels.withColumnsRenamed({"node": "b", "comp": "cb"}), "b") \
             .groupBy("a").agg(F.min("cb").alias("m")).withColumnRenamed("a", "node")
         step = labels.join(nb, "node").select("node", F.least("comp", "m").alias("comp"))
@@ -61,13 +61,13 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
         holder[u] = u
         state[u] = (u, name, email)
     out = []
-    for seq, old, new, name, email in zip(posts["seq"], posts["previous_username"], posts["username"],
-                                          posts["name"], posts["email"]):
+    for seq, old, new, name, email, kept in zip(posts["seq"], posts["previous_username"], posts["username"],
+                                                posts["name"], posts["email"], posts["never_free"]):
         if old not in holder:
             reason = "unknown_user"
         elif new is None or (isinstance(new, float) and pd.isna(new)):
             reason = "missing_new_username"
-        elif new != old and new in holder:
+        elif kept or (new != old and new in holder):
             reason = "username_taken"
         else:
             key = holder.pop(old)
@@ -76,7 +76,7 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
             reason = None
         out.append(("post", int(seq), old, new, None, None, reason))
     for key, (u, name, email) in state.items():
-        out.append(("user", None, key, u, name, email, None))
+        out.append(("user", 0, key, u, name, email, None))
     return pd.DataFrame(out, columns=["kind", "seq", "previous_username", "username", "name", "email",
                                       "reject_reason"])
 
@@ -85,15 +85,25 @@ def profile_updates(users: DataFrame, update_posts: DataFrame) -> tuple[DataFram
     """Final users with ``previous_username``, and every post with its outcome."""
     p = update_posts.select("seq", F.col("username").alias("old"), F.col("payload.new_username").alias("new"),
                             F.col("payload.name").alias("name"), F.col("payload.email").alias("email"))
-    edges = p.where(F.col("old").isNotNull()).select(F.col("old").alias("a"),
-                                                     F.coalesce("new", "old").alias("b")).distinct()
+    # A name that a user holds and no post ever leaves can't become free, so a
+    # post aiming at it links nothing: popular names gather no component.
+    left = p.where(F.col("old").isNotNull() & F.col("new").isNotNull() & (F.col("old") != F.col("new"))) \
+        .select(F.col("old").alias("username"))
+    held = users.select("username").join(left, "username", "left_anti").distinct() \
+        .select(F.col("username").alias("new"), F.lit(True).alias("_held"))
+    p = p.join(held, "new", "left").withColumn(
+        "never_free", F.coalesce(F.col("_held") & (F.col("new") != F.col("old")), F.lit(False))).drop("_held")
+    edges = p.where(F.col("old").isNotNull()).select(
+        F.col("old").alias("a"), F.when(F.col("never_free") | F.col("new").isNull(), F.col("old"))
+        .otherwise(F.col("new")).alias("b")).distinct()
     comp = components(edges)
     touched_users = users.join(comp.withColumnRenamed("node", "username"), "username")
     post_rows = p.join(comp.withColumnRenamed("node", "old"), "old", "left")
-    rows = (touched_users.select(F.lit("user").alias("kind"), F.lit(None).cast("bigint").alias("seq"),
-                                 F.col("username").alias("previous_username"), "username", "name", "email", "comp")
+    rows = (touched_users.select(F.lit("user").alias("kind"), F.lit(0).cast("bigint").alias("seq"),
+                                 F.col("username").alias("previous_username"), "username", "name", "email",
+                                 F.lit(False).alias("never_free"), "comp")
             .unionByName(post_rows.select(F.lit("post").alias("kind"), "seq", F.col("old").alias("previous_username"),
-                                          F.col("new").alias("username"), "name", "email", "comp")))
+                                          F.col("new").alias("username"), "name", "email", "never_free", "comp")))
     replayed = rows.groupBy("comp").applyInPandas(_replay, REPLAY_SCHEMA)
     changed = replayed.where(F.col("kind") == "user").select("previous_username", "username", "name", "email")
     untouched = users.join(comp.withColumnRenamed("node", "username"), "username", "left_anti") \

@@ -17,7 +17,7 @@ from ledgerspark.functions.text import grouped_money
 
 def _money(c: str | Column) -> Column:
     c = F.col(c) if isinstance(c, str) else c
-    return F.concat(grouped_money(c, 2), F.lit(" INR"))
+    return F.coalesce(F.concat(grouped_money(c, 2), F.lit(" INR")), F.lit("n/a"))
 
 
 def _pct(c: str | Column, digits: int = 1) -> Column:
@@ -33,14 +33,15 @@ def _side_text(shares: DataFrame, top: DataFrame, kind: str, label: str) -> Data
                                                 F.col("pct").alias("t_pct"))
     j = t.join(lists, "owner", "left")
     items = F.transform(F.coalesce(F.col("l"), F.array().cast(lists.schema["l"].dataType)),
-                        lambda x: F.concat(x["category"], F.lit(": "), _money(x["amount"]), F.lit(" ("),
+                        lambda x: F.concat(F.coalesce(x["category"], F.lit("n/a")), F.lit(": "), _money(x["amount"]), F.lit(" ("),
                                            F.coalesce(_pct(x["pct"]), F.lit("n/a")), F.lit(")")))
     head = F.when(F.col("top") == "N/A", F.lit(f"No {label} in the period."))\
         .otherwise(F.concat(F.lit(f"Top {label}: "), F.col("top"), F.lit(" with "), _money("t_amount"),
                             F.lit(" ("), F.coalesce(_pct("t_pct"), F.lit("n/a")), F.lit(").")))
     body = F.array_join(items, "; ")
     return j.select("owner", F.when(F.size(items) > 0, F.concat(head, F.lit(" "), body)).otherwise(head)
-                    .alias(f"{kind.lower()}_text"))
+                    .alias(f"{kind.lower()}_text"),
+                    F.col("top").alias(f"{kind.lower()}_top"), F.col("t_amount").alias(f"{kind.lower()}_top_amount"))
 
 
 def build_reports(summary: DataFrame, shares: DataFrame, top: DataFrame, averages: DataFrame,
@@ -73,12 +74,22 @@ def build_reports(summary: DataFrame, shares: DataFrame, top: DataFrame, average
         F.when(F.col("income_rising"), F.lit(" Income is rising.")).otherwise(F.lit("")),
         F.when(F.col("spending_variable"), F.lit(" Spending is highly variable.")).otherwise(F.lit("")),
         F.lit(" Tips: "), F.col("expense_tip"), F.lit(", "), F.col("income_tip"), F.lit(".")))
+    earned, spent = (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in ("total_income", "total_expense"))
+    short = 0.2 * earned - (earned - spent)
+    cut = F.coalesce(F.col("expense_top_amount").cast("double"), F.lit(0.0)) * 0.1
+    covered = F.try_divide(F.greatest(earned - spent, F.lit(0.0)), F.col("monthly_expense").cast("double"))
     actions = [
-        F.concat(F.lit("Your savings rate is "), _pct("savings_rate"), F.lit("; aim for at least 20%.")),
-        F.lit("Review your largest expense category for savings."),
-        F.lit("Keep an emergency fund of three to six months of expenses."),
-        F.lit("Track every expense to keep the picture complete."),
-        F.lit("Revisit your savings goals and adjust monthly contributions."),
+        F.concat(F.lit("Your savings rate is "), F.coalesce(_pct("savings_rate"), F.lit("n/a")), F.when(
+            short > 0, F.concat(F.lit(": "), _money(short), F.lit(" short of one fifth of income.")))
+            .otherwise(F.lit(": one fifth of income or more is kept."))),
+        F.concat(F.lit("A tenth less on "), F.coalesce("expense_top", F.lit("N/A")), F.lit(" frees "), _money(cut), F.lit(".")),
+        F.concat(F.lit("What was kept in the period pays for "), F.coalesce(F.format_number(covered, 1), F.lit("n/a")),
+                 F.lit(" months of spending.")),
+        F.concat(F.lit("At this pace "), _money(F.col("monthly_savings").cast("double") * 12), F.lit(" are kept in twelve months.")),
+        F.concat(F.coalesce("income_top", F.lit("N/A")), F.lit(" brings "), F.coalesce(
+            _pct(F.try_divide(F.col("income_top_amount").cast("double"), earned) * 100), F.lit("n/a")),
+            F.lit(" of income; a loss of it would leave "),
+            _money(earned - F.coalesce(F.col("income_top_amount").cast("double"), F.lit(0.0))), F.lit(".")),
     ]
     sections = F.array(
         F.struct(F.lit("header").alias("section"), header.alias("text")),

@@ -10,14 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.dates import utc_date
 from ledgerspark.operators import changes as C
 from ledgerspark.operators import validate as V
 from ledgerspark.operators.ledger import with_serial
 from ledgerspark.plans.params import ENTRY_LIMIT
 from ledgerspark.session import work_root
 from ledgerspark.sources import versions
-from ledgerspark.sources.tables import load, table_path
+from ledgerspark.sources.tables import load, load_or_empty, table_path
 
 
 def job_root(spark: SparkSession, job: str) -> str:
@@ -146,7 +145,7 @@ def goal_saved_update(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------- appends
 
 def source_registration(spark: SparkSession, root: str) -> DataFrame:
-    sources = load(spark, root, "sources")
+    sources = load_or_empty(spark, root, "sources")
     v = V.source_adds(load(spark, root, "form_posts"))
     acc = C.with_new_ids(v.where(F.col("reject_reason").isNull())
                          .select("seq", F.col("username").alias("owner"), F.col("payload.name").alias("name")), sources)
@@ -156,7 +155,7 @@ def source_registration(spark: SparkSession, root: str) -> DataFrame:
 
 
 def goal_ingest(spark: SparkSession, root: str) -> DataFrame:
-    goals = load(spark, root, "goals")
+    goals = load_or_empty(spark, root, "goals")
     v = V.goal_adds(load(spark, root, "form_posts"))
     acc = v.where(F.col("reject_reason").isNull()).select(
         "seq", F.col("username").alias("owner"), F.col("payload.goal_amount").alias("goal_amount"),
@@ -190,10 +189,6 @@ def user_signup(spark: SparkSession, root: str) -> DataFrame:
     return acc
 
 
-def submission_date(ts_col: str = "submitted_at"):
-    return utc_date(F.col(ts_col))
-
-
 # --------------------------------------------------- sequential submissions
 
 def stock_buy(spark: SparkSession, root: str, as_of=None, k: int = 5) -> DataFrame:

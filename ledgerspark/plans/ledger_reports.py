@@ -92,6 +92,18 @@ def expense_history(spark: SparkSession, root: str, order: str = "newest") -> Da
     return L.expense_history(load(spark, root, "expenses"), order)
 
 
+def income_history(spark: SparkSession, root: str) -> DataFrame:
+    return L.income_history(load(spark, root, "income"))
+
+
+def goal_funding_gap(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    return L.goal_funding_gap(load(spark, root, "goals"), *_ledgers(spark, root), as_of)
+
+
+def category_month_trend(spark: SparkSession, root: str) -> DataFrame:
+    return L.category_month_trend(load(spark, root, "expenses"))
+
+
 def wide_ledger(spark: SparkSession, root: str) -> DataFrame:
     return L.wide_ledger(*_ledgers(spark, root))
 
@@ -126,7 +138,3 @@ def goal_progress(spark: SparkSession, root: str) -> DataFrame:
 
 def purchase_listing(spark: SparkSession, root: str, owners: list[str] | None = None) -> DataFrame:
     return L.purchase_listing(load(spark, root, "stock_purchases"), owners)
-
-
-def owners_of(df: DataFrame) -> DataFrame:
-    return df.select("owner").where(F.col("owner").isNotNull()).distinct()

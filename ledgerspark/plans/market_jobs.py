@@ -22,7 +22,7 @@ def bars(spark: SparkSession, root: str) -> DataFrame:
 
 def window_closes(spark: SparkSession, root: str, start=WINDOW_START, as_of=AS_OF,
                   symbols: list[str] | None = None) -> DataFrame:
-    return M.closes(bars(spark, root), start, as_of, symbols)
+    return M.closes(M.daily_bars(load(spark, root, "price_bars"), start, as_of, ("close",)), start, as_of, symbols)
 
 
 def price_bar_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -38,12 +38,12 @@ def price_history_window(spark: SparkSession, root: str, start=WINDOW_START, as_
 
 
 def latest_close(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    return M.latest_close(bars(spark, root), as_of)
+    return M.latest_close(M.daily_bars(load(spark, root, "price_bars"), end=as_of, fields=("close",)), as_of)
 
 
 def quotes_of(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     companies = read_companies(spark, table_path(root, "companies"))
-    return M.company_quotes(companies, M.latest_close(bars(spark, root), as_of))
+    return M.company_quotes(companies, M.latest_close(M.daily_bars(load(spark, root, "price_bars"), end=as_of, fields=("close",)), as_of))
 
 
 def company_quotes(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:

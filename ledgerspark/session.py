@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time (timestamps in the tables
@@ -40,13 +38,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledge
 def work_root(spark: SparkSession) -> str:
     """The shared folder jobs write versions, quarantines and checkpoints to.
 
-    It is the cluster's ``spark.checkpoint.dir``.  When the session names
-    none, the session's warehouse location (also shared storage on a
-    cluster) is used, and the checkpoint folder is set beneath it so that
-    ``checkpoint()`` works.
+    It is the cluster's ``spark.checkpoint.dir``; a cluster without it is an
+    error.  A local session that names none uses its warehouse location.  The
+    checkpoint folder is set beneath it so that ``checkpoint()`` works.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerspark_work"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/_checkpoints")
@@ -61,8 +60,3 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
-
-
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared work root."""
-    return f"{work_root(spark)}/ledgerspark/{job}/{uuid.uuid4().hex}"

@@ -22,7 +22,8 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -58,6 +59,16 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     return version
 
 
+def read_if_there(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The data at ``path``, or None if nothing was ever written there; other errors stay errors."""
+    try:
+        return reader.load(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def latest_version(spark: SparkSession, root: str, before: str | None = None,
                    table: str | None = None) -> str | None:
     """Name of the newest published version under ``root``, or None.
@@ -65,9 +76,8 @@ def latest_version(spark: SparkSession, root: str, before: str | None = None,
     ``before`` keeps only older versions; ``table`` only versions that wrote
     that table (a version need not rewrite tables it did not change).
     """
-    try:
-        log = spark.read.schema(LOG_SCHEMA).json(f"{root}/_published")
-    except Exception:
+    log = read_if_there(spark.read.schema(LOG_SCHEMA).format("json"), f"{root}/_published")
+    if log is None:
         return None
     if before is not None:
         log = log.where(F.col("version") < F.lit(before))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import categorize as K
 from ledgerspark.operators import validate as V
+from ledgerspark.sources.versions import read_if_there
 from ledgerspark.streaming.sources import write_batch
 
 ACCEPTED = ["seq", "id", "owner", "amount", "date", "category", "description"]
@@ -52,10 +53,8 @@ def ingest_expenses(spark: SparkSession, entries: DataFrame, income: DataFrame,
 def accepted_rows(spark: SparkSession, out: str) -> DataFrame:
     from ledgerspark.sources.schemas import EXPENSES
     schema = "seq bigint, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EXPENSES.fields)
-    try:
-        return spark.read.schema(schema).parquet(f"{out}/accepted").select(*ACCEPTED)
-    except Exception:
-        return spark.createDataFrame([], schema).select(*ACCEPTED)
+    rows = read_if_there(spark.read.schema(schema).format("parquet"), f"{out}/accepted")
+    return (spark.createDataFrame([], schema) if rows is None else rows).select(*ACCEPTED)
 
 
 def cap_alerts(spark: SparkSession, entries: DataFrame, income: DataFrame, out: str, checkpoint: str,
@@ -85,10 +84,8 @@ def cap_alerts(spark: SparkSession, entries: DataFrame, income: DataFrame, out:
 def final_alerts(spark: SparkSession, out: str) -> DataFrame:
     """Latest emitted total per (owner, date): totals only grow, so it is final."""
     schema = "owner string, date date, total decimal(38,2), entries bigint, cap decimal(18,2), batch_id bigint"
-    try:
-        emitted = spark.read.schema(schema).parquet(f"{out}/alerts")
-    except Exception:
-        emitted = spark.createDataFrame([], schema)
+    emitted = read_if_there(spark.read.schema(schema).format("parquet"), f"{out}/alerts")
+    emitted = spark.createDataFrame([], schema) if emitted is None else emitted
     latest = emitted.groupBy("owner", "date").agg(
         F.max_by(F.struct("total", "entries", "cap"), "batch_id").alias("a"))
     return latest.select("owner", "date", "a.total", "a.entries", "a.cap")

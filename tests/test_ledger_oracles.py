@@ -63,14 +63,3 @@ def test_lookup_and_income_gates(spark):
     assert [r["x"] for r in with_income(rows, income).collect()] == [1]
     assert sorted(r["x"] for r in without_income(rows, income).collect()) == [2, 3]
     assert [r["x"] for r in for_owners(rows, ["Ravi"], ["x"]).collect()] == [2]
-
-
-@pytest.mark.parametrize("name", ["expense_history", "ledger_serials", "expense_labels"])
-def test_sliced_numbering_matches_reference_sql(spark, sf001, name):
-    # Force the sliced path: every holder counts as a large group.
-    spark.conf.set("ledgerspark.ranking.maxGroupRows", "10")
-    try:
-        job = JOBS.get(name) or getattr(L, name)
-        assert_same(job(spark, sf001), reference_sql(name), sf001)
-    finally:
-        spark.conf.unset("ledgerspark.ranking.maxGroupRows")
