@@ -65,8 +65,8 @@ class Merges:
 
     def replay(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All pieces' tokens end to end, and where each piece starts (one more at the end)."""
-        raw = np.frombuffer(b"\0".join(pieces) + b"\0", dtype=np.uint8)
-        ends = np.cumsum([len(p) + 1 for p in pieces]) - 1
+        raw = np.frombuffer(b"".join(p + b"\0" for p in pieces), dtype=np.uint8)
+        ends = np.cumsum([len(p) + 1 for p in pieces], dtype=np.int64) - 1
         token = self.bytes[raw]
         token[ends] = -1
         after = np.arange(1, len(token) + 1, dtype=np.int32)

@@ -38,7 +38,7 @@ def _rows(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     ids = table["id"].to_numpy()
     vectors = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1).astype(np.float64)
     order = np.lexsort([*vectors.T[::-1], ids])
-    order = order[np.concatenate([[True], np.diff(ids[order]) != 0])] if len(order) else order
+    order = order[np.concatenate([[True], np.diff(ids[order]) != 0])]
     return ids[order], vectors[order]
 
 
@@ -94,10 +94,10 @@ class VantageTree:
 
 def _search(count: int, reach: float):
     def search(points: pa.Table, queries: pa.Table) -> pa.Table:
+        if not len(points) or not len(queries):
+            return _FOUND.empty_table()
         ids, vectors = _rows(points)
         asked, asking = _rows(queries)
-        if not len(ids) or not len(asked):
-            return _FOUND.empty_table()
         # Of equal vectors only the first ids can be among the nearest, one more than asked for: one may be the query.
         distinct, of = np.unique(vectors, axis=0, return_inverse=True)
         order = np.argsort(of, kind="stable")

@@ -112,37 +112,42 @@ def near_links(fingerprints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame
 
 def simhash_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of every row of ``docs``.
+    """``doc_id``, ``fingerprint``, ``component_id``, ``text_key`` (a hash of the text) and ``root`` of every row of ``docs``.
 
     ``component_id`` is the smallest id among all documents that can be
     reached over pairs of near fingerprints, the document itself included.
     Texts without words have fingerprint zero and are linked like any other.
     A row without an id takes part and belongs to its group; a group without
-    any id has a null ``component_id``.
+    any id has a null ``component_id``; ``root``, a fingerprint, tells such groups apart.
     """
     work_root(docs.sparkSession)
-    marked = docs.select(F.col(doc_id).alias("doc_id"), simhash(F.col(text), shingle_words).alias("fingerprint")).checkpoint()
+    marked = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), simhash(F.col(text), shingle_words).alias("fingerprint")).checkpoint()
     classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
     roots = connected_components(near_links(classes, most_bits)).withColumnRenamed("node", "fingerprint")
     joined = classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     lowest = joined.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = joined.join(lowest, "root").select("fingerprint", "component_id")
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = joined.join(lowest, "root").select("fingerprint", "component_id", "root")
+    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id", "text_key", "root")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: that with the smallest id.
 
-    Rows repeated under one id are copies too if their texts are; of such rows
-    one stays.  Rows without an id stay only if their group has no id at all.
+    Of rows repeated under that id, one stays.  A row without an id stays only
+    if its group has no id at all.
     """
-    groups = simhash_groups(docs.select("doc_id", "text"))
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept_id"), F.col("fingerprint").alias("_kept_print")).distinct()
-    joined = docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_kept_id")), "left_semi")
-    return joined
+    rows = simhash_groups(docs).groupBy("root", "doc_id", "text_key").agg(F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "copies")).alias("first")
+    kept = (rows.groupBy("root").agg(first)
+            .select(F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key"), F.col("first.copies").alias("_copies"))
+            .checkpoint())
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key"))
+    once = docs.join(kept.where("_copies = 1"), same, "left_semi")
+    repeated = docs.join(kept.where("_copies > 1"), same).dropDuplicates(["_id", "_key"]).select(*[docs[c] for c in docs.columns])
+    return once.unionByName(repeated)
 
 
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every stored document."""
     groups = simhash_groups(spark.read.parquet(f"{root}/documents.parquet"))
-    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
