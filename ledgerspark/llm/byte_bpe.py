@@ -18,7 +18,7 @@ import os
 import re
 from collections import defaultdict
 from functools import lru_cache
-from itertools import count
+from itertools import count, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 _PIECES = regex.compile(PATTERN)
 _LONG_GAP = re.compile(r"\s (?:\s|$)")
-_STRETCH_BYTES = 1 << 23
-_KNOWN_WORDS = 400_000
+_STRETCH_BYTES = 1 << 22
+_KNOWN_WORDS = 300_000
 _NONE = np.iinfo(np.int32).max
 
 
@@ -56,6 +56,11 @@ class Merges:
                  for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks}
         self.pairs = np.array(sorted(pairs), dtype=np.int64)
         self.ranks = np.array([pairs[p] for p in self.pairs.tolist()], dtype=np.int32)
+        tokens = np.arange(len(self.tokens) + 1)
+        self.begins = np.searchsorted(self.pairs, tokens << 32).tolist()
+        self.rights, right = self.pairs & 0xFFFFFFFF, np.argsort(self.pairs & 0xFFFFFFFF, kind="stable")
+        self.ends = np.searchsorted(self.rights[right], tokens).tolist()
+        self.lefts, self.left_ranks = self.pairs[right] >> 32, self.ranks[right]
         self.known: dict[str, bytes] = {}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -63,6 +68,15 @@ class Merges:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.ranks[at], _NONE)
 
+    def _beside(self, tokens: np.ndarray, token: int, before: bool) -> np.ndarray:
+        """Ranks of the pairs of ``token`` with ``tokens``, which stand before or after it."""
+        cuts, others, ranks = (self.ends, self.lefts, self.left_ranks) if before else (self.begins, self.rights, self.ranks)
+        others, ranks = others[cuts[token]:cuts[token + 1]], ranks[cuts[token]:cuts[token + 1]]
+        if not len(others):
+            return np.full(len(tokens), _NONE, dtype=np.int32)
+        at = np.minimum(np.searchsorted(others, tokens), len(others) - 1)
+        return np.where(others[at] == tokens, ranks[at], _NONE)
+
     def replay(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All pieces' tokens end to end, and where each piece starts (one more at the end)."""
         raw = np.frombuffer(b"".join(p + b"\0" for p in pieces), dtype=np.uint8)
@@ -107,8 +121,8 @@ class Merges:
             after[at], before[follow] = follow, at
             left = before[at]
             left = left[left >= 0]
-            rank[at] = self._rank(token[at], token[after[at]])
-            rank[left] = self._rank(token[left], token[after[left]])
+            rank[at] = self._beside(token[after[at]], r, before=False)
+            rank[left] = self._beside(token[left], r, before=True)
             listed(np.concatenate([at, left]))
         starts = np.concatenate([[0], np.cumsum(token >= 0)[ends]])
         return token[token >= 0], starts
@@ -148,7 +162,7 @@ def _encode_texts(merges: Merges, texts: list[str]) -> list[bytes]:
     for text in texts:
         head, *rest = _words(text)
         heads.add(head)
-        new.update(set(rest).difference(known))
+        new.update(filterfalse(known.__contains__, rest))
     codes = _codes(merges, [*heads, *(" " + word for word in new)])
     first = dict(zip(heads, codes))
     known.update(zip(new, codes[len(heads):]))

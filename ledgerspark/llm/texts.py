@@ -87,7 +87,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     Prefix sums of a polynomial over the bytes give each word's own
     polynomial as a difference, moved to position zero.
     """
-    size = max(SLICE_BYTES, len(data)) + 1
+    size = max(SLICE_BYTES, len(data))
     powers, inverse = _powers(1 << int(size - 1).bit_length())
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(BYTE_VALUES[data] * powers[:len(data)], out=sums[1:])

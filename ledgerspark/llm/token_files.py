@@ -19,6 +19,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ SEGMENT_IDS = 1 << 20
 
 _HEAD = struct.Struct("<4sIII")
 _MAGIC = b"PFR1"
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 1_200_000
 _PLAIN = re.compile(r"([A-Za-z]+)([.,]?)")
 
 
@@ -127,7 +128,7 @@ def _encode(definition: str, texts: list[str]) -> list[bytes]:
         known[""] = b""
     new: set[str] = set()
     for text in texts:
-        new.update(set(text.replace("\n", " ").split(" ")).difference(known))
+        new.update(filterfalse(known.__contains__, text.replace("\n", " ").split(" ")))
     words = list(new)
     known.update(zip(words, _codes(tokenizer, words)))
     return [b"".join(map(known.__getitem__, text.replace("\n", " ").split(" "))) for text in texts]
