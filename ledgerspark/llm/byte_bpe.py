@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.texts import slices, text_bytes
+from ledgerspark.llm.texts import slices, small_batches, text_bytes
 
 #: Splits a text into the pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -128,7 +128,7 @@ class Merges:
         return token[token >= 0], starts
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _merges(ranks: bytes) -> Merges:
     lines = map(bytes.split, ranks.splitlines())
     return Merges({base64.b64decode(token): int(rank) for token, rank in lines})
@@ -178,6 +178,7 @@ def encode(text: Column, ranks: bytes) -> Column:
 
     ``ranks`` is the content of a rank file; it is bounded by the vocabulary.
     """
+    small_batches(SparkSession.getActiveSession())
     shared = SparkSession.getActiveSession().sparkContext.broadcast(ranks)
 
     def encoded(column: pa.Array) -> pa.Array:

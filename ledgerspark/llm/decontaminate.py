@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.texts import mix, slices, text_bytes, word_hashes, word_spans
+from ledgerspark.llm.texts import mix, slices, small_batches, text_bytes, word_hashes, word_spans
 from ledgerspark.session import work_root
 
 SPAN = 10
@@ -160,6 +160,7 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
     """
     spark = docs.sparkSession
     work_root(spark)
+    small_batches(spark)
     fingerprints = item_fingerprints(items).checkpoint()
     lengths = tuple(sorted(r["size"] for r in fingerprints.where("lead = 0").select("size").distinct().collect()))
     slots = spark.sparkContext.broadcast(_slots(fingerprints))

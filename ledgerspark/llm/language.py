@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.texts import slices, text_bytes
+from ledgerspark.llm.texts import slices, small_batches, text_bytes
 
 #: The model learns from at most this many documents and characters of each language.
 SAMPLE_DOCS = 48
@@ -81,7 +81,7 @@ def _automaton(codes: list[int], width: int) -> np.ndarray:
     return table
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _parser(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Code of every character, all languages' automata in one table, and where each begins."""
     letters = sorted({c for _, text in samples for c in text.lower() if c.isalpha()})
@@ -146,6 +146,7 @@ def predict_language(text: Column, samples: dict[str, str]) -> Column:
     there is no sample is ``und`` with score 0.  Equal languages: the first by name.
     """
     spark = SparkSession.getActiveSession()
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(tuple(sorted(samples.items())))
 
     def predict(column: pa.Array) -> pa.Array:

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.components import connected_components
+from ledgerspark.llm.texts import small_batches
 from ledgerspark.session import work_root
 
 SHINGLE_WORDS = 3
@@ -121,6 +122,7 @@ def simhash_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     any id has a null ``component_id``; ``root``, a fingerprint, tells such groups apart.
     """
     work_root(docs.sparkSession)
+    small_batches(docs.sparkSession)
     marked = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), simhash(F.col(text), shingle_words).alias("fingerprint")).checkpoint()
     classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
     roots = connected_components(near_links(classes, most_bits)).withColumnRenamed("node", "fingerprint")

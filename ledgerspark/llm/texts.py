@@ -13,8 +13,9 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -24,6 +25,17 @@ ALNUM = np.zeros(256, dtype=bool)
 ALNUM[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of 2,500 rows or 16 MB.
+
+    Texts are longer than most columns, and a Python worker holds a batch, its
+    results and their Arrow copies at once.  The session keeps the setting, as
+    the batches are only cut when a result is asked for.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2500")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+
+
 def _byte_values() -> np.ndarray:
     """A fixed random number for every byte; A-Z share those of a-z."""
     values = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
