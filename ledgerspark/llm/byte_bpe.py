@@ -18,7 +18,7 @@ import os
 import re
 from collections import defaultdict
 from functools import lru_cache
-from itertools import count, filterfalse
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 _PIECES = regex.compile(PATTERN)
 _LONG_GAP = re.compile(r"\s (?:\s|$)")
-_STRETCH_BYTES = 1 << 22
-_KNOWN_WORDS = 300_000
+_STRETCH_BYTES = 1 << 23
 _NONE = np.iinfo(np.int32).max
 
 
@@ -61,7 +60,6 @@ class Merges:
         self.rights, right = self.pairs & 0xFFFFFFFF, np.argsort(self.pairs & 0xFFFFFFFF, kind="stable")
         self.ends = np.searchsorted(self.rights[right], tokens).tolist()
         self.lefts, self.left_ranks = self.pairs[right] >> 32, self.ranks[right]
-        self.known: dict[str, bytes] = {}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pair = (left.astype(np.int64) << 32) + right
@@ -155,17 +153,14 @@ def _codes(merges: Merges, words: list[str]) -> list[bytes]:
 
 
 def _encode_texts(merges: Merges, texts: list[str]) -> list[bytes]:
-    """Token ids of each text; words already encoded by this process are not replayed again."""
-    if len(merges.known) > _KNOWN_WORDS:
-        merges.known.clear()
-    known, new, heads = merges.known, set(), set()
+    """Token ids of each text; the words of all texts are replayed together."""
+    heads, words = set(), set()
     for text in texts:
         head, *rest = _words(text)
         heads.add(head)
-        new.update(filterfalse(known.__contains__, rest))
-    codes = _codes(merges, [*heads, *(" " + word for word in new)])
-    first = dict(zip(heads, codes))
-    known.update(zip(new, codes[len(heads):]))
+        words.update(rest)
+    codes = _codes(merges, [*heads, *(" " + word for word in words)])
+    first, known = dict(zip(heads, codes)), dict(zip(words, codes[len(heads):]))
     out = []
     for text in texts:
         head, *rest = _words(text)
