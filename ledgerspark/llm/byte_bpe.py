@@ -26,14 +26,14 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.texts import slices, small_batches, text_bytes
+from ledgerspark.llm.texts import release, slices, small_batches, text_bytes
 
 #: Splits a text into the pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _PIECES = regex.compile(PATTERN)
 _LONG_GAP = re.compile(r"\s (?:\s|$)")
-_STRETCH_BYTES = 1 << 23
+_STRETCH_BYTES = 1 << 22
 _NONE = np.iinfo(np.int32).max
 
 
@@ -183,6 +183,7 @@ def encode(text: Column, ranks: bytes) -> Column:
             part = data[offsets[i]:offsets[j]].tobytes()
             own = (offsets[i:j + 1] - offsets[i]).tolist()
             out += _encode_texts(merges, [part[a:b].decode() for a, b in zip(own, own[1:])])
+            release()
         return pa.array(out, type=pa.binary())
 
     return F.arrow_udf(encoded, "binary")(text)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.texts import mix, slices, small_batches, text_bytes, word_hashes, word_spans
+from ledgerspark.llm.texts import mix, release, slices, small_batches, text_bytes, word_hashes, word_spans
 from ledgerspark.session import work_root
 
 SPAN = 10
@@ -98,6 +98,7 @@ def _marker(slots, lengths: tuple[int, ...] | None):
             out += [{"n_words": n, "marks": [
                 {"fp": h - (h >> 63 << 64), "lead": lead, "size": size, "words": list(words), "at": at}
                 for (h, lead, size, words), at in found.items()]} for n, found in zip(counts.tolist(), marks)]
+        release()
         return pa.array(out, type=_ARROW)
 
     return mark

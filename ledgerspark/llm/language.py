@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.texts import slices, small_batches, text_bytes
+from ledgerspark.llm.texts import release, slices, small_batches, text_bytes
 
 #: The model learns from at most this many documents and characters of each language.
 SAMPLE_DOCS = 48
@@ -159,6 +159,7 @@ def predict_language(text: Column, samples: dict[str, str]) -> Column:
             score = 1 - least[0] / np.maximum(least[-1], 1) if len(langs) > 1 else np.ones(len(best))
             found += [{"lang": langs[b], "score": s} if n else {"lang": "und", "score": 0.0}
                       for b, s, n in zip(best.tolist(), score.tolist(), letters.tolist())]
+        release()
         return pa.array(found, type=pa.struct([("lang", pa.string()), ("score", pa.float64())]))
 
     return F.arrow_udf(predict, "struct<lang: string, score: double>")(text)

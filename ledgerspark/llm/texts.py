@@ -8,6 +8,7 @@ treat all non-ASCII characters as one kind without decoding anything.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -36,6 +37,13 @@ def small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
 
 
+def release() -> None:
+    """Give freed memory back to the system: Spark keeps idle Python workers for later stages."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def _byte_values() -> np.ndarray:
     """A fixed random number for every byte; A-Z share those of a-z."""
     values = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
