@@ -1,10 +1,12 @@
 """Byte-level BPE encoding and decoding by replaying merges over a corpus.
 
 The distinct pieces of many documents are laid end to end.  An inverted index
-lists, for every pair of neighbouring tokens that may merge, where it occurs.
-The merges are then replayed in the order of their ranks: each visits only the
-listed places, joins the pairs, and lists the new pairs with the neighbours it
-has touched.  A piece is thus encoded once, however often it occurs.
+lists where the pairs of neighbouring tokens that may merge occur, in bands of
+merges with neighbouring ranks.  The merges are then replayed in the order of
+their ranks: each visits only the listed places, joins the pairs, and lists the
+new pairs with the neighbours it has touched.  Pieces don't touch each other,
+so within a band every piece applies its own next merge at the same time.  A
+piece is encoded once, however often it occurs.
 
 Spark deals out the documents; a task replays the merges for each stretch of
 its texts, so no vocabulary of the whole corpus is gathered anywhere.
@@ -35,6 +37,7 @@ _PIECES = regex.compile(PATTERN)
 _LONG_GAP = re.compile(r"\s (?:\s|$)")
 _STRETCH_BYTES = 1 << 22
 _NONE = np.iinfo(np.int32).max
+_BAND_BITS = 9
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -55,26 +58,12 @@ class Merges:
                  for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks}
         self.pairs = np.array(sorted(pairs), dtype=np.int64)
         self.ranks = np.array([pairs[p] for p in self.pairs.tolist()], dtype=np.int32)
-        tokens = np.arange(len(self.tokens) + 1)
-        self.begins = np.searchsorted(self.pairs, tokens << 32).tolist()
-        self.rights, right = self.pairs & 0xFFFFFFFF, np.argsort(self.pairs & 0xFFFFFFFF, kind="stable")
-        self.ends = np.searchsorted(self.rights[right], tokens).tolist()
-        self.lefts, self.left_ranks = self.pairs[right] >> 32, self.ranks[right]
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pair = (left.astype(np.int64) << 32) + right
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.ranks[at], _NONE)
 
-    def _beside(self, tokens: np.ndarray, token: int, before: bool) -> np.ndarray:
-        """Ranks of the pairs of ``token`` with ``tokens``, which stand before or after it."""
-        cuts, others, ranks = (self.ends, self.lefts, self.left_ranks) if before else (self.begins, self.rights, self.ranks)
-        others, ranks = others[cuts[token]:cuts[token + 1]], ranks[cuts[token]:cuts[token + 1]]
-        if not len(others):
-            return np.full(len(tokens), _NONE, dtype=np.int32)
-        at = np.minimum(np.searchsorted(others, tokens), len(others) - 1)
-        return np.where(others[at] == tokens, ranks[at], _NONE)
-
     def replay(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All pieces' tokens end to end, and where each piece starts (one more at the end)."""
         raw = np.frombuffer(b"".join(p + b"\0" for p in pieces), dtype=np.uint8)
@@ -86,28 +75,33 @@ class Merges:
         rank = np.full(len(token), _NONE, dtype=np.int32)
         rank[:-1] = self._rank(token[:-1], token[1:])
 
+        piece = np.repeat(np.arange(len(pieces), dtype=np.int32), np.diff(ends, prepend=-1))
         index: dict[int, list[np.ndarray]] = {}
         queue: list[int] = []
 
         def listed(places: np.ndarray) -> None:
             places = places[rank[places] != _NONE]
-            own = rank[places]
-            order = np.argsort(own, kind="stable")
-            places, own = places[order], own[order]
-            cuts = np.flatnonzero(own[1:] != own[:-1]) + 1
-            for r, group in zip(own[np.concatenate([[0], cuts])].tolist() if len(own) else (), np.split(places, cuts)):
-                if r not in index:
-                    index[r] = []
-                    heapq.heappush(queue, r)
-                index[r].append(group)
-
-        listed(np.arange(len(token)))
+            bands = (rank[places] >> _BAND_BITS).astype(np.int16)
+            order = np.argsort(bands, kind="stable")
+            places, bands = places[order], bands[order]
+            first = np.flatnonzero(np.diff(bands, prepend=-1))
+            for band, group in zip(bands[first].tolist(), np.split(places, first[1:])):
+                if band not in index:
+                    index[band] = []
+                    heapq.heappush(queue, band)
+                index[band].append(group)
+
+        listed(np.arange(len(token), dtype=np.int32))
         while queue:
-            r = heapq.heappop(queue)
-            at = np.sort(np.concatenate(index.pop(r)))
-            at = at[(rank[at] == r) & (np.diff(at, prepend=-1) > 0)]
+            band = heapq.heappop(queue)
+            at = np.sort(np.concatenate(index.pop(band)))
+            at = at[(rank[at] >> _BAND_BITS == band) & (np.diff(at, prepend=-1) > 0)]
             if not len(at):
                 continue
+            first = np.flatnonzero(np.diff(piece[at], prepend=-1))
+            own = rank[at]
+            due = own == np.repeat(np.minimum.reduceat(own, first), np.diff(first, append=len(at)))
+            later, at = at[~due], at[due]
             chained = after[at[:-1]] == at[1:]
             if chained.any():  # as in "aaa": every other pair of a run merges, from the left
                 start = np.concatenate([[True], ~chained])
@@ -115,13 +109,13 @@ class Merges:
                 at = at[(np.arange(len(at)) - run) % 2 == 0]
             gone = after[at]
             follow = after[gone]
-            token[at], token[gone], rank[gone] = r, -2, _NONE
+            token[at], token[gone], rank[gone] = rank[at], -2, _NONE
             after[at], before[follow] = follow, at
             left = before[at]
             left = left[left >= 0]
-            rank[at] = self._beside(token[after[at]], r, before=False)
-            rank[left] = self._beside(token[left], r, before=True)
-            listed(np.concatenate([at, left]))
+            touched = np.concatenate([at, left])
+            rank[touched] = self._rank(token[touched], token[after[touched]])
+            listed(np.concatenate([touched, later]))
         starts = np.concatenate([[0], np.cumsum(token >= 0)[ends]])
         return token[token >= 0], starts
 
@@ -168,6 +162,23 @@ def _encode_texts(merges: Merges, texts: list[str]) -> list[bytes]:
     return out
 
 
+def _encoded(merges: Merges, column: pa.Array) -> pa.Array:
+    out = []
+    data, offsets = text_bytes(column)
+    for i, j in slices(offsets, _STRETCH_BYTES):
+        part = data[offsets[i]:offsets[j]].tobytes()
+        own = (offsets[i:j + 1] - offsets[i]).tolist()
+        out += _encode_texts(merges, [part[a:b].decode() for a, b in zip(own, own[1:])])
+        release()
+    return pa.array(out, type=pa.binary())
+
+
+def _decoded(merges: Merges, column: pa.Array) -> pa.Array:
+    token = merges.tokens.__getitem__
+    return pa.array([None if ids is None else b"".join(map(token, np.frombuffer(ids, "<u4").tolist()))
+                     for ids in (x.as_py() for x in column)], type=pa.binary())
+
+
 def encode(text: Column, ranks: bytes) -> Column:
     """Token ids of each text as little-endian unsigned 32-bit integers; a null is an empty text.
 
@@ -175,38 +186,37 @@ def encode(text: Column, ranks: bytes) -> Column:
     """
     small_batches(SparkSession.getActiveSession())
     shared = SparkSession.getActiveSession().sparkContext.broadcast(ranks)
-
-    def encoded(column: pa.Array) -> pa.Array:
-        merges, out = _merges(shared.value), []
-        data, offsets = text_bytes(column)
-        for i, j in slices(offsets, _STRETCH_BYTES):
-            part = data[offsets[i]:offsets[j]].tobytes()
-            own = (offsets[i:j + 1] - offsets[i]).tolist()
-            out += _encode_texts(merges, [part[a:b].decode() for a, b in zip(own, own[1:])])
-            release()
-        return pa.array(out, type=pa.binary())
-
-    return F.arrow_udf(encoded, "binary")(text)
+    return F.arrow_udf(lambda column: _encoded(_merges(shared.value), column), "binary")(text)
 
 
 def decode(ids: Column, ranks: bytes) -> Column:
     """The bytes that the token ids of ``encode`` stand for; null for null."""
     shared = SparkSession.getActiveSession().sparkContext.broadcast(ranks)
+    return F.arrow_udf(lambda column: _decoded(_merges(shared.value), column), "binary")(ids)
+
+
+def round_trip(text: Column, ranks: bytes) -> Column:
+    """``ids`` as of ``encode`` and ``decoded`` as of ``decode``, in one struct.
+
+    Spark evaluates a function anew inside each function that takes its result;
+    here every text is encoded once for both.
+    """
+    small_batches(SparkSession.getActiveSession())
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(ranks)
 
-    def decoded(column: pa.Array) -> pa.Array:
-        tokens = _merges(shared.value).tokens
-        return pa.array([None if ids is None else b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-                         for ids in (x.as_py() for x in column)], type=pa.binary())
+    def both(column: pa.Array) -> pa.Array:
+        merges = _merges(shared.value)
+        ids = _encoded(merges, column)
+        return pa.StructArray.from_arrays([ids, _decoded(merges, ids)], names=["ids", "decoded"])
 
-    return F.arrow_udf(decoded, "binary")(ids)
+    return F.arrow_udf(both, "ids binary, decoded binary")(text)
 
 
 def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``doc_id`` and ``ids`` of every row, by the rank file ``byte_bpe_50k.tiktoken`` of the folder."""
+    """``doc_id``, ``ids`` and ``decoded`` of every row, by the rank file ``byte_bpe_50k.tiktoken`` of the folder."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
-    encoded = docs.select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select("doc_id", "ids", decode(F.col("ids"), ranks).alias("decoded"))
+    return docs.select("doc_id", round_trip(F.col("text"), ranks).alias("both")).select("doc_id", "both.ids", "both.decoded")
 
 
 def token_digests(docs: DataFrame) -> DataFrame:

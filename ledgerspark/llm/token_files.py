@@ -38,7 +38,8 @@ SEGMENT_IDS = 1 << 20
 _HEAD = struct.Struct("<4sIII")
 _MAGIC = b"PFR1"
 _KNOWN_WORDS = 1_200_000
-_PLAIN = re.compile(r"([A-Za-z]+)([.,]?)")
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+_WORDS_PER_LINE = 100
 
 
 def _split(buffer: np.ndarray, *sizes_types) -> list[np.ndarray]:
@@ -97,32 +98,45 @@ def unpack(segment: bytes) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
+def _tokenizer(definition: str) -> tuple[Tokenizer, np.ndarray, dict[str, bytes]]:
+    """The tokenizer, which of its ids end a word, and the words met so far."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(definition), {"": b""}
+    tokenizer = Tokenizer.from_str(definition)
+    suffix, vocabulary = tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
+    ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+    ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return tokenizer, ends, {"": b""}
 
 
-def _codes(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+def _line_codes(tokenizer: Tokenizer, ends: np.ndarray, parts: list[str]) -> list[bytes]:
+    """Ids of each part; parts are encoded in lines of many, and told apart by the ids that end a word."""
+    lines = [" ".join(parts[k:k + _WORDS_PER_LINE]) for k in range(0, len(parts), _WORDS_PER_LINE)]
+    found = [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+    ids = np.concatenate([np.zeros(0, "<u4"), *found])
+    cuts = [0, *((np.flatnonzero(ends[ids]) + 1) * 4).tolist()]
+    raw = ids.tobytes()
+    return [raw[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
+def _codes(tokenizer: Tokenizer, ends: np.ndarray, words: list[str]) -> list[bytes]:
     """Ids of each word.
 
-    The tokenizer splits letters from a full stop or comma and leaves ASCII
-    letters as they are but for their case, so such words go straight to its
-    model; all others pass through its normaliser and splitter.
+    The tokenizer splits letters from the marks that follow them and ignores
+    case, so letters and marks are encoded once for all words that have them.
+    Words of any other form are encoded one by one.
     """
-    plain = {w: m for w in words if (m := _PLAIN.fullmatch(w))}
-    others = [w for w in words if w not in plain]
-    found = {w: np.array(e.ids, "<u4").tobytes() for w, e in
-             zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False))}
-    model, letters = tokenizer.model, {}
-    for stem in {part for m in plain.values() for part in m.groups() if part}:
-        letters[stem] = np.array([t.id for t in model.tokenize(stem.lower())], "<u4").tobytes()
-    letters[""] = b""
-    return [letters[plain[w][1]] + letters[plain[w][2]] if w in plain else found[w] for w in words]
+    plain = [m and (m[1].lower(), m[2]) for m in map(_PLAIN.fullmatch, words)]
+    others = [w for w, m in zip(words, plain) if not m]
+    found = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+    parts = list({part for m in plain if m for part in m if part})
+    known = dict(zip(parts, _line_codes(tokenizer, ends, parts), strict=True))
+    known[""] = b""
+    return [known[m[0]] + known[m[1]] if m else np.array(next(found).ids, "<u4").tobytes() for m in plain]
 
 
 def _encode(definition: str, texts: list[str]) -> list[bytes]:
     """Ids of each text.  No token reaches over a space or line end, and words met before are not encoded again."""
-    tokenizer, known = _tokenizer(definition)
+    tokenizer, ends, known = _tokenizer(definition)
     if len(known) > _KNOWN_WORDS:
         known.clear()
         known[""] = b""
@@ -130,7 +144,7 @@ def _encode(definition: str, texts: list[str]) -> list[bytes]:
     for text in texts:
         new.update(filterfalse(known.__contains__, text.replace("\n", " ").split(" ")))
     words = list(new)
-    known.update(zip(words, _codes(tokenizer, words)))
+    known.update(zip(words, _codes(tokenizer, ends, words)))
     return [b"".join(map(known.__getitem__, text.replace("\n", " ").split(" "))) for text in texts]
 
 
