@@ -49,11 +49,13 @@ def _budget_scan(batches):
     owner, remaining = None, Decimal(0)
     for pdf in batches:
         out_seq, out_ok, out_amount = [], [], []
-        for o, seq, qty, price, start in zip(pdf["owner"], pdf["seq"], pdf["quantity"], pdf["price"],
-                                             pdf["remaining"]):
+        for o, seq, qty, price, start, deposit in zip(pdf["owner"], pdf["seq"], pdf["quantity"], pdf["price"],
+                                                      pdf["remaining"], pdf["deposit"]):
             if o != owner:
                 owner, remaining = o, Decimal(start) if start is not None else Decimal(0)
-            if remaining > 0 and Decimal(repr(float(price))) <= remaining:
+            if deposit:
+                remaining += Decimal(deposit)
+            elif remaining > 0 and Decimal(repr(float(price))) <= remaining:
                 amount = cost(qty, price)
                 remaining -= amount or 0
                 out_seq.append(int(seq))
@@ -67,12 +69,14 @@ def _budget_scan(batches):
                            columns=["seq", "accepted", "expense_amount"])
 
 
-def buys(buy_posts: DataFrame, balances: DataFrame, quotes: DataFrame, k: int = 5) -> DataFrame:
+def buys(buy_posts: DataFrame, balances: DataFrame, quotes: DataFrame, k: int = 5,
+         deposits: DataFrame | None = None) -> DataFrame:
     """Every buy post with ``reject_reason`` and, when accepted, the lot fields.
 
     ``buy_posts``: one copy of each stock_buy post; ``balances``: owner and
     remaining; ``quotes``: company quotes (position, symbol, company_name,
-    price).
+    price); ``deposits``: owner, seq and amount of money that comes in (or, if
+    negative, is taken back) between the buys.
     """
     posts = buy_posts.select("seq", F.col("username").alias("owner"), F.col("payload.symbol").alias("symbol"),
                              F.col("payload.quantity").alias("quantity"),
@@ -84,8 +88,13 @@ def buys(buy_posts: DataFrame, balances: DataFrame, quotes: DataFrame, k: int =
                        F.col("_m.price").alias("price"), F.col("_m.company_name").alias("stock_name"))
     static_ok = F.coalesce(F.col("quantity") >= 1, F.lit(False)) & F.col("price").isNotNull() \
         & F.col("owner").isNotNull()
-    candidates = cand.where(static_ok).join(balances.select("owner", "remaining"), "owner", "left")
-    decided = (candidates.select("owner", "seq", "quantity", "price",
+    events = cand.where(static_ok).select("owner", "seq", "quantity", "price", F.lit("").alias("deposit"))
+    if deposits is not None:
+        events = events.unionByName(deposits.join(events.select("owner").distinct(), "owner", "left_semi").select(
+            "owner", "seq", F.lit(0).cast("bigint").alias("quantity"), F.lit(0.0).alias("price"),
+            F.col("amount").cast("string").alias("deposit")))
+    decided = (events.join(balances.select("owner", "remaining"), "owner", "left")
+               .select("owner", "seq", "quantity", "price", "deposit",
                                  F.coalesce("remaining", F.lit(0).cast("decimal(38,2)")).cast("string").alias("remaining"))
                .repartition("owner").sortWithinPartitions("owner", "seq")
                .mapInPandas(_budget_scan, "seq bigint, accepted boolean, expense_amount decimal(18,2)"))

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from ledgerspark.session import work_root
 
 REPLAY_SCHEMA = ("kind string, seq bigint, previous_username string, username string, name string, "
-                 "email string, reject_reason string")
+                 "email string, reject_reason string, since bigint")
+START = -(2 ** 63)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -54,15 +55,19 @@ def components(edges: DataFrame) -> DataFrame:
 
 def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
     users = pdf[pdf["kind"] == "user"]
-    posts = pdf[pdf["kind"] == "post"].sort_values("seq")
-    holder = {}
-    state = {}
+    posts = pdf[pdf["kind"] != "user"].sort_values("seq")
+    holder, state, out = {}, {}, []
     for u, name, email in zip(users["username"], users["name"], users["email"]):
         holder[u] = u
         state[u] = (u, name, email)
-    out = []
-    for seq, old, new, name, email, kept in zip(posts["seq"], posts["previous_username"], posts["username"],
-                                                posts["name"], posts["email"], posts["never_free"]):
+    renames, left = [], {}
+    for kind, seq, old, new, name, email, kept in zip(posts["kind"], posts["seq"], posts["previous_username"],
+                                                      posts["username"], posts["name"], posts["email"], posts["never_free"]):
+        if kind == "signup":
+            if new not in holder:
+                holder[new] = (seq,)
+                state[(seq,)] = (new, name, email)
+            continue
         if old not in holder:
             reason = "unknown_user"
         elif new is None or (isinstance(new, float) and pd.isna(new)):
@@ -74,15 +79,28 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
             holder[new] = key
             state[key] = (new, name, email)
             reason = None
-        out.append(("post", int(seq), old, new, None, None, reason))
+            if new != old:
+                renames.append((int(seq), old, new, left.get(old, START)))
+                left[old] = int(seq)
+        out.append(("post", int(seq), old, new, None, None, reason, None))
     for key, (u, name, email) in state.items():
-        out.append(("user", 0, key, u, name, email, None))
-    return pd.DataFrame(out, columns=["kind", "seq", "previous_username", "username", "name", "email",
-                                      "reject_reason"])
+        out.append(("user", 0, None if isinstance(key, tuple) else key, u, name, email, None, None))
+    last: dict[str, str] = {}
+    for seq, old, new, since in reversed(renames):  # what is under the old name goes where the new name's rows go later
+        last[old] = last.get(new, new)
+        out.append(("move", seq, old, last[old], None, None, None, since))
+    frame = pd.DataFrame(out, columns=["kind", "seq", "previous_username", "username", "name", "email",
+                                       "reject_reason", "since"])
+    return frame.astype({"since": "Int64"})
 
 
-def profile_updates(users: DataFrame, update_posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Final users with ``previous_username``, and every post with its outcome."""
+def replay_names(users: DataFrame, update_posts: DataFrame, signups: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Replay profile updates, and signups between them, in seq order.
+
+    Returns the replay's rows (``kind`` is user, post or move) and the users
+    whom no post concerns.  ``signups`` holds complete signup posts as
+    ``seq, username, name, email``; each adds a user if nobody holds the name then.
+    """
     p = update_posts.select("seq", F.col("username").alias("old"), F.col("payload.new_username").alias("new"),
                             F.col("payload.name").alias("name"), F.col("payload.email").alias("email"))
     # A name that a user holds and no post ever leaves can't become free, so a
@@ -96,6 +114,14 @@ def profile_updates(users: DataFrame, update_posts: DataFrame) -> tuple[DataFram
     edges = p.where(F.col("old").isNotNull()).select(
         F.col("old").alias("a"), F.when(F.col("never_free") | F.col("new").isNull(), F.col("old"))
         .otherwise(F.col("new")).alias("b")).distinct()
+    if signups is not None:
+        # While no post leaves a name, only the first claim on it can win.
+        claims = signups.join(held.withColumnRenamed("new", "username"), "username", "left_anti")
+        again = claims.join(left.distinct(), "username", "left_semi")
+        once = claims.join(left.distinct(), "username", "left_anti").groupBy("username").agg(
+            F.min("seq").alias("seq"), F.min_by("name", "seq").alias("name"), F.min_by("email", "seq").alias("email"))
+        claims = again.unionByName(once)
+        edges = edges.union(claims.select("username", "username")).distinct()
     comp = components(edges)
     touched_users = users.join(comp.withColumnRenamed("node", "username"), "username")
     post_rows = p.join(comp.withColumnRenamed("node", "old"), "old", "left")
@@ -104,10 +130,19 @@ def profile_updates(users: DataFrame, update_posts: DataFrame) -> tuple[DataFram
                                  F.lit(False).alias("never_free"), "comp")
             .unionByName(post_rows.select(F.lit("post").alias("kind"), "seq", F.col("old").alias("previous_username"),
                                           F.col("new").alias("username"), "name", "email", "never_free", "comp")))
-    replayed = rows.groupBy("comp").applyInPandas(_replay, REPLAY_SCHEMA)
-    changed = replayed.where(F.col("kind") == "user").select("previous_username", "username", "name", "email")
+    if signups is not None:
+        rows = rows.unionByName(claims.join(comp.withColumnRenamed("node", "username"), "username").select(
+            F.lit("signup").alias("kind"), "seq", F.lit(None).cast("string").alias("previous_username"), "username",
+            "name", "email", F.lit(False).alias("never_free"), "comp"))
     untouched = users.join(comp.withColumnRenamed("node", "username"), "username", "left_anti") \
         .select(F.col("username").alias("previous_username"), "username", "name", "email")
+    return rows.groupBy("comp").applyInPandas(_replay, REPLAY_SCHEMA), untouched
+
+
+def profile_updates(users: DataFrame, update_posts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Final users with ``previous_username``, and every post with its outcome."""
+    replayed, untouched = replay_names(users, update_posts)
+    changed = replayed.where(F.col("kind") == "user").select("previous_username", "username", "name", "email")
     final = changed.unionByName(untouched)
     outcomes = replayed.where(F.col("kind") == "post").select(
         "seq", F.col("previous_username").alias("username"), F.col("username").alias("new_username"),
@@ -122,3 +157,17 @@ def remap_owner(table: DataFrame, final_users: DataFrame) -> DataFrame:
     j = table.join(moves, table["owner"] == moves["_prev"], "left")
     return j.select(*[F.coalesce("_new", "owner").alias("owner") if c == "owner" else F.col(c)
                       for c in table.columns])
+
+
+def carried(table: DataFrame, moves: DataFrame, owner: str = "owner", seq: str | None = None) -> DataFrame:
+    """``table`` with ``owner`` as it is after all ``moves``.
+
+    A move (``previous_username, since, seq, username``) takes along what was
+    put under the previous name from ``since`` until ``seq``.  ``seq`` names the
+    table's column that tells when; without it all rows were there at the start.
+    """
+    m = moves.select(F.col("previous_username").alias("_prev"), F.col("since").alias("_since"), F.col("seq").alias("_until"),
+                     F.col("username").alias("_new"))
+    at = F.col(seq) if seq else F.lit(START)
+    j = table.join(m, (F.col(owner) == F.col("_prev")) & (F.col("_since") <= at) & (at < F.col("_until")), "left")
+    return j.select(*[F.coalesce("_new", owner).alias(owner) if c == owner else F.col(c) for c in table.columns])

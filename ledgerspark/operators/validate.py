@@ -104,6 +104,11 @@ def source_adds(form_posts: DataFrame) -> DataFrame:
     return p.withColumn("reject_reason", first_failing((~has_content(F.col("payload.name")), "blank_name")))
 
 
+def complete_signup() -> Column:
+    """Whether a signup post has all required fields."""
+    return non_empty(F.col("username")) & non_empty(F.col("payload.name")) & non_empty(F.col("payload.email"))
+
+
 def signups(form_posts: DataFrame, users: DataFrame) -> DataFrame:
     """signup posts: required fields, then a username not yet taken.
 
@@ -111,8 +116,7 @@ def signups(form_posts: DataFrame, users: DataFrame) -> DataFrame:
     passed the required-field rule asked for it; the first claim wins.
     """
     p = posts(form_posts, "signup")
-    complete = non_empty(F.col("username")) & non_empty(F.col("payload.name")) & non_empty(F.col("payload.email"))
-    p = p.withColumn("_complete", complete)
+    p = p.withColumn("_complete", complete_signup())
     claim = F.row_number().over(Window.partitionBy("username", "_complete").orderBy("seq"))
     p = p.withColumn("_claim", claim)
     held = users.select("username").distinct().withColumn("_held", F.lit(True))

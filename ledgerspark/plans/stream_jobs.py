@@ -17,7 +17,7 @@ from ledgerspark.operators import market as M
 from ledgerspark.plans.categorizer_jobs import saved_model
 from ledgerspark.plans.params import AS_OF, ENTRY_LIMIT
 from ledgerspark.session import work_root
-from ledgerspark.sources.tables import load, read_companies, table_path
+from ledgerspark.sources.tables import load, load_or_empty, read_companies, table_path
 from ledgerspark.streaming import expenses as SE
 from ledgerspark.streaming import form_posts as SF
 from ledgerspark.streaming import quotes as SQ
@@ -56,20 +56,26 @@ def live_quote_refresh(spark: SparkSession, root: str, source: str | None = None
     return SQ.refresh_quotes(spark, read_stream(spark, "price_bars", source, max_files), out, f"{out}/_checkpoint")
 
 
-def form_post_stream_apply(spark: SparkSession, root: str, source: str | None = None,
-                           max_files: int | None = None, as_of=AS_OF) -> DataFrame:
-    """Apply the form-post log as a stream; returns the row count of each final table."""
+def form_post_tables(spark: SparkSession, root: str, source: str | None = None,
+                     max_files: int | None = None, as_of=AS_OF) -> dict[str, DataFrame]:
+    """Apply the form-post log as a stream; returns the holders' final tables."""
     source = source or table_path(root, "form_posts")
     out = stream_root(spark, "form_posts", source)
-    initial = {name: load(spark, root, name) for name in ["users", "income", "sources", "goals", "stock_purchases"]}
+    initial = {name: load_or_empty(spark, root, name) for name in ["users", "income", "sources", "goals", "stock_purchases"]}
     stored_expenses = load(spark, root, "expenses")
-    initial["expenses_added"] = spark.createDataFrame([], stored_expenses.schema)
     companies = read_companies(spark, table_path(root, "companies"))
     quotes = M.company_quotes(companies, M.latest_close(M.daily_bars(load(spark, root, "price_bars")), as_of))
-    final = SF.apply_stream(spark, read_stream(spark, "form_posts", source, max_files), initial, stored_expenses,
-                            quotes, out, f"{out}/_checkpoint")
+    return SF.apply_stream(spark, read_stream(spark, "form_posts", source, max_files), initial, stored_expenses,
+                           quotes, out, f"{out}/_checkpoint")
+
+
+def form_post_stream_apply(spark: SparkSession, root: str, source: str | None = None,
+                           max_files: int | None = None, as_of=AS_OF) -> DataFrame:
+    """Apply the form-post log as a stream; returns the row count of each final table."""
     counts = None
-    for name, df in final.items():
+    for name, df in form_post_tables(spark, root, source, max_files, as_of).items():
+        if name == "spent":
+            continue
         c = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts
