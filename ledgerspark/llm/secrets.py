@@ -1,7 +1,7 @@
 """Secrets in texts: candidates judged by a random forest.
 
-Every long word and every value assigned to a name is a candidate.  Most are
-harmless, so a forest learned from labelled findings removes false positives.
+Every long word, every value assigned to a name and every published form of a
+credential is a candidate.  Most are harmless, so a forest learned from labelled findings removes false positives.
 It looks at a candidate's length, how often its characters change their kind,
 how much of it dictionary words cover, the path it comes from and its
 neighbouring words.  Everything runs as DataFrame expressions and Spark ML.
@@ -21,15 +21,32 @@ from ledgerspark.session import work_root
 SAMPLE_FINDINGS = 4_000
 #: The dictionary holds this many common words of the sample.
 DICTIONARY_WORDS = 400
+#: Words that are assigned to no name are candidates from this length on.
 SHORTEST = 16
+#: Shorter secrets are only replaced where they are assigned, as they may be common words elsewhere.
+_TELLING = 6
 
-#: Published forms of credentials: cloud access keys, repository and chat tokens, private keys.
-KNOWN_FORMS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[0-9A-Za-z_-]{35})$"
+#: Published forms of credentials: cloud access keys, repository and chat tokens, service keys, private keys.
+_TOKENS = r"AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}+|AIza[0-9A-Za-z_-]{35}"
+_PRIVATE_KEY = r"-----BEGIN [A-Z ]*+(?<=PRIVATE KEY)-----(?:[^-]++|-(?!----))*+-----END [A-Z ]*+-----"
+KNOWN_FORMS = rf"^(?:{_TOKENS}|{_PRIVATE_KEY})$"
 #: Names whose values are credentials.
-SECRET_NAMES = r"(?i)(passw(or)?d|secret|token|api_?key|credential)s?$"
-
-_ASSIGNED = r"^[\"'(\[{]*([A-Za-z_][A-Za-z0-9_.-]*)[\"']?[=:]+[\"']?(.+)$"
+SECRET_NAMES = r"(?i)(passw(or)?d|pwd|passphrase|secret|token|(api|access|private|secret)[_-]?key|credential)s?$"
+
+_NAME = r"[A-Za-z_][A-Za-z0-9_.-]*+"
+_SIGN = r"(?:[=:]++>?+)(?!//)"
+_QUOTED = r""""(?:[^"\\\r\n]++|\\.)*+"|'(?:[^'\\\r\n]++|\\.)*+'"""
+#: A value ends before the next assignment of a query string or list, and at a closing quote.
+_PLAIN = rf"""(?:[^\s&;,?"'\\<]++|[&;,?](?!\\?["']?{_NAME}\\?["']?[=:])|["'\\<](?=[A-Za-z0-9]))++"""
+#: The next assignment in the first word of a passage; its value is looked through again for others.
+_ASSIGNED = rf"""\G\S*?(?<![A-Za-z0-9_.-])({_NAME})\\?["']?{_SIGN}(?=({_QUOTED}|\\"[^"\\\r\n]++|["']?{_PLAIN}))"""
+_SPACED_QUOTE = r"""(?:"[^"\s]*+[^\S\r\n][^"\r\n]*+"|'[^'\s]*+[^\S\r\n][^'\r\n]*+')"""
+#: Each word, with the rest of a private key or of a quoted value that begins in it.
+_PASSAGES = (rf"(?=([^\s-]*+{_PRIVATE_KEY}|(?<=[=:>]\s{{1,9}})(?={_SPACED_QUOTE})(?:{_QUOTED})"
+             rf"|(?:[^\s=:>]++|[=:>](?!{_SPACED_QUOTE}))*+(?:[=:>](?:{_QUOTED}))?+))\S++")
+_LED = rf"""(?<![A-Za-z0-9_.-])({_NAME})["')\]]*+\s?[=:]++>?+$"""
 _EDGES = r"^[\"'`(\[{<]+|[\"'`)\]}>.,;:!?]+$"
+_VALUE_EDGES = r"^[\\\"'`]+|[\\\"'`)\]}>.,;:]+$"
 _TEST_PATH = r"(?i)test|example|sample|mock|fixture|docs?/"
 
 FEATURES = ("length", "changes", "digits", "capitals", "covered", "in_test_path", "assigned", "named", "named_before", "plain_after")
@@ -39,35 +56,58 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path
     """One row per candidate: ``doc_id, text_key, path, place, value, name, before, after``.
 
     ``place`` counts the text's words from 0, ``name`` is what the value is assigned to and
-    ``before`` and ``after`` are the neighbouring words.  Null and empty texts have no candidates.
+    ``before`` and ``after`` are the neighbouring words.  A word can hold several candidates,
+    as a query string does.  Null and empty texts have none.
     """
-    words = F.split(F.col(text), r"\s+")
-    at = lambda list_, place: F.when(place >= 0, F.get(list_, place))
-    long = lambda w: F.length(w) >= SHORTEST
-    found = F.filter(F.transform("words", lambda w, k: F.when(long(w), k)), lambda k: k.isNotNull())
-    rows = (docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(path).cast("string").alias("path"), words.alias("words"))
+    every = lambda column, pattern, group: F.regexp_extract_all(column, F.lit(pattern), F.lit(group))
+    first = lambda passage: F.regexp_extract(passage, r"^\S+", 0)
+    at = lambda k: F.when(k >= 0, first(F.get("words", k)))
+    telling = lambda w, k: (F.length(w) >= SHORTEST) | w.rlike(r"[=:]|xox") | F.when(k > 0, F.get("words", k - 1).rlike("[=:]>?$")).otherwise(False)
+    found = F.filter(F.transform("words", lambda w, k: F.when(telling(w, k), k)), lambda k: k.isNotNull())
+    rows = (docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(path).cast("string").alias("path"), every(F.col(text), _PASSAGES, 1).alias("words"))
             .select("doc_id", "text_key", "path", F.explode(F.transform(found, lambda k: F.struct(
-                k.alias("place"), F.get("words", k).alias("word"), at(F.col("words"), k - 1).alias("before"),
-                at(F.col("words"), k - 2).alias("earlier"), F.get("words", k + 1).alias("after")))).alias("c")))
-    word = F.col("c.word")
-    value = F.regexp_replace(F.when(word.rlike(_ASSIGNED), F.regexp_extract(word, _ASSIGNED, 2)).otherwise(word), _EDGES, "")
-    spaced = F.col("c.before").isin("=", ":", "=>", ":=")
-    name = F.when(word.rlike(_ASSIGNED), F.regexp_extract(word, _ASSIGNED, 1)).when(spaced, F.col("c.earlier"))
-    return (rows.select("doc_id", "text_key", "path", "c.place", value.alias("value"), name.alias("name"),
-                        F.when(~spaced | F.col("c.before").isNull(), F.col("c.before")).alias("before"), "c.after")
-            .where(F.length("value") >= SHORTEST))
+                k.alias("place"), F.get("words", k).alias("passage"), at(k - 1).alias("before"), at(k - 2).alias("earlier"), at(k + 1).alias("after")))).alias("c"))
+            .select("doc_id", "text_key", "path", "c.*"))
+    led = F.regexp_extract(F.concat_ws(" ", "earlier", "before"), _LED, 1)
+    own_sign = F.col("passage").rlike(r"^[=:]+>?[^\s=:>]")
+    rows = rows.withColumn("led", F.when(own_sign, F.regexp_extract("before", rf"({_NAME})[\"')\]]*$", 1)).otherwise(led))
+    joined = F.when(F.col("led") == "", F.col("passage")).otherwise(F.concat("led", F.when(own_sign, "").otherwise("="), "passage"))
+    rows = rows.withColumns({"joined": joined, "word": first(F.col("passage"))})
+    bare = lambda raw: F.when(raw.rlike(rf"(?s)^(?:{_QUOTED})$"), F.substring(raw, F.lit(2), F.length(raw) - 2)).otherwise(F.regexp_replace(raw, _VALUE_EDGES, ""))
+    rows = rows.withColumns({
+        "names": every(F.col("joined"), _ASSIGNED, 1), "values": F.transform(every(F.col("joined"), _ASSIGNED, 2), bare),
+        "known": F.concat(every(F.col("word"), rf"(?<![A-Za-z0-9])(?:{_TOKENS})(?![A-Za-z0-9])", 0),
+                          F.when(F.col("word").contains("-----BEGIN"), every(F.col("passage"), _PRIVATE_KEY, 0)).otherwise(F.array().cast("array<string>")))})
+    whole = F.regexp_replace("word", _EDGES, "")
+    alone = (F.col("led") == "") & (F.length(whole) >= SHORTEST) & (F.size("known") == 0) & ~F.col("word").rlike(rf"""^["'(\[{{]*{_NAME}["']?{_SIGN}.""")
+    unnamed = F.concat(F.array_except("known", "values"), F.when(alone, F.array(whole)).otherwise(F.array().cast("array<string>")))
+    pair = lambda value, name: F.struct(value.alias("value"), name.cast("string").alias("name"))
+    each = F.concat(F.zip_with("values", "names", pair), F.transform(unnamed, lambda value: pair(value, F.lit(None))))
+    return (rows.select("doc_id", "text_key", "path", "place", F.when(F.col("led") == "", F.col("before")).alias("before"), "after", F.explode(each).alias("c"))
+            .select("doc_id", "text_key", "path", "place", "c.value", "c.name", "before", "after").where(F.col("value").rlike(r"[\p{L}\p{N}]")))
+
+
+def _is_count() -> Column:
+    return F.coalesce(F.col("name").rlike("(?i)tokens?$"), F.lit(False)) & F.col("value").rlike("^[0-9.,]+$")
+
+
+def is_secret() -> Column:
+    """Whether a candidate shows by itself that it is a secret."""
+    value, named = F.col("value"), F.coalesce(F.col("name").rlike(SECRET_NAMES), F.lit(False))
+    return value.rlike(KNOWN_FORMS) | (named & ~_is_count() & value.rlike("[0-9]") & value.rlike("^[!-~]+$"))
 
 
 def labelled_findings(found: DataFrame) -> DataFrame:
     """Findings that show by themselves what they are, with their ``label``.
 
-    A value of a published form, or one of digits and letters assigned to a secret's name, is a
-    secret.  Addresses and values without digits are none.  All others stay without a label.
+    A value of a published form, or one with digits assigned to a secret's name, is a secret;
+    but a plain number of tokens is a count.  Addresses, values without digits, and short or
+    spaced values of other names are none.  All others stay without a label.
     """
-    value = F.col("value")
-    secret = value.rlike(KNOWN_FORMS) | (F.coalesce(F.col("name").rlike(SECRET_NAMES), F.lit(False)) & value.rlike("[0-9]") & value.rlike("^[!-~]+$"))
-    harmless = value.rlike(r"^[^@]+@[^@]+\.[a-zA-Z]+$|^[a-z]+://") | ~value.rlike("[0-9]")
-    return found.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label IS NOT NULL")
+    value, name = F.col("value"), F.coalesce("name", F.lit(""))
+    other = (name != "") & (~name.rlike(SECRET_NAMES) | _is_count()) & ((F.length(value) < SHORTEST) | value.rlike(r"\s"))
+    harmless = value.rlike(r"^[^@]+@[^@]+\.[a-zA-Z]+$|^[a-z]+://") | ~value.rlike("[0-9]") | other
+    return found.withColumn("label", F.when(is_secret(), 1.0).when(harmless, 0.0)).where("label IS NOT NULL")
 
 
 def dictionary(findings: DataFrame) -> list[str]:
@@ -96,13 +136,15 @@ def secret_findings(docs: DataFrame, findings: DataFrame | None = None, least: f
     """The candidates that the forest takes for secrets, with their ``score`` from 0 to 1.
 
     ``findings`` are candidates with a ``label`` to learn from; by default those of
-    ``docs`` that show by themselves what they are.  Unless both labels occur, nothing can
+    ``docs`` that show by themselves what they are, and then the secrets among them are
+    returned whatever the forest makes of them.  Unless both labels occur, nothing can
     be learned, and only labelled secrets are returned.  Rows without id, path or
     neighbours are judged like all others; repeated rows give repeated findings.
     """
     work_root(docs.sparkSession)
     found = candidates(docs).checkpoint()
-    findings = labelled_findings(found) if findings is None else findings
+    own_labels = findings is None
+    findings = labelled_findings(found) if own_labels else findings
     sample = None
     for label in (0.0, 1.0):
         own = findings.where(F.col("label") == label).orderBy(F.xxhash64("value", "place"), "value", "place").limit(SAMPLE_FINDINGS)
@@ -116,7 +158,17 @@ def secret_findings(docs: DataFrame, findings: DataFrame | None = None, least: f
     forest = RandomForestClassifier(numTrees=24, maxDepth=6, seed=11, featureSubsetStrategy="sqrt")
     model = forest.fit(gather.transform(with_features(sample, words)).select("features", "label"))
     judged = model.transform(gather.transform(with_features(found, words)))
-    return judged.withColumn("score", vector_to_array("probability")[1]).where(F.col("score") >= least).select(*columns)
+    score = vector_to_array("probability")[1]
+    if own_labels:
+        score = F.when(is_secret(), 1.0).otherwise(score)
+    return judged.withColumn("score", score).where(F.col("score") >= least).select(*columns)
+
+
+def _places(value: Column) -> Column:
+    """The pattern of the places where a secret is replaced."""
+    quoted = F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    before = F.when(F.length(value) < _TELLING, r"""(?<=[=:>]\s{0,9}\\?["']?)""").when(F.length(value) < SHORTEST, r"(?<![\p{L}\p{N}])").otherwise("")
+    return F.concat(before, quoted, F.when(F.length(value) < SHORTEST, r"(?![\p{L}\p{N}])").otherwise(""))
 
 
 def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
@@ -124,8 +176,9 @@ def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     found = (secret_findings(docs).groupBy(F.col("doc_id").alias("_found_id"), F.col("text_key").alias("_found_key"))
              .agg(F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a)).alias("_found")))
     same = docs["doc_id"].eqNullSafe(F.col("_found_id")) & (F.xxhash64(docs["text"]) == F.col("_found_key"))
+    plain_mark = mark.replace("\\", r"\\").replace("$", r"\$")
     clean = F.when(F.col("_found").isNull(), docs["text"]).otherwise(
-        F.aggregate("_found", docs["text"], lambda text, secret: F.replace(text, secret, F.lit(mark))))
+        F.regexp_replace(docs["text"], F.array_join(F.transform("_found", _places), "|"), F.lit(plain_mark)))
     return docs.join(found, same, "left").select(*[clean.alias("text") if c == "text" else docs[c] for c in docs.columns])
 
 
