@@ -37,8 +37,8 @@ def redacted(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Encode the texts, and prove by their digests that the ids decode to them."""
-    return byte_bpe.token_digests(docs)
+    """Encode the texts; digests beside the ids prove that they decode to them."""
+    return byte_bpe.ids_with_digests(docs)
 
 
 STAGES = [

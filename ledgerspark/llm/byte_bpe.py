@@ -219,12 +219,17 @@ def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     return docs.select("doc_id", round_trip(F.col("text"), ranks).alias("both")).select("doc_id", "both.ids", "both.decoded")
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
-    """Number of tokens and digests of the ids and of the text that they decode to, for every row."""
-    return encoded_documents(docs).select("doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+def ids_with_digests(docs: DataFrame) -> DataFrame:
+    """``ids`` as of ``encode``, their number and digests of them and of the text that they decode to, for every row."""
+    return encoded_documents(docs).select("doc_id", "ids", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
                                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def token_digests(docs: DataFrame) -> DataFrame:
+    """What ``ids_with_digests`` gives, without the ids."""
+    return ids_with_digests(docs).drop("ids")
+
+
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token counts and round-trip digests of every stored document."""
     return token_digests(spark.read.parquet(f"{root}/documents.parquet"))
