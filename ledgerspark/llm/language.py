@@ -171,9 +171,14 @@ def held_out(doc_id: Column, folds: int, fold: int) -> Column:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in a recognisable language; a missing ``lang`` is filled in."""
+    """The rows of ``docs`` whose text is in a recognisable language; a missing ``lang`` is filled in.
+
+    A text without any letter of the sampled languages is in none of them.
+    """
     samples = language_samples(docs.where(~held_out(F.col("doc_id"), 4, 2)))
-    found = docs.select(F.struct("*").alias("row"), predict_language(F.col("text"), samples).alias("found")).where("found.lang != 'und'")
+    letters = {c for text in samples.values() for c in text + text.lower() + text.upper() if c.isalpha()}
+    known = docs.where(F.col("text").rlike(f"[{''.join(sorted(letters))}]" if letters else "(?!)"))
+    found = known.select(F.struct("*").alias("row"), predict_language(F.col("text"), samples).alias("found")).where("found.lang != 'und'")
     return found.select(*[F.coalesce(F.col("row.lang"), F.col("found.lang")).alias("lang") if name == "lang"
                           else F.col("row")[name].alias(name) for name in docs.columns])
 
