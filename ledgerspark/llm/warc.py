@@ -14,6 +14,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -28,11 +29,10 @@ _LINES = re.compile(r"\s*\n\s*")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
 _LANG = re.compile(r"<html\b[^>]*\blang\s*=\s*[\"']?([\w-]+)", re.I)
 _LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
+_FOLD = re.compile(r"\r\n[ \t]+")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
 
-#: Headers of the HTTP response that the metadata record repeats.
-KEPT_HEADERS = ("content-type", "content-language", "last-modified", "etag", "server")
-
 RECORD = "struct<type: string, record_id: string, refers_to: string, target_uri: string, headers: map<string,string>, block: string>"
 _RECORD = pa.struct([("type", pa.string()), ("record_id", pa.string()), ("refers_to", pa.string()), ("target_uri", pa.string()),
                      ("headers", pa.map_(pa.string(), pa.string())), ("block", pa.string())])
@@ -49,16 +49,57 @@ def page_text(markup: str) -> str:
     return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape(text))).strip()
 
 
-def _response(block: bytes) -> tuple[dict[str, str], bytes]:
-    """Headers (lower-case names) and content of an HTTP response."""
+def _joined_chunks(body: bytes) -> bytes:
+    """The content of a chunked body; one that some crawler has joined already stays as it is."""
+    parts, at = [], 0
+    while True:
+        size = _CHUNK.match(body, at)
+        if not size:
+            if parts:
+                raise EOFError("a chunk is missing")
+            return body
+        at, length = size.end(), int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        if at + length > len(body):
+            raise EOFError("a chunk is cut off")
+        parts.append(body[at:at + length])
+        at += length + 2
+
+
+def _inflated(body: bytes) -> bytes:
+    """Unpacked ``deflate`` content, which some servers send without the zlib header."""
+    for bits in (zlib.MAX_WBITS, -zlib.MAX_WBITS):
+        unpack = zlib.decompressobj(bits)
+        try:
+            content = unpack.decompress(body)
+        except zlib.error:
+            if bits < 0:
+                raise
+            continue
+        if not unpack.eof:
+            raise EOFError("the content is cut off")
+        return content
+
+
+_UNPACK = {"chunked": _joined_chunks, "deflate": _inflated, "gzip": gzip.decompress, "x-gzip": gzip.decompress, "identity": bytes, "": bytes}
+
+
+def _response(block: bytes) -> tuple[list[tuple[str, str]], bytes, str | None]:
+    """Headers (lower-case names) and content of an HTTP response, and why the content can't be unpacked."""
     head, _, body = block.partition(b"\r\n\r\n")
-    headers = {}
-    for line in head.decode("latin-1").split("\r\n")[1:]:
-        name, _, value = line.partition(":")
-        headers[name.strip().lower()] = value.strip()
-    if headers.get("content-encoding", "").lower() == "gzip":
-        body = gzip.decompress(body)
-    return headers, body
+    lines = (line.partition(":") for line in _FOLD.sub(" ", head.decode("latin-1")).split("\r\n")[1:])
+    headers = [(name.strip().lower(), value.strip()) for name, colon, value in lines if colon]
+    for field in ("transfer-encoding", "content-encoding"):
+        codings = ",".join(value for name, value in headers if name == field).lower().split(",")
+        for coding in map(str.strip, reversed(codings)):
+            if coding not in _UNPACK:
+                return headers, b"", f"{field} {coding}"
+            try:
+                body = body and _UNPACK[coding](body)
+            except (OSError, EOFError, zlib.error) as broken:
+                return headers, b"", type(broken).__name__
+    return headers, body, None
 
 
 def _decoded(headers: dict[str, str], body: bytes) -> str:
@@ -72,10 +113,8 @@ def _decoded(headers: dict[str, str], body: bytes) -> str:
 def _derive(source: dict[str, str], block: bytes | None) -> list[dict]:
     """The records derived from one response."""
     refers, uri = source.get("WARC-Record-ID"), source.get("WARC-Target-URI")
-    try:
-        headers, body = _response(block or b"")
-    except (OSError, EOFError) as broken:
-        headers, body = {"error": type(broken).__name__}, b""
+    sent, body, error = _response(block or b"")
+    headers = dict(sent)
     kind = headers.get("content-type", "text/html").lower()
     markup = _decoded(headers, body) if kind.startswith(("text/", "application/xhtml")) else None
     ids = {k: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{refers} {uri} {k}')}>" for k in ("metadata", "conversion")}
@@ -92,7 +131,7 @@ def _derive(source: dict[str, str], block: bytes | None) -> list[dict]:
         return {"type": kind, "record_id": ids[kind], "refers_to": refers, "target_uri": uri, "headers": list(own.items()), "block": text}
 
     html_page = markup is not None and "html" in kind
-    fields = [(f"http-{name}", headers[name]) for name in (*KEPT_HEADERS, "error") if name in headers]
+    fields = [(f"http-{name}", value) for name, value in sent] + ([("error", error)] if error else [])
     if html_page:
         title, lang = _TITLE.search(markup), _LANG.search(markup)
         fields += [("title", " ".join(html.unescape(title[1]).split()))] if title else []
