@@ -101,8 +101,8 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = ALNUM)
     return starts, np.flatnonzero(word & ~after) + 1, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every word, the same for A-Z and a-z.
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
+    """A 64-bit hash of every word, the same for A-Z and a-z unless ``values`` tells them apart.
 
     Prefix sums of a polynomial over the bytes give each word's own
     polynomial as a difference, moved to position zero.
@@ -110,5 +110,5 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     size = max(SLICE_BYTES, len(data))
     powers, inverse = _powers(1 << int(size - 1).bit_length())
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(BYTE_VALUES[data] * powers[:len(data)], out=sums[1:])
+    np.cumsum(values[data] * powers[:len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
