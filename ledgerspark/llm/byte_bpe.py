@@ -19,7 +19,8 @@ import heapq
 import os
 import re
 from collections import defaultdict
-from functools import lru_cache
+from collections.abc import Iterator
+from hashlib import sha256
 from itertools import count
 
 import numpy as np
@@ -28,14 +29,14 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.texts import release, slices, small_batches, text_bytes
+from ledgerspark.llm.texts import held_table, release, slices, small_batches, text_bytes
 
 #: Splits a text into the pieces that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _PIECES = regex.compile(PATTERN)
 _LONG_GAP = re.compile(r"\s (?:\s|$)")
-_STRETCH_BYTES = 1 << 22
+_STRETCH_BYTES = 1 << 20
 _NONE = np.iinfo(np.int32).max
 _BAND_BITS = 9
 
@@ -120,7 +121,7 @@ class Merges:
         return token[token >= 0], starts
 
 
-@lru_cache(maxsize=1)
+@held_table
 def _merges(ranks: bytes) -> Merges:
     lines = map(bytes.split, ranks.splitlines())
     return Merges({base64.b64decode(token): int(rank) for token, rank in lines})
@@ -162,21 +163,17 @@ def _encode_texts(merges: Merges, texts: list[str]) -> list[bytes]:
     return out
 
 
-def _encoded(merges: Merges, column: pa.Array) -> pa.Array:
-    out = []
+def _stretches(merges: Merges, column: pa.Array) -> Iterator[list[bytes]]:
     data, offsets = text_bytes(column)
     for i, j in slices(offsets, _STRETCH_BYTES):
         part = data[offsets[i]:offsets[j]].tobytes()
         own = (offsets[i:j + 1] - offsets[i]).tolist()
-        out += _encode_texts(merges, [part[a:b].decode() for a, b in zip(own, own[1:])])
+        yield _encode_texts(merges, [part[a:b].decode() for a, b in zip(own, own[1:])])
         release()
-    return pa.array(out, type=pa.binary())
 
 
-def _decoded(merges: Merges, column: pa.Array) -> pa.Array:
-    token = merges.tokens.__getitem__
-    return pa.array([None if ids is None else b"".join(map(token, np.frombuffer(ids, "<u4").tolist()))
-                     for ids in (x.as_py() for x in column)], type=pa.binary())
+def _decoded(merges: Merges, ids: bytes) -> bytes:
+    return b"".join(map(merges.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def encode(text: Column, ranks: bytes) -> Column:
@@ -186,43 +183,51 @@ def encode(text: Column, ranks: bytes) -> Column:
     """
     small_batches(SparkSession.getActiveSession())
     shared = SparkSession.getActiveSession().sparkContext.broadcast(ranks)
-    return F.arrow_udf(lambda column: _encoded(_merges(shared.value), column), "binary")(text)
+    return F.arrow_udf(lambda column: pa.array([ids for part in _stretches(_merges(shared.value), column) for ids in part], pa.binary()), "binary")(text)
 
 
 def decode(ids: Column, ranks: bytes) -> Column:
     """The bytes that the token ids of ``encode`` stand for; null for null."""
     shared = SparkSession.getActiveSession().sparkContext.broadcast(ranks)
-    return F.arrow_udf(lambda column: _decoded(_merges(shared.value), column), "binary")(ids)
+
+    def decoded(column: pa.Array) -> pa.Array:
+        merges = _merges(shared.value)
+        return pa.array([None if own is None else _decoded(merges, own) for own in (x.as_py() for x in column)], pa.binary())
+
+    return F.arrow_udf(decoded, "binary")(ids)
 
 
 def round_trip(text: Column, ranks: bytes) -> Column:
-    """``ids`` as of ``encode`` and ``decoded`` as of ``decode``, in one struct.
+    """``ids`` as of ``encode`` and ``decoded_sha256``, the digest of what they decode to, in one struct.
 
     Spark evaluates a function anew inside each function that takes its result;
-    here every text is encoded once for both.
+    here every text is encoded once for both, and its copy stays in the worker.
     """
     small_batches(SparkSession.getActiveSession())
     shared = SparkSession.getActiveSession().sparkContext.broadcast(ranks)
 
     def both(column: pa.Array) -> pa.Array:
         merges = _merges(shared.value)
-        ids = _encoded(merges, column)
-        return pa.StructArray.from_arrays([ids, _decoded(merges, ids)], names=["ids", "decoded"])
+        ids, digests = [], []
+        for part in _stretches(merges, column):
+            ids += part
+            digests += [sha256(_decoded(merges, own)).hexdigest() for own in part]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(digests, pa.string())], names=["ids", "decoded_sha256"])
 
-    return F.arrow_udf(both, "ids binary, decoded binary")(text)
+    return F.arrow_udf(both, "ids binary, decoded_sha256 string")(text)
 
 
 def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``doc_id``, ``ids`` and ``decoded`` of every row, by the rank file ``byte_bpe_50k.tiktoken`` of the folder."""
+    """``doc_id``, ``ids`` and ``decoded_sha256`` of every row, by the rank file ``byte_bpe_50k.tiktoken`` of the folder."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
-    return docs.select("doc_id", round_trip(F.col("text"), ranks).alias("both")).select("doc_id", "both.ids", "both.decoded")
+    return docs.select("doc_id", round_trip(F.col("text"), ranks).alias("both")).select("doc_id", "both.ids", "both.decoded_sha256")
 
 
 def ids_with_digests(docs: DataFrame) -> DataFrame:
     """``ids`` as of ``encode``, their number and digests of them and of the text that they decode to, for every row."""
     return encoded_documents(docs).select("doc_id", "ids", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
-                                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+                                          F.sha2("ids", 256).alias("ids_sha256"), "decoded_sha256")
 
 
 def token_digests(docs: DataFrame) -> DataFrame:

@@ -13,14 +13,13 @@ characters, which adds the same number of phrases for every language.
 
 from __future__ import annotations
 
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.texts import release, slices, small_batches, text_bytes
+from ledgerspark.llm.texts import held_table, release, slices, small_batches, text_bytes
 
 #: The model learns from at most this many documents and characters of each language.
 SAMPLE_DOCS = 48
@@ -81,7 +80,7 @@ def _automaton(codes: list[int], width: int) -> np.ndarray:
     return table
 
 
-@lru_cache(maxsize=1)
+@held_table
 def _parser(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Code of every character, all languages' automata in one table, and where each begins."""
     letters = sorted({c for _, text in samples for c in text.lower() if c.isalpha()})

@@ -17,7 +17,6 @@ import uuid
 import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import compress
 
 import numpy as np
@@ -26,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerspark.llm.texts import release, slices, small_batches, text_bytes, word_hashes
+from ledgerspark.llm.texts import held_table, release, slices, small_batches, text_bytes, word_hashes
 from ledgerspark.operators.ranking import row_numbers
 from ledgerspark.session import work_root
 
@@ -137,7 +136,7 @@ class UnitIds:
         return out
 
 
-@lru_cache(maxsize=1)
+@held_table
 def _unit_ids(definition: str) -> UnitIds:
     return UnitIds(definition)
 

@@ -9,8 +9,8 @@ treat all non-ASCII characters as one kind without decoding anything.
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,25 @@ def release() -> None:
         trim(0)
 
 
+_held: dict[Callable, tuple[object, object]] = {}
+
+
+def held_table(build: Callable) -> Callable:
+    """Keep what ``build`` makes of its argument until this or another such function makes something else.
+
+    Python workers outlive a stage, so the tables of all operators would add up in them.
+    """
+    @wraps(build)
+    def table(source):
+        if build not in _held or _held[build][0] != source:
+            _held.clear()
+            release()
+            _held[build] = source, build(source)
+        return _held[build][1]
+
+    return table
+
+
 def _byte_values() -> np.ndarray:
     """A fixed random number for every byte; A-Z share those of a-z."""
     values = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

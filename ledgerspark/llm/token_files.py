@@ -18,7 +18,6 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import filterfalse
 
 import numpy as np
@@ -28,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerspark.llm.texts import held_table
 from ledgerspark.session import work_root
 
 BLOCK = 256
@@ -97,7 +97,7 @@ def unpack(segment: bytes) -> np.ndarray:
     return (rest + least[:, None]).ravel()[:count]
 
 
-@lru_cache(maxsize=1)
+@held_table
 def _tokenizer(definition: str) -> tuple[Tokenizer, np.ndarray, dict[str, bytes]]:
     """The tokenizer, which of its ids end a word, and the words met so far."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
