@@ -326,6 +326,12 @@ def purchase_listing(lots: DataFrame, owners: list[str] | None = None) -> DataFr
                        "purchase_price")
 
 
+def source_listing(sources: DataFrame, owners: list[str] | None = None) -> DataFrame:
+    """Registered income sources as stored, of all holders or of ``owners``."""
+    chosen = sources.where(F.col("owner").isNotNull())
+    return (chosen if owners is None else for_owners(chosen, owners)).select("id", "owner", "name")
+
+
 def for_owners(df: DataFrame, owners: list[str], columns: list[str] | None = None) -> DataFrame:
     """Rows of any owned table belonging to ``owners`` (exact match), optionally projected."""
     out = df.where(F.col("owner").isin(list(owners)))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import local_date
+from ledgerspark.operators.ranking import levels_below
 
 
 def _no_nan(c: str) -> Column:
@@ -191,6 +192,26 @@ def affordable_pairs(balances_df: DataFrame, quotes: DataFrame) -> DataFrame:
     return pairs.select("owner", "position", "symbol", "price", "remaining")
 
 
+def affordable_counts(balances_df: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per owner with savings, how many listed companies they can afford a share of, and the next price out of reach."""
+    owners = balances_df.where(F.col("remaining") > 0).select("owner", "remaining", F.col("remaining").cast("double").alias("_savings"))
+    ranked = levels_below(owners, "_savings", usable_quotes(quotes), "price", "affordable", "next_price")
+    return ranked.select("owner", "remaining", "affordable", "next_price")
+
+
+def lot_performance(lots: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Cost, value and gain of every lot: sold lots at their selling price, all others at their symbol's quote.
+
+    ``quotes`` has one row per symbol with its latest ``close``.  A missing
+    figure makes what depends on it NULL.
+    """
+    j = lots.join(quotes.select(F.col("symbol").alias("_symbol"), "close"), F.col("stock_symbol") == F.col("_symbol"), "left")
+    priced = j.select("id", "owner", "stock_symbol", "quantity", F.when(F.col("sold"), F.col("sell_price")).otherwise(F.col("close")).alias("price"),
+                      (F.col("quantity") * F.col("purchase_price")).alias("cost"))
+    valued = priced.withColumn("value", F.col("quantity") * F.col("price")).withColumn("gain", F.col("value") - F.col("cost"))
+    return valued.withColumn("gain_pct", F.when(F.col("cost") != 0, F.col("gain") / F.col("cost") * 100))
+
+
 def cheapest(quotes: DataFrame, k: int = 5) -> Column:
     """The k cheapest usable quotes (ties by position) as one sorted array.
 

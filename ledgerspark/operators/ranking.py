@@ -54,3 +54,33 @@ def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
                        + [local["_slice"] == offs["_k_slice"]], "inner")
     return (keyed.withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint"))
             .drop("_local", "_offset", "_slice", "_k_slice", *[f"_k_{c}" for c in by]))
+
+
+def levels_below(df: DataFrame, value: str, levels: DataFrame, level: str, count: str, following: str) -> DataFrame:
+    """Add how many ``levels`` are at most ``value`` (``count``) and the lowest one above it (``following``).
+
+    A join on ``level <= value`` would form every pair.  Here both sides are
+    sorted into one order, sliced by range, and each slice adds what lies in the
+    slices before and after it (two figures a slice).  NULL levels and rows with
+    a NULL value take no part.
+    """
+    work_root(df.sparkSession)
+    row = F.struct(*df.columns)
+    mixed = (levels.where(F.col(level).isNotNull()).select(F.col(level).alias("_value"), F.lit(0).alias("_side"), F.lit(None).cast(df.schema).alias("_row"))
+             .unionByName(df.where(F.col(value).isNotNull()).select(F.col(value).alias("_value"), F.lit(1).alias("_side"), row.alias("_row"))))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Many rows can share a value: a hash of the row lets them span several slices.
+    sliced = (mixed.repartitionByRange(n, "_value", "_side", F.xxhash64("_row")).withColumn("_slice", F.spark_partition_id())
+              .checkpoint(eager=True))
+    is_level = F.when(F.col("_side") == 0, F.col("_value"))
+    order = Window.partitionBy("_slice").orderBy("_value", "_side")
+    inside = sliced.withColumns({
+        "_below": F.count(is_level).over(order.rowsBetween(Window.unboundedPreceding, 0)),
+        "_above": F.first(is_level, ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing))})
+    slices = sliced.groupBy("_slice").agg(F.count(is_level).alias("_levels"), F.min(is_level).alias("_lowest"))
+    by_slice = Window.orderBy("_slice")
+    around = slices.select(
+        "_slice", F.coalesce(F.sum("_levels").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_earlier"),
+        F.min("_lowest").over(by_slice.rowsBetween(1, Window.unboundedFollowing)).alias("_later"))
+    return inside.where("_side = 1").join(around, "_slice").select(
+        "_row.*", (F.col("_below") + F.col("_earlier")).cast("bigint").alias(count), F.coalesce("_above", "_later").alias(following))

@@ -136,5 +136,9 @@ def goal_progress(spark: SparkSession, root: str) -> DataFrame:
     return L.goal_progress(load(spark, root, "goals"))
 
 
+def source_listing(spark: SparkSession, root: str, owners: list[str] | None = None) -> DataFrame:
+    return L.source_listing(load(spark, root, "sources"), owners)
+
+
 def purchase_listing(spark: SparkSession, root: str, owners: list[str] | None = None) -> DataFrame:
     return L.purchase_listing(load(spark, root, "stock_purchases"), owners)

@@ -91,6 +91,17 @@ def affordable_pairs(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return M.affordable_pairs(balances, quotes_of(spark, root, as_of))
 
 
+def affordable_counts(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    balances = L.balances(load(spark, root, "income"), load(spark, root, "expenses"))
+    return M.affordable_counts(balances, quotes_of(spark, root, as_of))
+
+
+def portfolio_performance(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Publish the day's clean bars, then value every stock lot from the published table."""
+    quotes = M.latest_close(price_bar_load(spark, root), as_of)
+    return M.lot_performance(load(spark, root, "stock_purchases"), quotes)
+
+
 def stock_suggestions(spark: SparkSession, root: str, as_of=AS_OF, k: int = 5) -> DataFrame:
     balances = L.balances(load(spark, root, "income"), load(spark, root, "expenses"))
     return M.suggestions(balances, quotes_of(spark, root, as_of), k)
