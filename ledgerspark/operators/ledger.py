@@ -57,6 +57,29 @@ def in_period(df: DataFrame, start, end, date_col: str = "date") -> DataFrame:
     return df.where(F.col(date_col).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
+LEDGER_TOTALS = "owner string, type string, category string, month_no int, amount decimal(38,2), amounts bigint, rows bigint"
+
+
+def ledger_totals(income: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Amount per owner, type, source or category, and calendar month, with the rows and non-NULL amounts behind it.
+
+    Balances, month totals, shares and grids are all sums of these few rows per
+    owner, so one scan and one shuffle of the ledgers serve them all (see
+    ``as_ledgers``).  With the row counts, totals can be updated from changes.
+    """
+    amount = F.coalesce("income", "expense")
+    return (stacked(income, expenses).where(F.col("owner").isNotNull())
+            .groupBy("owner", "type", "category", F.month("date").alias("month_no"))
+            .agg(total(amount).alias("amount"), F.count(amount).alias("amounts"), F.count(F.lit(1)).alias("rows")))
+
+
+def as_ledgers(totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``ledger_totals`` as an income and an expense ledger of few rows, dated on the first of their month."""
+    day = F.make_date(F.lit(2000), "month_no", F.lit(1)).alias("date")
+    return tuple(totals.where(F.col("type") == kind).select(F.lit(None).cast("bigint").alias("id"), "owner", "amount", day, F.col("category").alias(column))
+                 for kind, column in (("Income", "source"), ("Expense", "category")))
+
+
 def balances(income: DataFrame, expenses: DataFrame, start=None, end=None) -> DataFrame:
     """``owner, total_income, total_expense, remaining`` per non-NULL owner.
 

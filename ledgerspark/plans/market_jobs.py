@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.dates import to_date
 from ledgerspark.operators import ledger as L
 from ledgerspark.operators import market as M
 from ledgerspark.plans.params import AS_OF, WINDOW_START
@@ -80,10 +81,9 @@ def purchased_price_history(spark: SparkSession, root: str, as_of=AS_OF) -> Data
     """Trailing year of closes of every symbol any holder has bought."""
     bought = load(spark, root, "stock_purchases").select(F.col("stock_symbol").alias("symbol")) \
         .where(F.col("symbol").isNotNull()).distinct()
-    daily = bars(spark, root)
-    end = F.lit(as_of).cast("date")
-    window = daily.where(F.col("date").between(F.add_months(end, -12), end))
-    return window.join(bought, "symbol", "left_semi").select("symbol", "date", "close")
+    end = to_date(as_of)
+    start = spark.range(1).select(F.add_months(F.lit(end), -12)).first()[0]
+    return window_closes(spark, root, start, end).join(bought, "symbol", "left_semi").select("symbol", "date", "close")
 
 
 def affordable_pairs(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:

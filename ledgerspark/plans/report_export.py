@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.dates import report_period
 from ledgerspark.operators import forecast as FC
 from ledgerspark.operators import health as H
+from ledgerspark.operators import ledger as L
 from ledgerspark.operators.report import build_reports, outlook_rows
 from ledgerspark.plans.forecast_jobs import ledger_forecasts
 from ledgerspark.plans.params import AS_OF, PRESET
@@ -17,16 +18,23 @@ from ledgerspark.sources.tables import load
 
 
 def reports(income: DataFrame, expenses: DataFrame, start, end, horizon: int = 30) -> DataFrame:
-    """Report rows of every owner with a ledger row dated in the period."""
-    summary = H.health_summary(income, expenses, start, end)
-    shares = H.category_shares(income, expenses, start, end)
-    top = H.top_categories(income, expenses, start, end)
-    totals = H.period_totals(income, expenses, start, end)
+    """Report rows of every owner with a ledger row dated in the period.
+
+    The outlook needs at least 5 rows on each side, with or without amounts,
+    and two amounts to forecast from.
+    """
+    work_root(income.sparkSession)
+    # The ledgers are summed once; every section but the outlook is made of these few rows.
+    period_sums = L.ledger_totals(L.in_period(income, start, end), L.in_period(expenses, start, end)).checkpoint()
+    ledgers = [side.withColumn("date", F.lit(start).cast("date")) for side in L.as_ledgers(period_sums)]
+    summary = H.health_summary(*ledgers, start, end)
+    shares = H.category_shares(*ledgers, start, end)
+    top = H.top_categories(*ledgers, start, end)
+    totals = H.period_totals(*ledgers, start, end)
     averages = H.monthly_averages(totals, start, end).drop("days")
     ratio = H.expense_ratio(totals)
     # The forecast feeds several branches; a reliable checkpoint fits it once.
-    work_root(income.sparkSession)
-    fitted = ledger_forecasts(income, expenses, start, end, horizon).checkpoint()
+    fitted = ledger_forecasts(income, expenses, start, end, horizon, missing_count=True).checkpoint()
     fc_summary = FC.forecast_summary(fitted, ["owner", "type"])
     outlook = outlook_rows(fc_summary, FC.forecast_advice(fc_summary))
     return build_reports(summary, shares, top, averages, ratio, outlook)
