@@ -20,6 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: What an edit of an expense or income row replaces.
+EXPENSE_FIELDS = ["amount", "date", "category", "description"]
+INCOME_FIELDS = ["amount", "source", "date", "description"]
+
+
 def next_ids(table: DataFrame, id_col: str = "id") -> Column:
     """Scalar subquery: the largest stored id, 0 for an empty table."""
     return table.select(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint")).scalar()

@@ -73,6 +73,18 @@ def ledger_totals(income: DataFrame, expenses: DataFrame) -> DataFrame:
             .agg(total(amount).alias("amount"), F.count(amount).alias("amounts"), F.count(F.lit(1)).alias("rows")))
 
 
+def updated_totals(totals: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """``ledger_totals`` after some rows came and others went, given the totals of both.
+
+    A source, category or month that no row has any more disappears.
+    """
+    negative = removed.select("owner", "type", "category", "month_no", *[(-F.col(c)).cast(removed.schema[c].dataType).alias(c)
+                                                                         for c in ("amount", "amounts", "rows")])
+    summed = (totals.unionByName(added).unionByName(negative).groupBy("owner", "type", "category", "month_no")
+              .agg(total("amount").alias("amount"), F.sum("amounts").alias("amounts"), F.sum("rows").alias("rows")))
+    return summed.where("rows > 0").withColumn("amount", F.when(F.col("amounts") > 0, F.col("amount")))
+
+
 def as_ledgers(totals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``ledger_totals`` as an income and an expense ledger of few rows, dated on the first of their month."""
     day = F.make_date(F.lit(2000), "month_no", F.lit(1)).alias("date")

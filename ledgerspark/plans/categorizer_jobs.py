@@ -83,14 +83,20 @@ def expense_categorize(spark: SparkSession, root: str) -> DataFrame:
     return K.predict_by_text(saved_model(spark, root), expenses.select("id", "description")).select("id", "predicted")
 
 
-def expense_ingest(spark: SparkSession, root: str, limit=ENTRY_LIMIT) -> DataFrame:
-    """Append accepted expense adds, filling missing categories by prediction."""
-    expenses = load_or_empty(spark, root, "expenses")
+def accepted_expenses(spark: SparkSession, root: str, limit=ENTRY_LIMIT) -> tuple[DataFrame, DataFrame]:
+    """All expense adds with their reject reason, and the expense rows of the accepted ones."""
     checked = V.expense_adds(load(spark, root, "expense_entries"), load(spark, root, "income"), limit)
     accepted = checked.where(F.col("reject_reason").isNull()).select(
         "seq", "owner", "amount", "date", "category", "description")
-    rows = categorized(spark, root, accepted)
-    rows = C.with_new_ids(rows, expenses)
+    return checked, categorized(spark, root, accepted)
+
+
+def expense_ingest(spark: SparkSession, root: str, limit=ENTRY_LIMIT) -> DataFrame:
+    """Append accepted expense adds, filling missing categories by prediction."""
+    work_root(spark)
+    expenses = load_or_empty(spark, root, "expenses")
+    checked, rows = accepted_expenses(spark, root, limit)
+    rows = C.with_new_ids(rows, expenses).checkpoint()  # scored once; what is written is what is returned
     publish_with_rejects(spark, "expense_ingest", {},
                          {"expense_entries": checked.where(F.col("reject_reason").isNotNull())},
                          appends=appended(root, "expenses", expenses, rows))

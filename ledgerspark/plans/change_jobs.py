@@ -71,28 +71,33 @@ def signup_validation(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------- patches
 
-def expense_edit_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Apply valid expense edits (amount present and >= 0) by id."""
-    expenses = load(spark, root, "expenses")
+def last_expense_edits(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """All expense edits with their reject reason, and the last valid one (amount present and >= 0) per id."""
     edits = V.once(load(spark, root, "expense_entries").where(F.col("action") == "edit"))
     edits = edits.withColumn("reject_reason", V.first_failing(
         (F.col("amount").isNull() | (F.col("amount") < 0), "bad_amount")))
     valid = edits.where(F.col("reject_reason").isNull())
-    kept = C.last_per_key(valid, "target_id", ["amount", "date", "category", "description"])
-    cols = {c: c for c in ["amount", "date", "category", "description"]}
-    nxt = C.patch(expenses, kept, "target_id", cols)
+    return edits, C.last_per_key(valid, "target_id", C.EXPENSE_FIELDS)
+
+
+def expense_edit_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Apply valid expense edits by id."""
+    edits, kept = last_expense_edits(spark, root)
+    nxt = C.patch(load(spark, root, "expenses"), kept, "target_id", {c: c for c in C.EXPENSE_FIELDS})
     version = publish_with_rejects(spark, "expense_edit_merge", {"expenses": nxt},
                                    {"expense_entries": edits.where(F.col("reject_reason").isNotNull())})
     return versions.read_published(spark, job_root(spark, "expense_edit_merge"), "expenses", version)
 
 
-def income_edit_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Apply income_edit posts by id; nothing is validated."""
-    income = load(spark, root, "income")
+def last_income_edits(spark: SparkSession, root: str) -> DataFrame:
+    """The last income_edit post per id; nothing is validated."""
     p = V.posts(load(spark, root, "form_posts"), "income_edit")
-    kept = C.last_per_key(p.select("seq", "income_id", "payload.*"), "income_id",
-                          ["amount", "source", "date", "description"])
-    nxt = C.patch(income, kept, "income_id", {c: c for c in ["amount", "source", "date", "description"]})
+    return C.last_per_key(p.select("seq", "income_id", "payload.*"), "income_id", C.INCOME_FIELDS)
+
+
+def income_edit_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Apply income_edit posts by id."""
+    nxt = C.patch(load(spark, root, "income"), last_income_edits(spark, root), "income_id", {c: c for c in C.INCOME_FIELDS})
     version = publish_with_rejects(spark, "income_edit_merge", {"income": nxt})
     return versions.read_published(spark, job_root(spark, "income_edit_merge"), "income", version)
 
@@ -166,14 +171,20 @@ def goal_ingest(spark: SparkSession, root: str) -> DataFrame:
     return acc.select("seq", "id", "owner", "goal_amount", "saved_amount", "description")
 
 
-def income_ingest(spark: SparkSession, root: str) -> DataFrame:
-    income = load(spark, root, "income")
+def accepted_income(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """All income_add posts with their reject reason, and the income rows of the accepted ones."""
     v = V.income_adds(load(spark, root, "form_posts"), load(spark, root, "sources"))
-    acc = v.where(F.col("reject_reason").isNull()).select(
+    return v, v.where(F.col("reject_reason").isNull()).select(
         "seq", F.col("username").alias("owner"), F.col("payload.amount").alias("amount"),
         F.col("payload.source").alias("source"), F.col("payload.date").alias("date"),
         F.col("payload.description").alias("description"))
-    acc = C.with_new_ids(acc, income)
+
+
+def income_ingest(spark: SparkSession, root: str) -> DataFrame:
+    work_root(spark)
+    income = load(spark, root, "income")
+    v, acc = accepted_income(spark, root)
+    acc = C.with_new_ids(acc, income).checkpoint()  # the rows that are written are those that are returned
     publish_with_rejects(spark, "income_ingest", {}, {"form_posts": v.where(F.col("reject_reason").isNotNull())},
                          appends=appended(root, "income", income, acc))
     return acc.select("seq", "id", "owner", "amount", "source", "date", "description")

@@ -27,15 +27,21 @@ def dashboard_tables(income: DataFrame, expenses: DataFrame) -> dict[str, DataFr
     }
 
 
-def dashboard_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Rebuild all dashboards and publish the five tables as one version.
+def publish_dashboard(spark: SparkSession, out: str, totals: DataFrame) -> str:
+    """Publish the five dashboard tables, and the ``totals`` that they are made of, as one version.
 
-    Readers of ``out`` switch to the new tables only after all five are
-    written.  Returns the published balances.
+    Readers of ``out`` switch to the new tables only after all of them are written.
     """
+    version = versions.new_version()
+    totals.write.parquet(f"{out}/v={version}/totals")
+    totals = versions.read_published(spark, out, "totals", version)
+    return versions.publish(spark, out, dashboard_tables(*L.as_ledgers(totals)), version)
+
+
+def dashboard_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild all dashboards from the stored ledgers and return the published balances."""
     out = out or f"{work_root(spark)}/ledgerspark/dashboard"
-    income, expenses = _ledgers(spark, root)
-    version = versions.publish(spark, out, dashboard_tables(income, expenses))
+    version = publish_dashboard(spark, out, L.ledger_totals(*_ledgers(spark, root)))
     return versions.read_published(spark, out, "balances", version)
 
 

@@ -92,8 +92,8 @@ def read_published(spark: SparkSession, root: str, name: str, version: str | Non
     version = version or latest_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"nothing published under {root}")
-    entry = (spark.read.schema(LOG_SCHEMA).json(f"{root}/_published")
-             .where(F.col("version") == version).select(F.col("parts")[name].alias("p")).first())
+    log = read_if_there(spark.read.schema(LOG_SCHEMA).format("json"), f"{root}/_published")
+    entry = log and log.where(F.col("version") == version).select(F.col("parts")[name].alias("p")).first()
     paths = entry["p"] if entry and entry["p"] else [f"{root}/v={version}/{name}"]
     from ledgerspark.sources.schemas import TABLES
     reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read

@@ -3,11 +3,12 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.sources import versions
 from ledgerspark.sources.schemas import EXPENSES, TABLES
-from ledgerspark.sources.tables import create_tables, load, read_category_labels, table_path
+from ledgerspark.sources.tables import create_tables, load, read_category_labels, read_companies, table_path
 
 
 def test_create_tables_is_typed_and_idempotent(spark):
@@ -34,6 +35,21 @@ def test_category_labels_csv_untrimmed(spark):
     assert len({r["id"] for r in got}) == 2
 
 
+def test_csv_lists_are_bound_by_name_and_numbered(spark, tmp_path):
+    # A made-up company list with its columns in another order, and a repeated row.
+    (tmp_path / "companies.csv").write_text('Company_Name,Sector,Symbol\n"Acme, ""Tools""",x,ACM\nBolt,y,\nBolt,y,\n')
+    got = read_companies(spark, str(tmp_path / "companies.csv"), "csv").orderBy("position").collect()
+    assert [tuple(r) for r in got] == [(0, "ACM", 'Acme, "Tools"'), (1, None, "Bolt"), (2, None, "Bolt")]
+    (tmp_path / "placed.csv").write_text("symbol,position,company_name\nA,7,Ant\n")
+    assert [tuple(r) for r in read_companies(spark, str(tmp_path / "placed.csv"), "csv").collect()] == [(7, "A", "Ant")]
+    (tmp_path / "labels.csv").write_text("category,description\nfood,tea\nfood,tea\n")
+    labels = read_category_labels(spark, str(tmp_path / "labels.csv"), "csv").collect()
+    assert [tuple(r) for r in labels] == [(0, "tea", "food"), (1, "tea", "food")]
+    (tmp_path / "other.csv").write_text("x,y\n1,2\n")
+    with pytest.raises(ValueError):
+        read_companies(spark, str(tmp_path / "other.csv"), "csv")
+
+
 def test_publish_appends_and_replays(spark, sf0001):
     out = tempfile.mkdtemp(prefix="versions-")
     base = load(spark, sf0001, "goals")
