@@ -8,21 +8,24 @@ nodes are usernames and whose edges join each post's old and new name.
 Components are found with iterative min-label propagation plus pointer
 jumping (joins and an aggregate per round, lineage cut by checkpoints), so
 the rounds grow with the logarithm of the longest rename chain; each
-component's posts are
-then replayed in seq order by ``applyInPandas``.  A component holds only the
-posts and users that touch its names, never the whole log.
+component's users and
+posts then lie together in seq order, and the replay reads them as a stream.  It
+remembers who holds which name, so its memory grows with a component's users but
+not with their posts.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.session import work_root
 
 REPLAY_SCHEMA = ("kind string, seq bigint, previous_username string, username string, name string, "
-                 "email string, reject_reason string, since bigint")
+                 "email string, reject_reason string, since bigint, account string")
 START = -(2 ** 63)
 
 
@@ -53,45 +56,67 @@ def components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    users = pdf[pdf["kind"] == "user"]
-    posts = pdf[pdf["kind"] != "user"].sort_values("seq")
-    holder, state, out = {}, {}, []
-    for u, name, email in zip(users["username"], users["name"], users["email"]):
-        holder[u] = u
-        state[u] = (u, name, email)
-    renames, left = [], {}
-    for kind, seq, old, new, name, email, kept in zip(posts["kind"], posts["seq"], posts["previous_username"],
-                                                      posts["username"], posts["name"], posts["email"], posts["never_free"]):
-        if kind == "signup":
-            if new not in holder:
-                holder[new] = (seq,)
-                state[(seq,)] = (new, name, email)
-            continue
-        if old not in holder:
+class _Accounts:
+    """Who holds which username in one component, as posts come in."""
+
+    def __init__(self):
+        self.holder: dict[str, str] = {}
+        self.state: dict[str, tuple[str | None, str, str | None, str | None]] = {}
+        self.left: dict[str, int] = {}
+
+    def add(self, account: str, stored: str | None, username: str, name: str | None, email: str | None) -> None:
+        if username not in self.holder:
+            self.holder[username] = account
+            self.state[account] = (stored, username, name, email)
+
+    def update(self, seq: int, old: str, new: str | None, name: str | None, email: str | None, never_free: bool) -> Iterator[tuple]:
+        """The post's outcome, and a move if what is under the old name goes with its account."""
+        reason = None
+        if old not in self.holder:
             reason = "unknown_user"
-        elif new is None or (isinstance(new, float) and pd.isna(new)):
+        elif new is None:
             reason = "missing_new_username"
-        elif kept or (new != old and new in holder):
+        elif never_free or (new != old and new in self.holder):
             reason = "username_taken"
         else:
-            key = holder.pop(old)
-            holder[new] = key
-            state[key] = (new, name, email)
-            reason = None
+            account = self.holder.pop(old)
+            self.holder[new] = account
+            self.state[account] = (self.state[account][0], new, name, email)
             if new != old:
-                renames.append((int(seq), old, new, left.get(old, START)))
-                left[old] = int(seq)
-        out.append(("post", int(seq), old, new, None, None, reason, None))
-    for key, (u, name, email) in state.items():
-        out.append(("user", 0, None if isinstance(key, tuple) else key, u, name, email, None, None))
-    last: dict[str, str] = {}
-    for seq, old, new, since in reversed(renames):  # what is under the old name goes where the new name's rows go later
-        last[old] = last.get(new, new)
-        out.append(("move", seq, old, last[old], None, None, None, since))
-    frame = pd.DataFrame(out, columns=["kind", "seq", "previous_username", "username", "name", "email",
-                                       "reject_reason", "since"])
-    return frame.astype({"since": "Int64"})
+                yield "move", seq, old, None, None, None, None, self.left.get(old, START), account
+                self.left[old] = seq
+        yield "post", seq, old, new, None, None, reason, None, None
+
+    def users(self) -> Iterator[tuple]:
+        for account, (stored, username, name, email) in self.state.items():
+            yield "user", 0, stored, username, name, email, None, None, account
+
+
+def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replay rows that are sorted by component, users first, then by seq."""
+    component, accounts = None, _Accounts()
+    fields = [name.split()[0] for name in REPLAY_SCHEMA.split(", ")]
+    kinds = [pa.int64() if " bigint" in name else pa.string() for name in REPLAY_SCHEMA.split(", ")]
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)], names=fields)
+
+    for batch in batches:
+        out: list[tuple] = []
+        for row in batch.to_pylist():
+            if row["comp"] != component:
+                out += accounts.users()
+                component, accounts = row["comp"], _Accounts()
+            if row["kind"] == "user":
+                accounts.add(f"user {row['username']}", row["username"], row["username"], row["name"], row["email"])
+            elif row["kind"] == "signup":
+                accounts.add(f"signup {row['seq']}", None, row["username"], row["name"], row["email"])
+            else:
+                out += accounts.update(row["seq"], row["previous_username"], row["username"], row["name"], row["email"], row["never_free"])
+        if out:
+            yield batch_of(out)
+    if last := list(accounts.users()):
+        yield batch_of(last)
 
 
 def replay_names(users: DataFrame, update_posts: DataFrame, signups: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -100,6 +125,8 @@ def replay_names(users: DataFrame, update_posts: DataFrame, signups: DataFrame |
     Returns the replay's rows (``kind`` is user, post or move) and the users
     whom no post concerns.  ``signups`` holds complete signup posts as
     ``seq, username, name, email``; each adds a user if nobody holds the name then.
+    A move says that what was put under ``previous_username`` from ``since`` until
+    ``seq`` ends under ``username``, the last name of the account that left it.
     """
     p = update_posts.select("seq", F.col("username").alias("old"), F.col("payload.new_username").alias("new"),
                             F.col("payload.name").alias("name"), F.col("payload.email").alias("email"))
@@ -122,9 +149,13 @@ def replay_names(users: DataFrame, update_posts: DataFrame, signups: DataFrame |
             F.min("seq").alias("seq"), F.min_by("name", "seq").alias("name"), F.min_by("email", "seq").alias("email"))
         claims = again.unionByName(once)
         edges = edges.union(claims.select("username", "username")).distinct()
+    # Posts without a username concern nobody; they never reach a task that replays.
+    nameless = p.where(F.col("old").isNull()).select(
+        F.lit("post").alias("kind"), "seq", F.lit(None).cast("string").alias("previous_username"), F.col("new").alias("username"),
+        *[F.lit(None).cast("string").alias(c) for c in ("name", "email")], F.lit("unknown_user").alias("reject_reason"))
     comp = components(edges)
     touched_users = users.join(comp.withColumnRenamed("node", "username"), "username")
-    post_rows = p.join(comp.withColumnRenamed("node", "old"), "old", "left")
+    post_rows = p.join(comp.withColumnRenamed("node", "old"), "old")
     rows = (touched_users.select(F.lit("user").alias("kind"), F.lit(0).cast("bigint").alias("seq"),
                                  F.col("username").alias("previous_username"), "username", "name", "email",
                                  F.lit(False).alias("never_free"), "comp")
@@ -136,7 +167,12 @@ def replay_names(users: DataFrame, update_posts: DataFrame, signups: DataFrame |
             "name", "email", F.lit(False).alias("never_free"), "comp"))
     untouched = users.join(comp.withColumnRenamed("node", "username"), "username", "left_anti") \
         .select(F.col("username").alias("previous_username"), "username", "name", "email")
-    return rows.groupBy("comp").applyInPandas(_replay, REPLAY_SCHEMA), untouched
+    sorted_rows = rows.repartition("comp").sortWithinPartitions("comp", F.col("kind") != "user", "seq")
+    replayed = sorted_rows.mapInArrow(_replay, REPLAY_SCHEMA).checkpoint()
+    last = replayed.where("kind = 'user'").select("account", "username")
+    moves = replayed.where("kind = 'move'").drop("username").join(last, "account")
+    result = replayed.where("kind != 'move'").unionByName(moves).drop("account")
+    return result.unionByName(nameless, allowMissingColumns=True), untouched
 
 
 def profile_updates(users: DataFrame, update_posts: DataFrame) -> tuple[DataFrame, DataFrame]:
