@@ -232,15 +232,19 @@ HISTORY_ORDERS = {
 
 
 def expense_history(expenses: DataFrame, order: str = "newest") -> DataFrame:
-    """Every owner's expenses in a display order, serials fixed first, ids hidden."""
+    """Every owner's expenses in a display order, serials fixed first, ids hidden.
+
+    Only ids and what they are sorted by are numbered; the rows, with their
+    long descriptions, join the numbers at the end.
+    """
     if order not in HISTORY_ORDERS:
         raise ValueError(f"order must be one of {sorted(HISTORY_ORDERS)}")
-    numbered = with_serial(expenses)
+    numbered = with_serial(expenses.select("id", "owner", "date", "amount"))
     if order == "serial":
         ranked = numbered.withColumn("position", F.col("sr_no"))
     else:
         ranked = row_numbers(numbered, ["owner"], HISTORY_ORDERS[order](), "position")
-    return ranked.select("owner", "position", "sr_no", "amount", "date", "category", "description")
+    return expenses.join(ranked.select("id", "position", "sr_no"), "id").select("owner", "position", "sr_no", "amount", "date", "category", "description")
 
 
 def income_history(income: DataFrame) -> DataFrame:

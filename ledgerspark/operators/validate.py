@@ -7,7 +7,7 @@ than once; ``once`` keeps one copy per ``seq`` (copies are identical).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import utc_date
@@ -113,16 +113,17 @@ def signups(form_posts: DataFrame, users: DataFrame) -> DataFrame:
     """signup posts: required fields, then a username not yet taken.
 
     A username is taken when ``users`` holds it or an earlier signup that
-    passed the required-field rule asked for it; the first claim wins.
+    passed the required-field rule asked for it; the first claim wins.  Only
+    complete signups meet the claims, which are one row per username, so
+    neither a popular name nor a missing one gathers its posts in one task.
     """
-    p = posts(form_posts, "signup")
-    p = p.withColumn("_complete", complete_signup())
-    claim = F.row_number().over(Window.partitionBy("username", "_complete").orderBy("seq"))
-    p = p.withColumn("_claim", claim)
+    p = posts(form_posts, "signup").withColumn("_complete", complete_signup())
+    claims = p.where("_complete").groupBy("username").agg(F.min("seq").alias("_first"))
     held = users.select("username").distinct().withColumn("_held", F.lit(True))
-    j = p.join(held, "username", "left")
+    claims = claims.join(held, "username", "left").withColumnRenamed("username", "_name")
+    j = p.join(claims, F.when(F.col("_complete"), F.col("username")) == F.col("_name"), "left")
     reason = first_failing(
         (~F.col("_complete"), "required"),
-        (F.col("_held").isNotNull() | (F.col("_claim") > 1), "username_taken"),
+        (F.col("_held").isNotNull() | (F.col("seq") > F.col("_first")), "username_taken"),
     )
-    return j.withColumn("reject_reason", reason).drop("_complete", "_claim", "_held")
+    return j.withColumn("reject_reason", reason).drop("_complete", "_first", "_held", "_name")

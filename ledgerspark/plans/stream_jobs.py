@@ -36,7 +36,7 @@ def expense_stream_ingest(spark: SparkSession, root: str, source: str | None = N
     out = stream_root(spark, "expense_ingest", source)
     return SE.ingest_expenses(spark, read_stream(spark, "expense_entries", source, max_files),
                               load(spark, root, "income"), load(spark, root, "expenses"), saved_model(spark, root),
-                              out, f"{out}/_checkpoint", limit)
+                              table_path(root, "expenses"), out, f"{out}/_checkpoint", limit)
 
 
 def daily_spend_cap_alerts(spark: SparkSession, root: str, cap="1000.00", source: str | None = None,

@@ -53,7 +53,11 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     for name, (base, rows) in (appends or {}).items():
         rows.write.mode(mode).parquet(f"{root}/v={version}/{name}")
         parts[name] = list(base) + [f"{root}/v={version}/{name}"]
-    names = sorted(set(tables) | set(parts))
+    return announce(spark, root, version, sorted(set(tables) | set(parts)), parts)
+
+
+def announce(spark: SparkSession, root: str, version: str, names: list[str], parts: dict[str, list[str]]) -> str:
+    """Let readers see ``version``: its tables' names, and the folders of those that have several parts."""
     marker = spark.createDataFrame([(version, ",".join(names), parts)], LOG_SCHEMA)
     marker.coalesce(1).write.mode("append").json(f"{root}/_published")
     return version
@@ -97,7 +101,8 @@ def read_published(spark: SparkSession, root: str, name: str, version: str | Non
     paths = entry["p"] if entry and entry["p"] else [f"{root}/v={version}/{name}"]
     from ledgerspark.sources.schemas import TABLES
     reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read
-    return reader.parquet(*paths)
+    # A part can have folders of its own (one per batch of a stream), which name no columns.
+    return reader.option("recursiveFileLookup", len(paths) > 1).parquet(*paths)
 
 
 def quarantine(df: DataFrame, root: str, name: str, version: str) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import categorize as K
 from ledgerspark.operators import validate as V
+from ledgerspark.sources import versions
 from ledgerspark.sources.versions import read_if_there
 from ledgerspark.streaming.sources import write_batch
 
@@ -23,12 +24,13 @@ ACCEPTED = ["seq", "id", "owner", "amount", "date", "category", "description"]
 
 
 def ingest_expenses(spark: SparkSession, entries: DataFrame, income: DataFrame, stored: DataFrame,
-                    model: PipelineModel, out: str, checkpoint: str, limit="1000.00") -> DataFrame:
+                    model: PipelineModel, stored_path: str, out: str, checkpoint: str, limit="1000.00") -> DataFrame:
     """Run the ingest stream until the source is drained; return all accepted rows.
 
     Accepted rows get ``id`` = largest stored id + seq and the predicted
-    category when the entry has none; they land under ``out/accepted`` (the
-    rows appended to expenses) and rejects under ``out/_quarantine``.
+    category when the entry has none.  Every micro-batch appends them to
+    ``out/accepted``, which ``out`` publishes as a part of ``expenses`` beside
+    the stored table at ``stored_path``; rejects go to ``out/_quarantine``.
     """
     base_id = stored.select(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     adds = entries.where(F.col("action") == "add").dropDuplicates(["seq"])
@@ -41,6 +43,8 @@ def ingest_expenses(spark: SparkSession, entries: DataFrame, income: DataFrame,
         rows = given.unionByName(guessed.select(*given.columns)).withColumn(
             "id", (F.lit(base_id) + F.col("seq")).cast("bigint"))
         write_batch(rows.select(*ACCEPTED), f"{out}/accepted", batch_id)
+        if versions.latest_version(spark, out) is None:
+            versions.announce(spark, out, versions.new_version(), ["expenses"], {"expenses": [stored_path, f"{out}/accepted"]})
         write_batch(checked.where(F.col("reject_reason").isNotNull()), f"{out}/_quarantine", batch_id)
         checked.unpersist()
 

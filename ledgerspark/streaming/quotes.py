@@ -4,7 +4,7 @@ Per symbol the stream keeps one running aggregate: the bar with the greatest
 exchange-local date, and among that date's deliveries the latest fetch.  A
 revision of the newest bar replaces its close; a late bar of an older date
 loses to the newer date.  After each micro-batch the symbols it changed are
-merged into the published quote table, which the suggestion jobs read.
+merged into the published quote table.
 """
 
 from __future__ import annotations

@@ -12,6 +12,7 @@ from ledgerspark.operators.orders import cost
 from ledgerspark.plans import categorizer_jobs as CJ
 from ledgerspark.plans import reference_sql
 from ledgerspark.plans import stream_jobs as S
+from ledgerspark.sources import versions
 from ledgerspark.sources.tables import load
 from tests.compare import assert_same, duck
 
@@ -41,6 +42,12 @@ def test_expense_stream_restart_equals_batch(spark, sf001):
     got = sorted(tuple(r) for r in final.select(*cols).collect())
     want = sorted(tuple(r) for r in batch.select(*cols).collect())
     assert got == want
+    # Readers of the published ledger see the stored rows and those of all batches.
+    published = versions.read_published(spark, S.stream_root(spark, "expense_ingest", folder), "expenses")
+    stored = load(spark, sf001, "expenses")
+    assert published.columns == stored.columns
+    assert published.exceptAll(stored.unionByName(batch.select(*stored.columns))).count() == 0
+    assert published.count() == stored.count() + batch.count()
 
 
 def test_cap_alerts_restart_match_reference_sql(spark, sf001):
