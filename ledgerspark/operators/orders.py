@@ -9,22 +9,30 @@ ever match; they travel as a k-element array (size bounded by k).
 Accepting a buy books an expense of ``quantity * price`` (to cents), which
 lowers the savings that later buys of the same holder see.  That budget is
 the only sequential part: every post is checked statically first, and only
-candidates (quantity >= 1, symbol among the k cheapest) reach the replay, as
-a few numbers each.  The replay is a scan over partitions clustered by
-holder and sorted by seq (``mapInPandas``), so a holder's buys are streamed
-in Arrow batches rather than held as one group.
+candidates (quantity >= 1, symbol among the k cheapest) reach it, as a few
+numbers each.
+
+Savings never rise while a holder only buys.  So running totals find the first
+buy that a holder can't afford, and that price stays out of reach from then on;
+the totals of what is left find the next one, after at most k rounds.  Running
+totals split over tasks, however many buys a holder has.  Where money comes in
+between the buys, or a quote is negative, savings can rise: then the buys are
+replayed by a scan over partitions clustered by holder and sorted by seq, which
+reads a holder's buys as a stream.
 """
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_CEILING, ROUND_HALF_UP, Decimal
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import utc_date
 from ledgerspark.operators.market import cheapest
+from ledgerspark.operators.ranking import totals_before
 
 CENT = Decimal("0.01")
 LARGEST = Decimal(10) ** 16 - 1
@@ -69,6 +77,35 @@ def _budget_scan(batches):
                            columns=["seq", "accepted", "expense_amount"])
 
 
+def _priced(price: pa.Array, quantity: pa.Array) -> pa.Array:
+    """The least savings in cents that a share's price needs, and the cost of the buy."""
+    exact = [Decimal(repr(p)) for p in price.to_pylist()]
+    needed = [p.quantize(CENT, rounding=ROUND_CEILING) if abs(p) < LARGEST else None for p in exact]
+    amount = [cost(q, float(p)) for q, p in zip(quantity.to_pylist(), price.to_pylist())]
+    kind = pa.decimal128(18, 2)
+    return pa.StructArray.from_arrays([pa.array(needed, kind), pa.array(amount, kind)], names=["needed", "amount"])
+
+
+def affordable_buys(events: DataFrame) -> DataFrame:
+    """``seq, accepted, expense_amount`` of the buys that their holder can afford in turn.
+
+    ``events``: owner, seq, quantity, a positive price, and the holder's ``remaining`` before all of them.
+    """
+    priced = F.arrow_udf(_priced, "needed decimal(18,2), amount decimal(18,2)")
+    waiting = (events.withColumn("_p", priced("price", "quantity")).where("_p.needed IS NOT NULL")
+               .select("owner", "seq", "remaining", "_p.needed", "_p.amount", F.coalesce("_p.amount", F.lit(0).cast("decimal(18,2)")).alias("cost")))
+    accepted = None
+    while accepted is None or not waiting.isEmpty():
+        run = totals_before(waiting, ["owner"], ["seq"], "cost", "_spent").withColumn("_left", (F.col("remaining") - F.col("_spent")).cast("decimal(38,2)"))
+        stops = run.where("needed > _left").groupBy("owner").agg(F.min_by(F.struct("seq", "needed", "_left"), "seq").alias("_stop"))
+        judged = run.join(stops, "owner", "left")
+        bought = judged.where("_stop IS NULL OR seq < _stop.seq").select("seq", F.lit(True).alias("accepted"), F.col("amount").alias("expense_amount"))
+        accepted = bought if accepted is None else accepted.unionByName(bought)
+        waiting = judged.where("seq > _stop.seq AND needed < _stop.needed").select(
+            "owner", "seq", F.col("_stop._left").alias("remaining"), "needed", "amount", "cost")
+    return accepted
+
+
 def buys(buy_posts: DataFrame, balances: DataFrame, quotes: DataFrame, k: int = 5,
          deposits: DataFrame | None = None) -> DataFrame:
     """Every buy post with ``reject_reason`` and, when accepted, the lot fields.
@@ -93,11 +130,14 @@ def buys(buy_posts: DataFrame, balances: DataFrame, quotes: DataFrame, k: int =
         events = events.unionByName(deposits.join(events.select("owner").distinct(), "owner", "left_semi").select(
             "owner", "seq", F.lit(0).cast("bigint").alias("quantity"), F.lit(0.0).alias("price"),
             F.col("amount").cast("string").alias("deposit")))
-    decided = (events.join(balances.select("owner", "remaining"), "owner", "left")
-               .select("owner", "seq", "quantity", "price", "deposit",
-                                 F.coalesce("remaining", F.lit(0).cast("decimal(38,2)")).cast("string").alias("remaining"))
-               .repartition("owner").sortWithinPartitions("owner", "seq")
-               .mapInPandas(_budget_scan, "seq bigint, accepted boolean, expense_amount decimal(18,2)"))
+    funded = events.join(balances.select("owner", "remaining"), "owner", "left").withColumn(
+        "remaining", F.coalesce("remaining", F.lit(0).cast("decimal(38,2)")))
+    if deposits is None and events.where("price < 0").isEmpty():
+        decided = affordable_buys(funded)
+    else:
+        decided = (funded.select("owner", "seq", "quantity", "price", "deposit", F.col("remaining").cast("string").alias("remaining"))
+                   .repartition("owner").sortWithinPartitions("owner", "seq")
+                   .mapInPandas(_budget_scan, "seq bigint, accepted boolean, expense_amount decimal(18,2)"))
     j = cand.join(decided, "seq", "left")
     reason = (F.when(~F.coalesce(F.col("quantity") >= 1, F.lit(False)), "bad_quantity")
               .when(F.col("accepted") & F.col("expense_amount").isNull(), "amount_too_large")

@@ -11,6 +11,8 @@ expenses, so the skew-safe form numbers rows in two steps:
    add the sizes of the key's earlier slices (a small table: at most one row
    per key and partition).
 
+Running totals are found in the same way, with sums in place of counts.
+
 The sliced rows are checkpointed to the session's checkpoint folder, which
 also cuts the lineage for later stages.
 """
@@ -29,13 +31,9 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
-def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], name: str,
-                partitions: int | None = None) -> DataFrame:
-    """Add ``name``: 1, 2, 3, ... per ``by`` group in ``order``.
-
-    ``order`` must make rows unique within a group so numbering is
-    deterministic.
-    """
+def _running(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], amount: Column, name: str, inclusive: bool,
+             partitions: int | None) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over a group's rows so far, from slices of the order."""
     by_cols, order_cols = _cols(by), _cols(order)
     work_root(df.sparkSession)  # makes sure a reliable checkpoint folder is set
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -43,17 +41,33 @@ def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
     # execution; a reliable checkpoint pins one set of slices for both uses.
     ranged = (df.repartitionByRange(n, *by_cols, *order_cols)
               .withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True))
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*by_cols, F.col("_slice")).orderBy(*order_cols)))
-    sizes = ranged.groupBy(*by_cols, "_slice").agg(F.count(F.lit(1)).alias("_size"))
+    inside = Window.partitionBy(*by_cols, F.col("_slice")).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, 0 if inclusive else -1)
+    local = ranged.withColumn("_local", F.sum(amount).over(inside))
+    sizes = ranged.groupBy(*by_cols, "_slice").agg(F.sum(amount).alias("_size"))
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*by, "_slice", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     # Null-safe equality on the key: a NULL key is a group of its own.
-    offs = offsets.select(*[F.col(c).alias(f"_k_{c}") for c in by], F.col("_slice").alias("_k_slice"), "_offset")
+    offs = sizes.select(*[F.col(c).alias(f"_k_{c}") for c in by], F.col("_slice").alias("_k_slice"), F.sum("_size").over(earlier).alias("_offset"))
     keyed = local.join(offs, [local[c].eqNullSafe(offs[f"_k_{c}"]) for c in by]
                        + [local["_slice"] == offs["_k_slice"]], "inner")
-    return (keyed.withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint"))
-            .drop("_local", "_offset", "_slice", "_k_slice", *[f"_k_{c}" for c in by]))
+    so_far = F.coalesce("_local", F.lit(0)) + F.coalesce("_offset", F.lit(0))
+    return keyed.withColumn(name, so_far).drop("_local", "_offset", "_slice", "_k_slice", *[f"_k_{c}" for c in by])
+
+
+def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], name: str,
+                partitions: int | None = None) -> DataFrame:
+    """Add ``name``: 1, 2, 3, ... per ``by`` group in ``order``.
+
+    ``order`` must make rows unique within a group so numbering is
+    deterministic.
+    """
+    numbered = _running(df, by, order, F.lit(1), name, True, partitions)
+    return numbered.withColumn(name, F.col(name).cast("bigint"))
+
+
+def totals_before(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], amount: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over the rows of the same ``by`` group that come earlier in ``order``."""
+    return _running(df, by, order, F.col(amount), name, False, None)
 
 
 def levels_below(df: DataFrame, value: str, levels: DataFrame, level: str, count: str, following: str) -> DataFrame:

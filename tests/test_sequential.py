@@ -1,10 +1,12 @@
 """Sequential submission jobs against a plain-Python replay of the whole log."""
 
 import os
+import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from ledgerspark.operators import orders
 from ledgerspark.plans import change_jobs as C
 from ledgerspark.plans import reference_sql
 from tests.compare import duck
@@ -47,6 +49,22 @@ def test_stock_buy_matches_replay(spark, data_dir, folder):
     assert len(got) > 0
 
 
+def test_rounds_equal_the_scan_for_a_busy_holder(spark):
+    """Made-up buys of two holders, one with most of them, at five prices and dwindling savings."""
+    numbers = random.Random(6)
+    prices = [3.5, 10.0, 10.005, 250.0, 990.0]
+    rows = [(numbers.choice(["house"] * 9 + ["b"]), seq, numbers.randint(1, 3), numbers.choice(prices)) for seq in range(3000)]
+    start = {"house": Decimal("60000.00"), "b": Decimal("1200.01")}
+    events = spark.createDataFrame([(o, s, q, p, start[o]) for o, s, q, p in rows], "owner string, seq bigint, quantity bigint, price double, remaining decimal(38,2)")
+    got = {r.seq: r.expense_amount for r in orders.affordable_buys(events).collect()}
+    want, left = {}, dict(start)
+    for owner, seq, quantity, price in rows:
+        if Decimal(repr(price)) <= left[owner]:
+            want[seq] = orders.cost(quantity, price)
+            left[owner] -= want[seq]
+    assert got == want and 0 < len(want) < 3000
+
+
 def _replay_renames(root):
     con = duck(root)
     users = con.execute("SELECT username, name, email FROM users").fetchall()
