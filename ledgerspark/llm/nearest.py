@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 SHARD_ROWS = 8_192
 BLOCK_QUERIES = 16_384
 LEAF = 64
-_SPARE = 2
+#: Cosines this close may be equal but for rounding; the exact scores decide.
+_MARGIN = 1e-9
+_QUERIES_AT_ONCE = 256
 
 
 def _usable(vector: Column) -> Column:
@@ -49,6 +51,27 @@ class VantageTree:
         self.points = points
         self.root = self._node(np.arange(len(points)))
 
+    def as_near(self, queries: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a query and a point whose cosine is ``least`` or more, as positions."""
+        pairs = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        radius = np.sqrt(np.maximum(0, 2 - 2 * least)) + _MARGIN
+
+        def visit(node, asked: np.ndarray) -> None:
+            if not len(asked):
+                return
+            if isinstance(node, np.ndarray):
+                for k in range(0, len(node), 4096):
+                    row, place = np.nonzero(queries[asked] @ self.points[node[k:k + 4096]].T >= least[asked, None])
+                    pairs.append((asked[row], node[k:k + 4096][place]))
+                return
+            vantage, border, inner, outer = node
+            away = np.sqrt(np.maximum(0, 2 - 2 * queries[asked] @ self.points[vantage]))
+            visit(inner, asked[away - border <= radius[asked]])
+            visit(outer, asked[border - away <= radius[asked]])
+
+        visit(self.root, np.arange(len(queries)))
+        return tuple(np.concatenate(own) for own in zip(*pairs))
+
     def _node(self, own: np.ndarray):
         if len(own) <= LEAF:
             return own
@@ -103,20 +126,27 @@ def _search(count: int, reach: float):
         order = np.argsort(of, kind="stable")
         starts = np.searchsorted(of[order], np.arange(len(distinct) + 1))
         unit = lambda v: v / np.sqrt(_dots(v, v))[:, None]
-        near, _ = VantageTree(unit(distinct)).search(unit(asking), min(count + 1 + _SPARE, len(distinct)), reach)
-        query, place = np.nonzero(near >= 0)
-        entry = near[query, place]
-        copies = np.minimum(np.diff(starts)[entry], count + 1)
-        query, entry = np.repeat(query, copies), np.repeat(entry, copies)
-        at = order[starts[entry] + np.arange(len(entry)) - np.repeat(np.cumsum(copies) - copies, copies)]
-        other = ids[at] != asked[query]
-        query, at = query[other], at[other]
-        a, b = asking[query], vectors[at]
-        score = _dots(a, b) / np.sqrt(_dots(a, a) * _dots(b, b))
-        best = np.lexsort([ids[at], -score, query])
-        first = np.searchsorted(query[best], query[best])
-        best = best[np.arange(len(best)) - first < count]
-        return pa.table([asked[query[best]], ids[at[best]], score[best]], schema=_FOUND)
+        tree, directions = VantageTree(unit(distinct)), unit(asking)
+        _, cosines = tree.search(directions, min(count + 1, len(distinct)), reach)
+        least = cosines.min(axis=1) - _MARGIN
+
+        def best_of(own: np.ndarray) -> pa.Table:
+            # Any number of vectors can be as near as the last one found, and smaller ids come first among them.
+            query, entry = tree.as_near(directions[own], least[own])
+            query = own[query]
+            copies = np.minimum(np.diff(starts)[entry], count + 1)
+            query, entry = np.repeat(query, copies), np.repeat(entry, copies)
+            at = order[starts[entry] + np.arange(len(entry)) - np.repeat(np.cumsum(copies) - copies, copies)]
+            other = ids[at] != asked[query]
+            query, at = query[other], at[other]
+            a, b = asking[query], vectors[at]
+            score = _dots(a, b) / np.sqrt(_dots(a, a) * _dots(b, b))
+            best = np.lexsort([ids[at], -score, query])
+            first = np.searchsorted(query[best], query[best])
+            best = best[np.arange(len(best)) - first < count]
+            return pa.table([asked[query[best]], ids[at[best]], score[best]], schema=_FOUND)
+
+        return pa.concat_tables(best_of(np.arange(k, min(k + _QUERIES_AT_ONCE, len(asked)))) for k in range(0, len(asked), _QUERIES_AT_ONCE))
 
     return search
 

@@ -21,14 +21,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_DROPPED = re.compile(r"<!--.*?-->|<(script|style|template|noscript|head)\b.*?</\1\s*>", re.S | re.I)
-_BREAK = re.compile(r"<(?:br|/?(?:p|div|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|aside|main|blockquote|pre|form))\b[^>]*>", re.I)
-_TAG = re.compile(r"<[/!?a-z][^>]*>", re.I)
+# What is left open, a tag, comment or script, reaches to the end of the page, so every pattern reads a page once.
+_DROPPED = re.compile(r"<!--(?:.*?-->|.*)|<(script|style|template|noscript)\b(?:.*?</\1\s*>|.*)", re.S | re.I)
+_HEAD = re.compile(r"<head\b.*?</head\s*>", re.S | re.I)
+_BREAK = re.compile(r"<(?:br|/?(?:p|div|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|aside|main|blockquote|pre|form))\b[^>]*+(?:>|\Z)", re.I)
+_TAG = re.compile(r"<[/!?a-z][^>]*+(?:>|\Z)", re.I)
 _BLANKS = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r"\s*\n\s*")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-_LANG = re.compile(r"<html\b[^>]*\blang\s*=\s*[\"']?([\w-]+)", re.I)
-_LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_TITLE = re.compile(r"<title\b[^>]*+>(.*?)(?:</title|\Z)", re.S | re.I)
+_PAGE = re.compile(r"<html\b([^>]*+)", re.I)
+_LANG = re.compile(r"\blang\s*+=\s*+[\"']?([\w-]+)", re.I)
+_ANCHOR = re.compile(r"<a\b([^>]*+)(?:>|\Z)", re.I)
+_LINK = re.compile(r"\bhref\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>\"'][^\s>]*+))", re.I)
 _CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
@@ -43,9 +47,15 @@ def digest(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
+def _body(markup: str) -> str:
+    """The page without comments, scripts and its head; a head that isn't closed can't be told from the text."""
+    seen = _DROPPED.sub(" ", markup)
+    return _HEAD.sub(" ", seen, count=1) if "</head" in seen.lower() else seen
+
+
 def page_text(markup: str) -> str:
     """The visible text of a page, one line per block, without empty lines."""
-    text = _TAG.sub("", _BREAK.sub("\n", _BLANKS.sub(" ", _DROPPED.sub(" ", markup).replace("\n", " "))))
+    text = _TAG.sub("", _BREAK.sub("\n", _BLANKS.sub(" ", _body(markup).replace("\n", " "))))
     return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape(text))).strip()
 
 
@@ -119,7 +129,7 @@ def _derive(source: dict[str, str], block: bytes | None) -> list[dict]:
     markup = _decoded(headers, body) if kind.startswith(("text/", "application/xhtml")) else None
     ids = {k: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{refers} {uri} {k}')}>" for k in ("metadata", "conversion")}
     shared = {k: source[k] for k in ("WARC-Target-URI", "WARC-Date", "WARC-Payload-Digest") if source.get(k)}
-    shared.setdefault("WARC-Payload-Digest", digest(body))
+    shared.setdefault("WARC-Payload-Digest", digest((block or b"").partition(b"\r\n\r\n")[2]))
     shared |= {"WARC-Refers-To": refers} if refers else {}
 
     def record(kind: str, media: str, text: str) -> dict:
@@ -133,10 +143,11 @@ def _derive(source: dict[str, str], block: bytes | None) -> list[dict]:
     html_page = markup is not None and "html" in kind
     fields = [(f"http-{name}", value) for name, value in sent] + ([("error", error)] if error else [])
     if html_page:
-        title, lang = _TITLE.search(markup), _LANG.search(markup)
+        title, page = _TITLE.search(markup), _PAGE.search(markup)
+        lang = page and _LANG.search(page[1])
         fields += [("title", " ".join(html.unescape(title[1]).split()))] if title else []
         fields += [("lang", lang[1])] if lang else []
-        for link in _LINK.finditer(_DROPPED.sub(" ", markup)):
+        for link in filter(None, (_LINK.search(anchor[1]) for anchor in _ANCHOR.finditer(_body(markup)))):
             target = html.unescape(link[1] or link[2] or link[3] or "").strip()
             try:
                 target = urljoin(uri or "", target)

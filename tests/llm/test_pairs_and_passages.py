@@ -130,6 +130,23 @@ def test_neighbours_match_brute_force(spark):
     assert nearest.nearest_neighbours(df.where("vec_id < 3"), df.where("vec_id = 0")).count() == 2
 
 
+@pytest.mark.parametrize("kind", ["binary", "scaled", "opposite"])
+def test_tied_neighbours_go_by_the_smaller_id(spark, kind):
+    numbers = np.random.default_rng(8)
+    vectors = {"binary": numbers.integers(0, 2, (1500, 6)), "scaled": np.outer(2.0 ** numbers.integers(-9, 9, 700), [3, 4, 0, 0]),
+               "opposite": np.array([[1, 1]] * 3 + [[-1, -1]] * 9)}[kind].astype(float)
+    df = spark.createDataFrame([(int(k), v) for k, v in zip(numbers.permutation(len(vectors)), vectors.tolist())], "vec_id bigint, embedding array<float>")
+    got = {}
+    for r in nearest.nearest_neighbours(df, df.where("vec_id % 50 = 0")).collect():
+        got.setdefault(r.query_id, {})[r.rank] = r.vec_id
+    rows = {r.vec_id: np.array(r.embedding) for r in df.collect() if any(r.embedding)}
+    cosine = lambda a, b: round(float(a @ b / np.sqrt((a @ a) * (b @ b))), 12)
+    for query, found in got.items():
+        want = sorted((k for k in rows if k != query), key=lambda k: (-cosine(rows[query], rows[k]), k))[:5]
+        assert [found[k] for k in sorted(found)] == want
+    assert set(got) == {k for k in rows if k % 50 == 0}
+
+
 def test_shorter_reach_keeps_most_neighbours():
     points = np.random.default_rng(1).normal(size=(3000, 6))
     points /= np.linalg.norm(points, axis=1)[:, None]
