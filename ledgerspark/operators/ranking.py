@@ -31,9 +31,12 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
 
 
-def _running(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], amount: Column, name: str, inclusive: bool,
-             partitions: int | None) -> DataFrame:
-    """Add ``name``: the sum of ``amount`` over a group's rows so far, from slices of the order."""
+def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], amounts: dict[str, Column],
+                   inclusive: bool = True, partitions: int | None = None) -> DataFrame:
+    """Add the sum of each of ``amounts`` over a group's rows so far, with or without the row itself.
+
+    ``order`` must make rows unique within a group.
+    """
     by_cols, order_cols = _cols(by), _cols(order)
     work_root(df.sparkSession)  # makes sure a reliable checkpoint folder is set
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -43,15 +46,17 @@ def _running(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], am
               .withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True))
     inside = Window.partitionBy(*by_cols, F.col("_slice")).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1)
-    local = ranged.withColumn("_local", F.sum(amount).over(inside))
-    sizes = ranged.groupBy(*by_cols, "_slice").agg(F.sum(amount).alias("_size"))
+    local = ranged.withColumns({f"_local_{name}": F.sum(amount).over(inside) for name, amount in amounts.items()})
+    sizes = ranged.groupBy(*by_cols, "_slice").agg(*[F.sum(amount).alias(f"_size_{name}") for name, amount in amounts.items()])
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # Null-safe equality on the key: a NULL key is a group of its own.
-    offs = sizes.select(*[F.col(c).alias(f"_k_{c}") for c in by], F.col("_slice").alias("_k_slice"), F.sum("_size").over(earlier).alias("_offset"))
+    offs = sizes.select(*[F.col(c).alias(f"_k_{c}") for c in by], F.col("_slice").alias("_k_slice"),
+                        *[F.sum(f"_size_{name}").over(earlier).alias(f"_offset_{name}") for name in amounts])
     keyed = local.join(offs, [local[c].eqNullSafe(offs[f"_k_{c}"]) for c in by]
                        + [local["_slice"] == offs["_k_slice"]], "inner")
-    so_far = F.coalesce("_local", F.lit(0)) + F.coalesce("_offset", F.lit(0))
-    return keyed.withColumn(name, so_far).drop("_local", "_offset", "_slice", "_k_slice", *[f"_k_{c}" for c in by])
+    so_far = {name: F.coalesce(f"_local_{name}", F.lit(0)) + F.coalesce(f"_offset_{name}", F.lit(0)) for name in amounts}
+    return keyed.withColumns(so_far).drop("_slice", "_k_slice", *[f"_k_{c}" for c in by],
+                                          *[f"_{part}_{name}" for part in ("local", "offset") for name in amounts])
 
 
 def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], name: str,
@@ -61,13 +66,13 @@ def row_numbers(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
     ``order`` must make rows unique within a group so numbering is
     deterministic.
     """
-    numbered = _running(df, by, order, F.lit(1), name, True, partitions)
+    numbered = running_totals(df, by, order, {name: F.lit(1)}, partitions=partitions)
     return numbered.withColumn(name, F.col(name).cast("bigint"))
 
 
 def totals_before(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], amount: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the rows of the same ``by`` group that come earlier in ``order``."""
-    return _running(df, by, order, F.col(amount), name, False, None)
+    return running_totals(df, by, order, {name: F.col(amount)}, inclusive=False)
 
 
 def levels_below(df: DataFrame, value: str, levels: DataFrame, level: str, count: str, following: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reviews of stored ledgers: overdrawn stretches, faulty rows and double entries."""
+"""Reviews of stored ledgers: statements, overdrawn stretches, faulty rows, double entries and unbooked purchases."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.text import has_content
 from ledgerspark.operators.ledger import SUM_TYPE, stacked, zero
-from ledgerspark.operators.ranking import row_numbers
+from ledgerspark.operators.ranking import row_numbers, running_totals
 
 
 def overdraft_periods(income: DataFrame, expenses: DataFrame) -> DataFrame:
@@ -90,3 +90,48 @@ def double_entries(expenses: DataFrame) -> DataFrame:
     numbered = row_numbers(keyed.join(first.drop("_rows"), same), same, ["id"], "_number").where("_number > 1")
     copies = numbered.select("id", "first_id", (F.col("_number") - 1).alias("copy_no"))
     return copies.join(expenses, "id").select("id", "first_id", "copy_no", "owner", "date", "amount", "description")
+
+
+def account_statements(income: DataFrame, expenses: DataFrame, start, end) -> DataFrame:
+    """Each owner's opening balance and transactions of the period, with the balance after every line.
+
+    The opening balance is line 0 and the first amount of the running total,
+    which splits over tasks, so an owner's statement can have any length.
+    """
+    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    ledgers = [income.withColumn("category", F.col("source")), expenses]
+    lines = None
+    for rank, (kind, sign, ledger) in enumerate(zip(("Income", "Expense"), (1, -1), ledgers), 1):
+        own = ledger.where((F.col("date") <= last) & F.col("owner").isNotNull()).select(
+            "owner", F.lit(kind).alias("type"), "id", "date", "amount", "category", "description",
+            F.coalesce(F.col("amount") * sign, F.lit(0)).cast("decimal(18,2)").alias("_change"), F.lit(rank).alias("_rank"))
+        lines = own if lines is None else lines.unionByName(own)
+    before = F.sum(F.when(F.col("date") < first, F.col("_change")))
+    opening = (lines.groupBy("owner").agg(F.coalesce(before, zero()).cast(SUM_TYPE).alias("_change"), F.max("date").alias("_last"))
+               .where(F.col("_last") >= first)
+               .select("owner", "_change", F.lit("Opening").alias("type"), first.alias("date"), F.lit(0).alias("_rank")))
+    rows = lines.where(F.col("date") >= first).unionByName(opening, allowMissingColumns=True)
+    order = [F.col("_rank") > 0, "date", "_rank", "id"]
+    counted = running_totals(rows, ["owner"], order, {"_line": F.lit(1), "_balance": F.col("_change")})
+    return counted.select("owner", (F.col("_line") - 1).cast("bigint").alias("line_no"), "type", "id", "date", "amount", "category",
+                          "description", F.col("_balance").cast(SUM_TYPE).alias("balance"))
+
+
+def lot_cost(quantity: Column, price: Column) -> Column:
+    """quantity * price in cents, halves away from zero, from the shortest decimal of the double; NULL if none can hold it."""
+    exact = (quantity * price).cast("string")
+    return F.coalesce(F.round(exact.try_cast("decimal(38,18)"), 2).cast(SUM_TYPE), exact.try_cast(SUM_TYPE))
+
+
+def purchase_reconciliation(lots: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Purchases that stock lots and their expenses (category 'Stocks') don't hold equally often.
+
+    ``missing`` is the number of lots without an expense, or below 0 that of expenses without a lot.
+    """
+    key = ["owner", "date", "stock_name", "amount"]
+    bought = lots.select("owner", F.col("purchase_date").alias("date"), "stock_name", lot_cost(F.col("quantity"), F.col("purchase_price")).alias("amount"),
+                         F.lit(1).alias("lot"), F.lit(0).alias("booking"))
+    booked = expenses.where("category = 'Stocks'").select(
+        "owner", "date", F.col("description").alias("stock_name"), F.col("amount").cast(SUM_TYPE).alias("amount"), F.lit(0).alias("lot"), F.lit(1).alias("booking"))
+    counts = bought.unionByName(booked).groupBy(*key).agg(F.sum("lot").alias("lots"), F.sum("booking").alias("bookings"))
+    return counts.where("lots != bookings").withColumn("missing", F.col("lots") - F.col("bookings"))

@@ -17,6 +17,8 @@ JOBS = {
     "overdraft_periods": review_jobs.overdraft_periods,
     "ledger_audit": review_jobs.ledger_audit,
     "double_entry_review": review_jobs.double_entry_review,
+    "account_statements": review_jobs.account_statements,
+    "purchase_reconciliation": review_jobs.purchase_reconciliation,
     "source_listing": ledger_reports.source_listing,
     "affordable_counts": market_jobs.affordable_counts,
     "portfolio_performance": market_jobs.portfolio_performance,
@@ -111,3 +113,16 @@ def test_source_listing_of_some_owners(spark, sf001):
     owners = [r.owner for r in everyone.select("owner").distinct().orderBy("owner").limit(3).collect()]
     some = ledger_reports.source_listing(spark, sf001, owners)
     assert sorted(map(tuple, some.collect())) == sorted(map(tuple, everyone.where(F.col("owner").isin(owners)).collect()))
+
+
+def test_an_edited_booking_is_missing_and_left_over(spark):
+    lot = (1, "a", "X", "Acme", day(1, 1), 10, 50.0, False, None, None)
+    booked = [(1, "a", Decimal(450), day(1, 1), "Stocks", "Acme"), (2, "a", Decimal(500), day(1, 1), "Food", "Acme")]
+    got = review.purchase_reconciliation(spark.createDataFrame([lot], STOCK_PURCHASES), spark.createDataFrame(booked, EXPENSES))
+    assert {(r.amount, r.missing) for r in got.collect()} == {(Decimal(500), 1), (Decimal(450), -1)}
+
+
+def test_costs_are_rounded_from_the_shortest_decimal(spark):
+    rows = [(1, 1.005, "1.01"), (3, 0.335, "1.01"), (1, 2.675, "2.68"), (1, -0.125, "-0.13"), (1, 1e30, "1" + "0" * 30 + ".00"), (1, 1e300, None), (None, 1.0, None)]
+    got = spark.createDataFrame([r[:2] for r in rows], "q bigint, p double").select(review.lot_cost(F.col("q"), F.col("p")).cast("string")).collect()
+    assert [r[0] for r in got] == [r[2] for r in rows]
