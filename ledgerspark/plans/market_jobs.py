@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import to_date
 from ledgerspark.operators import ledger as L
 from ledgerspark.operators import market as M
+from ledgerspark.operators import outcomes
 from ledgerspark.plans.params import AS_OF, WINDOW_START
 from ledgerspark.session import work_root
 from ledgerspark.sources import versions
@@ -102,6 +106,21 @@ def portfolio_performance(spark: SparkSession, root: str, as_of=AS_OF) -> DataFr
     return M.lot_performance(load(spark, root, "stock_purchases"), quotes)
 
 
+def portfolio_value_history(spark: SparkSession, root: str, start=WINDOW_START, as_of=AS_OF) -> DataFrame:
+    """What every holder's shares had cost and were worth, day by day."""
+    closes = M.daily_bars(load(spark, root, "price_bars"), end=as_of, fields=("close",))
+    return outcomes.portfolio_values(load(spark, root, "stock_purchases"), closes, to_date(start), to_date(as_of))
+
+
+def suggestion_backtest(spark: SparkSession, root: str, as_of=AS_OF, months: int = 12, k: int = 5) -> DataFrame:
+    """The stock suggestions of past months' ends, and their return up to ``as_of``."""
+    this_month = to_date(as_of).replace(day=1)
+    days = [d.date() - dt.timedelta(days=1) for d in pd.date_range(end=this_month, periods=months, freq="MS")]
+    closes = M.daily_bars(load(spark, root, "price_bars"), end=as_of, fields=("close",))
+    quotes = outcomes.quotes_on(read_companies(spark, table_path(root, "companies")), closes, days, to_date(as_of))
+    return outcomes.suggestion_outcomes(outcomes.balances_on(load(spark, root, "income"), load(spark, root, "expenses"), days), quotes, k)
+
+
 def stock_suggestions(spark: SparkSession, root: str, as_of=AS_OF, k: int = 5) -> DataFrame:
     balances = L.balances(load(spark, root, "income"), load(spark, root, "expenses"))
     return M.suggestions(balances, quotes_of(spark, root, as_of), k)

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark.operators import market, review
+from ledgerspark.operators import market, outcomes, review
 from ledgerspark.operators.ranking import levels_below
 from ledgerspark.plans import ledger_reports, market_jobs, reference_sql, review_jobs
 from ledgerspark.sources.schemas import EXPENSES, GOALS, INCOME, SOURCES, STOCK_PURCHASES, USERS
@@ -22,6 +22,8 @@ JOBS = {
     "source_listing": ledger_reports.source_listing,
     "affordable_counts": market_jobs.affordable_counts,
     "portfolio_performance": market_jobs.portfolio_performance,
+    "portfolio_value_history": market_jobs.portfolio_value_history,
+    "suggestion_backtest": market_jobs.suggestion_backtest,
 }
 
 
@@ -126,3 +128,30 @@ def test_costs_are_rounded_from_the_shortest_decimal(spark):
     rows = [(1, 1.005, "1.01"), (3, 0.335, "1.01"), (1, 2.675, "2.68"), (1, -0.125, "-0.13"), (1, 1e30, "1" + "0" * 30 + ".00"), (1, 1e300, None), (None, 1.0, None)]
     got = spark.createDataFrame([r[:2] for r in rows], "q bigint, p double").select(review.lot_cost(F.col("q"), F.col("p")).cast("string")).collect()
     assert [r[0] for r in got] == [r[2] for r in rows]
+
+
+def test_portfolios_follow_prices_until_the_sale(spark):
+    lot = lambda k, owner, symbol, bought, sold, sell: (k, owner, symbol, None, bought, 10, 50.0, sold, None, sell)
+    lots = spark.createDataFrame([
+        lot(1, "a", "X", day(3, 1), True, day(3, 5)), lot(2, "b", "new", day(3, 6), None, None), lot(3, "b", None, day(3, 7), False, None),
+        lot(4, "c", "X", day(3, 1), True, None), lot(5, "c", "X", None, False, None), lot(6, "c", "X", day(3, 4), True, day(3, 4)),
+        lot(7, "d", "old", day(2, 1), True, day(3, 2))], STOCK_PURCHASES)
+    closes = spark.createDataFrame([("X", day(3, 1), 50.0), ("X", day(3, 2), None), ("X", day(3, 4), 60.0), ("new", day(3, 7), 5.0),
+                                    ("old", day(1, 1), 1.0), ("old", day(1, 2), 2.0)], "symbol string, date date, close double")
+    got = lambda start: {tuple(r) for r in outcomes.portfolio_values(lots, closes, start, day(3, 7)).collect()}
+    assert got(day(3, 1)) == {
+        *[("a", day(3, n), 1, 500.0, 500.0, 0) for n in (1, 2, 3)], ("a", day(3, 4), 1, 500.0, 600.0, 0),
+        ("b", day(3, 6), 1, 500.0, 0.0, 1), ("b", day(3, 7), 2, 1000.0, 50.0, 1), ("d", day(3, 1), 1, 500.0, 20.0, 0)}
+    assert got(day(3, 3)) == {r for r in got(day(3, 1)) if r[1] >= day(3, 3)}
+
+
+def test_later_rows_leave_earlier_suggestions_alone(spark):
+    companies = spark.createDataFrame([(0, "X", "Ex"), (1, "Y", "Why"), (2, "X", "Ex"), (3, None, "None"), (4, "Z", "Zed")], "position bigint, symbol string, company_name string")
+    closes = spark.createDataFrame([("X", day(1, 5), 10.0), ("X", day(3, 5), 15.0), ("Y", day(1, 5), 20.0), ("Y", day(3, 1), None), ("Z", day(1, 9), 0.0)],
+                                   "symbol string, date date, close double")
+    income = earned(spark, [("a", 10, day(1, 31)), ("b", 50, day(1, 2)), ("b", None, day(1, 2)), (None, 99, day(1, 1)), ("c", 9, day(1, 1))])
+    quotes = outcomes.quotes_on(companies, closes, [day(1, 31), day(2, 29)], day(3, 31))
+    got = lambda expenses: {tuple(r) for r in outcomes.suggestion_outcomes(outcomes.balances_on(income, spent(spark, expenses), [day(1, 31), day(2, 29)]), quotes).collect()}
+    january = {(day(1, 31), 0, "X", "Ex", 2, 10.0, 15.0, 50.0), (day(1, 31), 2, "X", "Ex", 2, 10.0, 15.0, 50.0), (day(1, 31), 1, "Y", "Why", 1, 20.0, None, None)}
+    assert got([]) == january | {(day(2, 29), *r[1:]) for r in january}
+    assert got([(1, "b", 50, day(2, 1), ""), (2, "a", 1, None, "")]) == january | {(day(2, 29), p, "X", "Ex", 1, 10.0, 15.0, 50.0) for p in (0, 2)}
