@@ -4,7 +4,8 @@ Every long word, every value assigned to a name and every published form of a
 credential is a candidate.  Most are harmless, so a forest learned from labelled findings removes false positives.
 It looks at a candidate's length, how often its characters change their kind,
 how much of it dictionary words cover, the path it comes from and its
-neighbouring words.  Everything runs as DataFrame expressions and Spark ML.
+neighbouring words.  Only published forms of credentials need no judgement.
+Everything runs as DataFrame expressions and Spark ML.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from ledgerspark.session import work_root
 
 #: The forest learns from at most this many findings of either label.
 SAMPLE_FINDINGS = 4_000
-#: The dictionary holds this many common words of the sample.
+#: Each kind of example finding occurs this many times among them.
+EXAMPLES = 150
+#: The dictionary holds this many of the documents' most common words.
 DICTIONARY_WORDS = 400
 #: Words that are assigned to no name are candidates from this length on.
 SHORTEST = 16
@@ -36,8 +39,10 @@ SECRET_NAMES = r"(?i)(passw(or)?d|pwd|passphrase|secret|token|(api|access|privat
 _NAME = r"[A-Za-z_][A-Za-z0-9_.-]*+"
 _SIGN = r"(?:[=:]++>?+)(?!//)"
 _QUOTED = r""""(?:[^"\\\r\n]++|\\.)*+"|'(?:[^'\\\r\n]++|\\.)*+'"""
-#: A value ends before the next assignment of a query string or list, and at a closing quote.
-_PLAIN = rf"""(?:[^\s&;,?"'\\<]++|[&;,?](?!\\?["']?{_NAME}\\?["']?[=:])|["'\\<](?=[A-Za-z0-9]))++"""
+#: A value ends before the next assignment of a query string or list, at a closing quote and before
+#: its fifth equals sign or colon: values hold each other, so longer chains would grow with their square.
+_PART = rf"""(?:[^\s&;,?"'\\<=:]++|[&;,?](?!\\?["']?{_NAME}\\?["']?[=:])|["'\\<](?=[A-Za-z0-9]))++"""
+_PLAIN = rf"{_PART}(?:[=:]++{_PART}){{0,4}}+[=:]*+"
 #: The next assignment in the first word of a passage; its value is looked through again for others.
 _ASSIGNED = rf"""\G\S*?(?<![A-Za-z0-9_.-])({_NAME})\\?["']?{_SIGN}(?=({_QUOTED}|\\"[^"\\\r\n]++|["']?{_PLAIN}))"""
 _SPACED_QUOTE = r"""(?:"[^"\s]*+[^\S\r\n][^"\r\n]*+"|'[^'\s]*+[^\S\r\n][^'\r\n]*+')"""
@@ -48,8 +53,12 @@ _LED = rf"""(?<![A-Za-z0-9_.-])({_NAME})["')\]]*+\s?[=:]++>?+$"""
 _EDGES = r"^[\"'`(\[{<]+|[\"'`)\]}>.,;:!?]+$"
 _VALUE_EDGES = r"^[\\\"'`]+|[\\\"'`)\]}>.,;:]+$"
 _TEST_PATH = r"(?i)test|example|sample|mock|fixture|docs?/"
+#: Code that fetches a value: a member, an element, a call, a variable or a place to fill in.
+_EXPRESSION = r"^(?:[A-Za-z_]\w*+(?:\.[A-Za-z_]\w*+|->\w++|::\w++|[\[(].*+)++|[$%<{@].*+)$"
+#: A longer neighbour of a candidate is no word.
+_LONGEST_WORD = 100
 
-FEATURES = ("length", "changes", "digits", "capitals", "covered", "in_test_path", "assigned", "named", "named_before", "plain_after")
+FEATURES = ("length", "changes", "digits", "capitals", "symbols", "covered", "expression", "in_test_path", "assigned", "named", "named_before", "plain_after")
 
 
 def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
@@ -83,36 +92,74 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path
     unnamed = F.concat(F.array_except("known", "values"), F.when(alone, F.array(whole)).otherwise(F.array().cast("array<string>")))
     pair = lambda value, name: F.struct(value.alias("value"), name.cast("string").alias("name"))
     each = F.concat(F.zip_with("values", "names", pair), F.transform(unnamed, lambda value: pair(value, F.lit(None))))
-    return (rows.select("doc_id", "text_key", "path", "place", F.when(F.col("led") == "", F.col("before")).alias("before"), "after", F.explode(each).alias("c"))
+    word = lambda name: F.when(F.length(name) <= _LONGEST_WORD, F.col(name))
+    return (rows.select("doc_id", "text_key", "path", "place", F.when(F.col("led") == "", word("before")).alias("before"), word("after").alias("after"), F.explode(each).alias("c"))
             .select("doc_id", "text_key", "path", "place", "c.value", "c.name", "before", "after").where(F.col("value").rlike(r"[\p{L}\p{N}]")))
 
 
-def _is_count() -> Column:
-    return F.coalesce(F.col("name").rlike("(?i)tokens?$"), F.lit(False)) & F.col("value").rlike("^[0-9.,]+$")
-
-
-def is_secret() -> Column:
-    """Whether a candidate shows by itself that it is a secret."""
-    value, named = F.col("value"), F.coalesce(F.col("name").rlike(SECRET_NAMES), F.lit(False))
-    return value.rlike(KNOWN_FORMS) | (named & ~_is_count() & value.rlike("[0-9]") & value.rlike("^[!-~]+$"))
+def _named() -> Column:
+    """Whether a value is assigned to a secret's name; a plain number of tokens is a count."""
+    count = F.col("name").rlike("(?i)tokens?$") & F.col("value").rlike("^[0-9.,]+$")
+    return F.coalesce(F.col("name").rlike(SECRET_NAMES) & ~count, F.lit(False))
 
 
 def labelled_findings(found: DataFrame) -> DataFrame:
-    """Findings that show by themselves what they are, with their ``label``.
+    """The candidates that leave no doubt, with their ``label``.
 
-    A value of a published form, or one with digits assigned to a secret's name, is a secret;
-    but a plain number of tokens is a count.  Addresses, values without digits, and short or
-    spaced values of other names are none.  All others stay without a label.
+    Published forms and long mixtures of letters and digits under a secret's name are
+    secrets.  Addresses, plain words and numbers without a name, and short or spaced values
+    of other names are none.  All others stay without a label.
     """
-    value, name = F.col("value"), F.coalesce("name", F.lit(""))
-    other = (name != "") & (~name.rlike(SECRET_NAMES) | _is_count()) & ((F.length(value) < SHORTEST) | value.rlike(r"\s"))
-    harmless = value.rlike(r"^[^@]+@[^@]+\.[a-zA-Z]+$|^[a-z]+://") | ~value.rlike("[0-9]") | other
-    return found.withColumn("label", F.when(is_secret(), 1.0).when(harmless, 0.0)).where("label IS NOT NULL")
+    value, other = F.col("value"), F.col("name").isNotNull() & ~_named()
+    random = _named() & (F.length(value) >= SHORTEST) & value.rlike("^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9+/_-]+=*$")
+    harmless = (value.rlike(r"^[^@]+@[^@]+\.[a-zA-Z]+$|^[a-z]+://") | (F.col("name").isNull() & value.rlike(r"^(?:[^0-9]+|[^\p{L}]+)$"))
+                | (other & ((F.length(value) < SHORTEST) | value.rlike(r"\s"))))
+    return found.withColumn("label", F.when(value.rlike(KNOWN_FORMS) | random, 1.0).when(harmless, 0.0)).where("label IS NOT NULL")
 
 
-def dictionary(findings: DataFrame) -> list[str]:
-    """The most frequent short words next to the findings, longest first."""
-    words = findings.select(F.explode(F.array("before", "after")).alias("word")).select(F.lower("word").alias("word")).where(F.col("word").rlike(r"^\p{L}{3,9}$"))
+def example_findings(spark: SparkSession, words: list[str]) -> DataFrame:
+    """Made-up findings of the kinds that source code and prose hold, with their ``label``.
+
+    Documents seldom show every kind: random keys, passwords and passphrases on one side;
+    code that fetches a secret, places to fill in, remarks about passwords, checksums and
+    identifiers on the other.
+    """
+    hexes = F.sha2(F.col("id").cast("string"), 256)
+    mixed = F.translate(F.base64(F.unhex(hexes)), "+/=", "x-7")
+    letters = F.translate(hexes, "0123456789abcdef", "etaoinshrdlucmpg")
+    draw = lambda seed, low, high: (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(high - low + 1)) + low).cast("int")
+    cut = lambda column, low, high: F.substring(column, F.lit(1), draw(low, low, high))
+    one_of = lambda values, seed=0: F.get(F.array(*map(F.lit, values)), draw(seed, 0, len(values) - 1))
+    common = lambda seed: one_of(words or ["word"], seed)
+    year = draw(5, 1, 2099).cast("string")
+    plain = one_of(["is", "or", "and", "with"])
+    name = one_of(["password", "passwd", "pwd", "secret", "token", "api_key", "access_token", "client_secret", "DB_PASSWORD"], 1)
+    field = one_of(["response", "self", "config", "os", "request2", "args"], 2)
+    other = one_of(["sha256", "commit", "etag", "request_id", "checksum"], 3)
+    maybe = F.when(F.col("id") % 2 == 0, plain)
+    kinds = [  # value, name, word before, word after, label
+        (cut(hexes, 16, 64), name, None, maybe, 1), (cut(mixed, 8, 43), name, None, maybe, 1), (cut(mixed, 16, 43), None, name, maybe, 1),
+        (F.concat_ws(".", F.substring(mixed, 1, 20), mixed, F.reverse(mixed)), name, None, maybe, 1),
+        (F.concat(cut(letters, 1, 9), year), name, None, maybe, 1), (F.concat(F.initcap(common(7)), year, one_of(["", "!", "#", "$"])), name, None, maybe, 1),
+        (F.concat(cut(letters, 1, 3), (F.col("id") % 10).cast("string"), cut(letters, 0, 2)), name, None, maybe, 1),
+        (F.concat(common(8), one_of(["", "-", " "]), common(9), cut(letters, 5, 9)), name, None, maybe, 1), (cut(letters, 12, 28), name, None, maybe, 1),
+        (F.concat(field, F.lit("."), one_of(["token", "password", "secret1", "key"])), name, None, maybe, 0),
+        (F.concat(field, F.lit(".environ['KEY"), year), name, None, maybe, 0), (F.concat(field, F.lit(".get("), cut(letters, 3, 9)), name, None, maybe, 0),
+        (F.concat(one_of(["${", "$", "<", "{{", "%("]), cut(letters, 3, 12), year), name, None, maybe, 0),
+        (one_of(["None", "null", "true", "false", "string", "required", "optional", "hidden", "missing"], 4), name, None, maybe, 0),
+        (common(6), name, None, plain, 0), (F.substring(year, F.lit(1), draw(6, 1, 2)), name, None, plain, 0),
+        (cut(hexes, 16, 64), other, None, maybe, 0), (cut(hexes, 16, 64), None, plain, maybe, 0),
+        (F.concat(common(8), F.lit("-"), common(9), F.lit("-"), year), None, plain, maybe, 0)]
+    text = lambda part: (F.lit(part) if part is None else part).cast("string")
+    rows = F.array(*[F.struct(value.alias("value"), text(name).alias("name"), text(before).alias("before"), text(after).alias("after"), F.lit(float(label)).alias("label"))
+                     for value, name, before, after, label in kinds])
+    path = F.when(F.col("id") % 5 == 0, "tests/").otherwise("src/")
+    return spark.range(EXAMPLES).select(path.alias("path"), F.inline(rows))
+
+
+def dictionary(docs: DataFrame, text: str = "text") -> list[str]:
+    """The most frequent short words of all documents, longest first."""
+    words = docs.select(F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word")).where(F.length("word").between(3, 9))
     top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()
     return sorted((r["word"] for r in top), key=lambda w: (-len(w), w))
 
@@ -127,40 +174,39 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
     return found.withColumns({
         "length": F.least(length, F.lit(200)).cast("double"), "changes": changes / length,
         "digits": F.length(F.regexp_replace(value, "[^0-9]", "")) / length, "capitals": F.length(F.regexp_replace(value, r"[^\p{Lu}]", "")) / length,
+        "symbols": F.length(F.regexp_replace(value, r"[\p{L}0-9]", "")) / length, "expression": flag(value.rlike(_EXPRESSION)),
         "covered": covered / length, "in_test_path": flag(F.col("path").rlike(_TEST_PATH)), "assigned": flag(F.col("name").isNotNull()),
-        "named": flag(F.col("name").rlike(SECRET_NAMES)), "named_before": flag(F.col("before").rlike(SECRET_NAMES)),
+        "named": flag(_named()), "named_before": flag(F.col("before").rlike(SECRET_NAMES)),
         "plain_after": flag(F.col("after").rlike(r"^\p{Ll}+$"))})
 
 
 def secret_findings(docs: DataFrame, findings: DataFrame | None = None, least: float = 0.5) -> DataFrame:
     """The candidates that the forest takes for secrets, with their ``score`` from 0 to 1.
 
-    ``findings`` are candidates with a ``label`` to learn from; by default those of
-    ``docs`` that show by themselves what they are, and then the secrets among them are
-    returned whatever the forest makes of them.  Unless both labels occur, nothing can
-    be learned, and only labelled secrets are returned.  Rows without id, path or
-    neighbours are judged like all others; repeated rows give repeated findings.
+    ``findings`` are candidates with a ``label`` to learn from; by default example findings
+    and those of ``docs`` that leave no doubt.  Published forms of credentials always have
+    score 1, and are all that is returned if only one label occurs.  Rows without id, path
+    or neighbours are judged like all others; repeated rows give repeated findings.
     """
     work_root(docs.sparkSession)
     found = candidates(docs).checkpoint()
-    own_labels = findings is None
-    findings = labelled_findings(found) if own_labels else findings
-    sample = None
-    for label in (0.0, 1.0):
-        own = findings.where(F.col("label") == label).orderBy(F.xxhash64("value", "place"), "value", "place").limit(SAMPLE_FINDINGS)
-        sample = own if sample is None else sample.unionByName(own)
+    words = dictionary(docs)
+    learned = labelled_findings(found) if findings is None else findings
+    # Copies of a document would fill the sample with the same few findings.
+    learned = learned.groupBy("value", "name", "label").agg(F.min(F.struct("path", "before", "after")).alias("at")).select("value", "name", "label", "at.*")
+    labels = [learned.where(F.col("label") == label).orderBy(F.xxhash64("value", "name"), "value", "name").limit(SAMPLE_FINDINGS) for label in (0.0, 1.0)]
+    sample = labels[0].unionByName(labels[1])
+    if findings is None:
+        sample = sample.unionByName(example_findings(docs.sparkSession, words))
     sample = sample.checkpoint()
-    columns = ("doc_id", "text_key", "place", "value", "score")
+    columns, known = ("doc_id", "text_key", "place", "value", "score"), F.col("value").rlike(KNOWN_FORMS)
     if sample.select("label").distinct().count() < 2:
-        return labelled_findings(found).where("label = 1").withColumn("score", F.lit(1.0)).select(*columns)
-    words = dictionary(sample)
+        return found.where(known).withColumn("score", F.lit(1.0)).select(*columns)
     gather = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    forest = RandomForestClassifier(numTrees=24, maxDepth=6, seed=11, featureSubsetStrategy="sqrt")
+    forest = RandomForestClassifier(numTrees=24, maxDepth=10, seed=11, featureSubsetStrategy="sqrt")
     model = forest.fit(gather.transform(with_features(sample, words)).select("features", "label"))
     judged = model.transform(gather.transform(with_features(found, words)))
-    score = vector_to_array("probability")[1]
-    if own_labels:
-        score = F.when(is_secret(), 1.0).otherwise(score)
+    score = F.when(known, 1.0).otherwise(vector_to_array("probability")[1])
     return judged.withColumn("score", score).where(F.col("score") >= least).select(*columns)
 
 
