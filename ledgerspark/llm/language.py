@@ -3,8 +3,10 @@
 A text is cut into phrases, each the longest run of characters that occurs in
 a sample of the language; a text needs fewest phrases in its own language.  A
 suffix automaton of each sample follows all of the sample's substrings, so a
-phrase ends where the automaton has no next state.  The automata are tables:
-parsing is one lookup per character, done for many stretches of text at once.
+phrase ends where the automaton has no next state.  Longer samples give longer
+phrases, so counts are normalised: each phrase costs the logarithm of the places
+it may come from, plus that of the letters that may follow.  The automata are
+tables: parsing is a lookup per character, done for many stretches at once.
 
 Only letters matter: case is ignored, and each run of other characters is one
 separator.  A phrase does not reach over the end of a stretch of 256
@@ -28,6 +30,8 @@ SAMPLE_CHARS = 24_000
 _STRETCH = 256
 _END, _GAP, _UNKNOWN, _FIRST = 0, 1, 2, 3
 _PHRASE = 1 << 30
+#: Gaps that a state's moves are tried in before they go to the end of the table.
+_TRIES = 64
 
 
 def language_samples(labelled: DataFrame, doc_id: str = "doc_id", lang: str = "lang", text: str = "text") -> dict[str, str]:
@@ -49,8 +53,8 @@ def language_samples(labelled: DataFrame, doc_id: str = "doc_id", lang: str = "l
     return samples
 
 
-def _automaton(codes: list[int], width: int) -> np.ndarray:
-    """Next state for each state and code, -1 where the text has no such substring."""
+def _automaton(codes: list[int]) -> list[dict[int, int]]:
+    """Next state by code for each state; the text has no other substrings."""
     moves, links, lengths, last = [{}], [-1], [0], 0
     for code in codes:
         state, at = len(moves), last
@@ -74,33 +78,62 @@ def _automaton(codes: list[int], width: int) -> np.ndarray:
                     moves[at][code] = copy
                     at = links[at]
         last = state
-    table = np.full((len(moves), width), -1, dtype=np.int32)
-    for state, after in enumerate(moves):
-        table[state, list(after)] = list(after.values())
-    return table
+    return moves
+
+
+def _packed(moves: list[dict[int, int]], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All moves in one row of slots: each slot's state and next state, and where a new phrase starts.
+
+    A state is named by its place: its move for a code is ``code`` slots further on, if that slot
+    is the state's own.  Nearly all states have one move, so they fill the gaps between the
+    others, and the table grows with the sample and not with the number of letters.
+    """
+    owner, places, taken, free = [False] * width, [0] * len(moves), set(), width
+    for state in sorted(range(len(moves)), key=lambda k: -len(moves[k])):
+        codes = sorted(moves[state]) or [0]
+        while free < len(owner) and owner[free]:
+            free += 1
+        slot, end = free, min(free + _TRIES, len(owner))
+        while slot < end and (slot - codes[0] in taken or any(owner[k] for c in codes if (k := slot - codes[0] + c) < len(owner))):
+            slot += 1
+        if slot == end:
+            slot = len(owner)
+        while slot - codes[0] in taken:
+            slot += 1
+        place = places[state] = slot - codes[0]
+        taken.add(place)
+        owner.extend([False] * (place + codes[-1] + 1 - len(owner)))
+        for code in moves[state]:
+            owner[place + code] = True
+    owners, after = np.full(max(places) + width, -1, dtype=np.int32), np.zeros(max(places) + width, dtype=np.int32)
+    for place, own in zip(places, moves):
+        for code, other in own.items():
+            owners[place + code], after[place + code] = place, places[other]
+    start = np.full(width, places[0], dtype=np.int32)
+    start[list(moves[0])] = [places[other] for other in moves[0].values()]
+    return owners, after, start
 
 
 @held_table
-def _parser(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Code of every character, all languages' automata in one table, and where each begins."""
+def _parser(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, ...]:
+    """Code of every character, all languages' slots in one row, and each language's starts and cost of a phrase."""
     letters = sorted({c for _, text in samples for c in text.lower() if c.isalpha()})
-    kinds = np.full(0x110000, _GAP, dtype=np.uint16)
+    width = len(letters) + _FIRST
+    kinds = np.full(0x110000, _GAP, dtype=np.min_scalar_type(width))
     kinds[[k for k in range(0x110000) if chr(k).isalpha()]] = _UNKNOWN
     for code, letter in enumerate(letters, _FIRST):
         kinds[[ord(letter), *(ord(c) for c in [letter.upper()] if len(c) == 1)]] = code
-    width, tables, begins, size = len(letters) + _FIRST, [], [], 0
+    owners, afters, starts, costs, size = [], [], [], [], 0
     for _, text in samples:
         codes = _squeezed(kinds[np.frombuffer(text.encode("utf-32-le"), "<u4")], np.zeros(0, np.int64))[0]
-        table = _automaton(codes.tolist(), width)
-        root = np.maximum(table[0], 0)
-        table = np.where(table < 0, root | _PHRASE, table)
-        state = (table & ~_PHRASE) * width + size
-        state[:, _END] = size
-        tables.append(np.where(table >= _PHRASE, state | _PHRASE, state).astype(np.int32))
-        tables[-1][:, _END] = size
-        begins.append(size)
-        size += table.size
-    return kinds, np.concatenate([t.ravel() for t in tables]), np.array(begins, dtype=np.int32)
+        owner, after, start = _packed(_automaton(codes.tolist()), width)
+        owners.append(np.where(owner < 0, -1, owner + size).astype(np.int32))
+        afters.append(after + np.int32(size))
+        starts.append((start + size) | _PHRASE)
+        starts[-1][_END] &= _PHRASE - 1
+        costs.append(np.log(len(codes) + 1) + np.log(width))
+        size += len(owner)
+    return kinds, np.concatenate(owners), np.concatenate(afters), np.array(starts, dtype=np.int32), np.array(costs)
 
 
 def _squeezed(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,8 +146,8 @@ def _squeezed(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _phrases(samples: tuple[tuple[str, str], ...], column: pa.Array):
-    """Phrases each text takes in each language, a row per language, and its number of letters."""
-    kinds, table, begins = _parser(samples)
+    """What each text's phrases cost in each language, a row per language, and its number of letters."""
+    kinds, owners, afters, starts, costs = _parser(samples)
     data, offsets = text_bytes(column)
     for i, j in slices(offsets):
         part, own = data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
@@ -127,20 +160,21 @@ def _phrases(samples: tuple[tuple[str, str], ...], column: pa.Array):
         grid = np.zeros(first[-1] * _STRETCH, dtype=codes.dtype)
         grid[np.arange(len(codes)) + np.repeat(first[:-1] * _STRETCH - own[:-1], counts)] = codes
         grid = np.ascontiguousarray(grid.reshape(-1, _STRETCH).T)
-        state = np.repeat(begins[:, None], first[-1], axis=1)
+        state = np.repeat(starts[:, :1], first[-1], axis=1)
         phrases = np.ones_like(state)
         for step in grid:
-            state = table.take(state + step)
+            slot = state + step
+            state = np.where(owners.take(slot) == state, afters.take(slot), starts.take(step, axis=1))
             phrases += state >> 30
             state &= _PHRASE - 1
-        sums = np.concatenate([np.zeros((len(begins), 1), np.int64), np.cumsum(phrases, axis=1, dtype=np.int64)], axis=1)
-        yield np.diff(sums[:, first], axis=1), letters
+        sums = np.concatenate([np.zeros((len(costs), 1), np.int64), np.cumsum(phrases, axis=1, dtype=np.int64)], axis=1)
+        yield np.diff(sums[:, first], axis=1) * costs[:, None], letters
 
 
 def predict_language(text: Column, samples: dict[str, str]) -> Column:
     """``lang`` and ``score`` of each text.
 
-    The score is the share of phrases that the language saves against the next
+    The score is the share of its phrases' cost that the language saves against the next
     best, from 0 to 1.  A null text, a text without letters and any text when
     there is no sample is ``und`` with score 0.  Equal languages: the first by name.
     """
@@ -154,7 +188,7 @@ def predict_language(text: Column, samples: dict[str, str]) -> Column:
             found = [{"lang": "und", "score": 0.0}] * len(column)
         for phrases, letters in _phrases(shared.value, column) if langs else ():
             best = phrases.argmin(axis=0)
-            least = np.sort(phrases, axis=0)[:2].astype(float)
+            least = np.sort(phrases, axis=0)[:2]
             score = 1 - least[0] / np.maximum(least[-1], 1) if len(langs) > 1 else np.ones(len(best))
             found += [{"lang": langs[b], "score": s} if n else {"lang": "und", "score": 0.0}
                       for b, s, n in zip(best.tolist(), score.tolist(), letters.tolist())]
