@@ -221,10 +221,10 @@ def without_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every found secret replaced by ``mark`` in its text."""
     found = (secret_findings(docs).groupBy(F.col("doc_id").alias("_found_id"), F.col("text_key").alias("_found_key"))
              .agg(F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a)).alias("_found")))
-    same = docs["doc_id"].eqNullSafe(F.col("_found_id")) & (F.xxhash64(docs["text"]) == F.col("_found_key"))
+    same = docs["doc_id"].eqNullSafe(found["_found_id"]) & (F.xxhash64(docs["text"]) == found["_found_key"])
     plain_mark = mark.replace("\\", r"\\").replace("$", r"\$")
-    clean = F.when(F.col("_found").isNull(), docs["text"]).otherwise(
-        F.regexp_replace(docs["text"], F.array_join(F.transform("_found", _places), "|"), F.lit(plain_mark)))
+    clean = F.when(found["_found"].isNull(), docs["text"]).otherwise(
+        F.regexp_replace(docs["text"], F.array_join(F.transform(found["_found"], _places), "|"), F.lit(plain_mark)))
     return docs.join(found, same, "left").select(*[clean.alias("text") if c == "text" else docs[c] for c in docs.columns])
 
 
