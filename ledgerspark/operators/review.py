@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.text import has_content
 from ledgerspark.operators.ledger import SUM_TYPE, stacked, zero
 from ledgerspark.operators.ranking import row_numbers, running_totals
+from ledgerspark.session import work_root
 
 
 def overdraft_periods(income: DataFrame, expenses: DataFrame) -> DataFrame:
@@ -80,16 +81,21 @@ def ledger_audit(users: DataFrame, expenses: DataFrame, income: DataFrame, sourc
 def double_entries(expenses: DataFrame) -> DataFrame:
     """Expenses with the owner, date, amount and description of an earlier one, numbered per original.
 
-    Descriptions can be long, so entries are grouped by a digest of theirs, and
-    only the ids of repeated entries are numbered; a group may span many tasks.
+    Few entries are repeated.  A count of short hashes leaves those that may
+    be, and only these are compared in full, by a digest of their descriptions,
+    and numbered; a group may span many tasks.
     """
+    work_root(expenses.sparkSession)
     same = ["owner", "date", "amount", "_text"]
-    keyed = (expenses.where("owner IS NOT NULL AND date IS NOT NULL AND amount IS NOT NULL AND description IS NOT NULL")
-             .select("id", "owner", "date", "amount", F.sha2("description", 256).alias("_text")))
+    given = expenses.where("owner IS NOT NULL AND date IS NOT NULL AND amount IS NOT NULL AND description IS NOT NULL")
+    hashed = given.select("id", "owner", "date", "amount", "description", F.xxhash64("owner", "date", "amount", "description").alias("_hash"))
+    seen = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    alike = hashed.join(seen.hint("shuffle_hash"), "_hash", "left_semi").drop("_hash").checkpoint()
+    keyed = alike.select("id", "owner", "date", "amount", F.sha2("description", 256).alias("_text"))
     first = keyed.groupBy(*same).agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
     numbered = row_numbers(keyed.join(first.drop("_rows"), same), same, ["id"], "_number").where("_number > 1")
     copies = numbered.select("id", "first_id", (F.col("_number") - 1).alias("copy_no"))
-    return copies.join(expenses, "id").select("id", "first_id", "copy_no", "owner", "date", "amount", "description")
+    return copies.join(alike, "id").select("id", "first_id", "copy_no", "owner", "date", "amount", "description")
 
 
 def account_statements(income: DataFrame, expenses: DataFrame, start, end) -> DataFrame:

@@ -155,3 +155,14 @@ def test_later_rows_leave_earlier_suggestions_alone(spark):
     january = {(day(1, 31), 0, "X", "Ex", 2, 10.0, 15.0, 50.0), (day(1, 31), 2, "X", "Ex", 2, 10.0, 15.0, 50.0), (day(1, 31), 1, "Y", "Why", 1, 20.0, None, None)}
     assert got([]) == january | {(day(2, 29), *r[1:]) for r in january}
     assert got([(1, "b", 50, day(2, 1), ""), (2, "a", 1, None, "")]) == january | {(day(2, 29), p, "X", "Ex", 1, 10.0, 15.0, 50.0) for p in (0, 2)}
+
+
+def test_double_entries_move_long_descriptions_once(spark, capsys):
+    # Made-up receipts: two are repeated, the others are alike only in their first part.
+    expenses = spark.range(0, 400).selectExpr("id", "'a' AS owner", "DATE'2024-05-01' AS date", "CAST(5 AS decimal(18,2)) AS amount",
+                                              "'Food' AS category", "concat(repeat('milk ', 50), greatest(id, 2)) AS description")
+    found = review.double_entries(expenses)
+    assert [(r.id, r.first_id, r.copy_no) for r in found.orderBy("id").collect()] == [(1, 0, 1), (2, 0, 2)]
+    # Entries without a repeat are gone before the full comparison, so the ledger is not read again for it.
+    found.explain()
+    assert "Range (0, 400" not in capsys.readouterr().out
