@@ -8,8 +8,8 @@ Two patterns cover every change:
 * **patch** - the last change per key (largest ``seq``) replaces columns of
   the matching row; unknown keys change nothing.  A match flag, not
   ``coalesce``, decides, so NULL can be written.  The change side is reduced
-  to one row per key before the join, so adaptive execution can broadcast it
-  when it is small and the stored table is never shuffled for a few edits.
+  to one row per key before the join and hashed there, so the far larger
+  stored table is shuffled once and never sorted or spilled.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def patch(table: DataFrame, changes: DataFrame, key: str, columns: dict[str, str
     ``changes`` must already hold one row per key with a ``_c`` struct (see
     ``last_per_key``).  ``extra`` sets further columns on matched rows.
     """
-    ch = changes.withColumnRenamed(key, "_key").withColumn("_hit", F.lit(True))
+    ch = changes.withColumnRenamed(key, "_key").withColumn("_hit", F.lit(True)).hint("shuffle_hash")
     j = table.join(ch, table[table_key] == ch["_key"], "left")
     hit = F.col("_hit").isNotNull()
     out = []

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from ledgerspark.operators.changes import last_per_key, patch
 from ledgerspark.plans import change_jobs as C
 from ledgerspark.plans import reference_sql
 from tests.compare import assert_same
@@ -35,3 +36,18 @@ def test_matches_reference_sql(spark, sf001, name):
 def test_odd_rows(spark, data_dir, name):
     odd = os.path.join(data_dir, "odd")
     assert_same(JOBS[name](spark, odd), reference_sql(name), odd)
+
+
+def test_edits_do_not_sort_the_stored_table(spark, capsys):
+    table = spark.range(0, 1000).selectExpr("id", "CAST(id AS decimal(18,2)) AS amount")
+    edits = last_per_key(spark.range(0, 10).selectExpr("id AS seq", "id % 5 AS target", "CAST(-1 AS decimal(18,2)) AS amount"), "target", ["amount"])
+    at_most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more edits than fit a broadcast
+    try:
+        changed = patch(table, edits, "target", {"amount": "amount"})
+        assert changed.where("amount = -1").count() == 5 and changed.count() == 1000
+        changed.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", at_most)
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
