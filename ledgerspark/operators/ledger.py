@@ -239,7 +239,8 @@ def expense_history(expenses: DataFrame, order: str = "newest") -> DataFrame:
     """
     if order not in HISTORY_ORDERS:
         raise ValueError(f"order must be one of {sorted(HISTORY_ORDERS)}")
-    numbered = with_serial(expenses.select("id", "owner", "date", "amount"))
+    sorted_by = {"newest": ["date"], "oldest": ["date"], "serial": []}.get(order, ["amount"])
+    numbered = with_serial(expenses.select("id", "owner", *sorted_by))
     if order == "serial":
         ranked = numbered.withColumn("position", F.col("sr_no"))
     else:
