@@ -130,14 +130,16 @@ def expense_by_category(expenses: DataFrame) -> DataFrame:
 def month_category_grid(expenses: DataFrame) -> DataFrame:
     """Spending in each of twelve calendar months for every owner category.
 
-    One aggregation with twelve conditional sums per (owner, category), then
-    a fixed twelve-way explode: no join and no cross product.  Income is
-    always 0 because income rows carry no category.
+    The ledger is first summed per month, so that only one sum a group is kept
+    in memory while its rows are read.  These few rows become twelve sums per
+    (owner, category) and a fixed twelve-way explode: no join and no cross
+    product.  Income is always 0 because income rows carry no category.
     """
     rows = expenses.where(F.col("owner").isNotNull() & F.col("category").isNotNull())
-    m = F.month("date")
-    sums = rows.groupBy("owner", "category").agg(
-        F.array(*[total0(F.when(m == i, F.col("amount"))) for i in range(1, 13)]).alias("_months"))
+    months = rows.groupBy("owner", "category", F.month("date").alias("_month")).agg(total("amount").alias("amount"))
+    n = 4 * int(expenses.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # twelve sums a group take room
+    sums = months.repartition(n, "owner", "category").groupBy("owner", "category").agg(
+        F.array(*[total0(F.when(F.col("_month") == i, F.col("amount"))) for i in range(1, 13)]).alias("_months"))
     return (sums.select("owner", "category", F.posexplode("_months").alias("_i", "expense"))
             .select("owner", "category", (F.col("_i") + 1).alias("month_no"),
                     month_name_of(F.col("_i") + 1).alias("month_name"),

@@ -58,3 +58,14 @@ def test_large_amounts_keep_their_cents(spark):
     row = spark.createDataFrame([(Decimal("1234567890123456.78"), Decimal("12.50"))], "a decimal(18,2), b decimal(18,2)")
     got = row.select(grouped_money(F.col("a")), short_float_text(F.col("a")), short_float_text(F.col("b"))).first()
     assert list(got) == ["1,234,567,890,123,456.78", "1234567890123456.8", "12.5"]
+
+
+def test_grid_keeps_one_sum_per_group_while_reading(spark, capsys):
+    expenses = spark.range(0, 60).selectExpr("concat('o', id % 2) AS owner", "'Food' AS category", "CAST(1 AS decimal(18,2)) AS amount",
+                                             "add_months(DATE'2023-01-15', int(id div 2)) AS date")
+    grid = L.month_category_grid(expenses)
+    assert sorted((r.owner, r.month_no, int(r.expense)) for r in grid.collect()) == [
+        (o, m, 3 if m <= 6 else 2) for o in ("o0", "o1") for m in range(1, 13)]
+    grid.explain()
+    first = [line for line in capsys.readouterr().out.splitlines() if "HashAggregate" in line][-1]
+    assert first.count("partial_sum") == 1
