@@ -135,7 +135,8 @@ def predict_by_text(model: PipelineModel, rows: DataFrame) -> DataFrame:
     keys = [F.xxhash64("_tf").alias("_k1"), F.xxhash64(F.lit(1), "_tf").alias("_k2")]
     given = PipelineModel(stages=model.stages[:counted]).transform(
         text_column(rows.where(F.col("description").isNotNull()))).select(*rows.columns, "_tf", *keys)
-    distinct = given.groupBy("_k1", "_k2").agg(F.first("_tf").alias("_tf"))
+    # Equal counts have equal keys.  As all columns are grouped by, rows are hashed and only distinct ones kept, not sorted.
+    distinct = given.select("_k1", "_k2", "_tf").distinct()
     labels = _scored(model.stages[counted:], distinct).select("_k1", "_k2", "predicted")
     missing = rows.where(F.col("description").isNull()).withColumn("predicted", F.lit(None).cast("string"))
     return given.drop("_tf").join(labels, ["_k1", "_k2"]).select(*rows.columns, "predicted").unionByName(missing)

@@ -79,6 +79,11 @@ def test_categorize_equal_descriptions(spark, sf001):
     assert pred.count() == exp.where("description IS NOT NULL AND description <> ''").count()
 
 
+def test_rows_to_categorize_are_not_sorted(spark, sf001):
+    plan = J.expense_categorize(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_expense_ingest_matches_validation(spark, sf001):
     from ledgerspark.plans import change_jobs as C
     rows = J.expense_ingest(spark, sf001)
