@@ -73,6 +73,12 @@ def ledger_totals(income: DataFrame, expenses: DataFrame) -> DataFrame:
             .agg(total(amount).alias("amount"), F.count(amount).alias("amounts"), F.count(F.lit(1)).alias("rows")))
 
 
+def by_owner(totals: DataFrame) -> DataFrame:
+    """``totals`` with all of an owner's few rows in one partition, so that no sum of them needs a further shuffle."""
+    n = int(totals.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # without a number, partitions could be merged
+    return totals.repartition(n, "owner")
+
+
 def updated_totals(totals: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
     """``ledger_totals`` after some rows came and others went, given the totals of both.
 
@@ -80,7 +86,7 @@ def updated_totals(totals: DataFrame, added: DataFrame, removed: DataFrame) -> D
     """
     negative = removed.select("owner", "type", "category", "month_no", *[(-F.col(c)).cast(removed.schema[c].dataType).alias(c)
                                                                          for c in ("amount", "amounts", "rows")])
-    summed = (totals.unionByName(added).unionByName(negative).groupBy("owner", "type", "category", "month_no")
+    summed = (by_owner(totals.unionByName(added).unionByName(negative)).groupBy("owner", "type", "category", "month_no")
               .agg(total("amount").alias("amount"), F.sum("amounts").alias("amounts"), F.sum("rows").alias("rows")))
     return summed.where("rows > 0").withColumn("amount", F.when(F.col("amounts") > 0, F.col("amount")))
 
@@ -130,20 +136,22 @@ def expense_by_category(expenses: DataFrame) -> DataFrame:
 def month_category_grid(expenses: DataFrame) -> DataFrame:
     """Spending in each of twelve calendar months for every owner category.
 
-    The ledger is first summed per month, so that only one sum a group is kept
-    in memory while its rows are read.  These few rows become twelve sums per
-    (owner, category) and a fixed twelve-way explode: no join and no cross
-    product.  Income is always 0 because income rows carry no category.
+    The ledger is first summed per month.  In month order, each of these few
+    sums also yields the months without spending up to the next one, so there
+    is no cross product.  Income is always 0 because income rows carry no
+    category.
     """
     rows = expenses.where(F.col("owner").isNotNull() & F.col("category").isNotNull())
-    months = rows.groupBy("owner", "category", F.month("date").alias("_month")).agg(total("amount").alias("amount"))
-    n = 4 * int(expenses.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # twelve sums a group take room
-    sums = months.repartition(n, "owner", "category").groupBy("owner", "category").agg(
-        F.array(*[total0(F.when(F.col("_month") == i, F.col("amount"))) for i in range(1, 13)]).alias("_months"))
-    return (sums.select("owner", "category", F.posexplode("_months").alias("_i", "expense"))
-            .select("owner", "category", (F.col("_i") + 1).alias("month_no"),
-                    month_name_of(F.col("_i") + 1).alias("month_name"),
-                    zero().alias("income"), "expense"))
+    month = F.coalesce(F.month("date"), F.lit(0))  # undated spending is in no month, but its category has a grid
+    sums = rows.groupBy("owner", "category", month.alias("_month")).agg(total0("amount").alias("amount"))
+    in_order = Window.partitionBy("owner", "category").orderBy("_month")
+    first = F.when(F.lag("_month").over(in_order).isNull(), F.least("_month", F.lit(1))).otherwise(F.col("_month"))
+    last = F.lead("_month", 1, 13).over(in_order) - 1
+    months = (sums.select("*", first.alias("_first"), last.alias("_last"))
+              .select("owner", "category", "_month", "amount", F.explode(F.sequence("_first", "_last")).alias("month_no"))
+              .where("month_no > 0"))
+    return months.select("owner", "category", "month_no", month_name_of(F.col("month_no")).alias("month_name"), zero().alias("income"),
+                         F.when(F.col("month_no") == F.col("_month"), F.col("amount")).otherwise(zero()).alias("expense"))
 
 
 def daily_expenses(expenses: DataFrame) -> DataFrame:

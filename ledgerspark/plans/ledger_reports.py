@@ -31,11 +31,16 @@ def publish_dashboard(spark: SparkSession, out: str, totals: DataFrame) -> str:
     """Publish the five dashboard tables, and the ``totals`` that they are made of, as one version.
 
     Readers of ``out`` switch to the new tables only after all of them are written.
+    The totals are shuffled once, by owner, and kept while the tables are
+    written, so that none of these needs a shuffle of its own.
     """
     version = versions.new_version()
-    totals.write.parquet(f"{out}/v={version}/totals")
-    totals = versions.read_published(spark, out, "totals", version)
-    return versions.publish(spark, out, dashboard_tables(*L.as_ledgers(totals)), version)
+    totals = L.by_owner(totals).persist()
+    try:
+        totals.write.parquet(f"{out}/v={version}/totals")
+        return versions.publish(spark, out, dashboard_tables(*L.as_ledgers(totals)), version)
+    finally:
+        totals.unpersist()
 
 
 def dashboard_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -46,3 +46,20 @@ def test_a_category_without_rows_goes_and_missing_amounts_stay_missing(spark):
     before = totals([("a", "Expense", "Food", 1, 100, 1, 1), ("a", "Expense", "Bills", 1, 5, 1, 2), ("a", "Expense", None, None, 7, 1, 1)])
     moved = L.updated_totals(before, totals([("a", "Expense", "Food", 2, 70, 1, 1)]), totals([("a", "Expense", "Food", 1, 100, 1, 1), ("a", "Expense", "Bills", 1, 5, 1, 1)]))
     assert {(r.category, r.month_no, r.amount, r.rows) for r in moved.collect()} == {("Food", 2, 70, 1), ("Bills", 1, None, 1), (None, None, 7, 1)}
+
+
+def test_dashboard_tables_share_one_shuffle_of_the_totals(spark):
+    totals = L.by_owner(spark.createDataFrame([("a", "Expense", "Food", 1, None, 0, 1), ("b", "Income", "Job", 2, None, 0, 1)], L.LEDGER_TOTALS)).persist()
+    assert totals.count() == 2  # as in a publication, where the totals are written first
+    for name, table in ledger_reports.dashboard_tables(*L.as_ledgers(totals)).items():
+        assert "ENSURE_REQUIREMENTS" not in table._jdf.queryExecution().executedPlan().toString(), name
+    totals.unpersist()
+
+
+def test_month_grid_fills_gaps_and_keeps_categories_without_dates(spark):
+    rows = [("a", "Food", "2023-03-05", 10), ("a", "Food", "2024-03-09", 5), ("a", "Food", "2024-12-01", None), ("a", "Food", None, 7), ("a", "Bills", None, 3), ("b", "Food", "2024-01-31", 2)]
+    expenses = spark.createDataFrame(rows, "owner string, category string, day string, amount int").selectExpr("owner", "category", "date(day) AS date", "cast(amount AS decimal(18,2)) AS amount")
+    grid = {(r.owner, r.category, r.month_no): (r.month_name[:3], int(r.expense)) for r in L.month_category_grid(expenses).collect()}
+    names = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
+    spent = {("a", "Food", 3): 15, ("b", "Food", 1): 2}
+    assert grid == {(*g, m): (names[m - 1], spent.get((*g, m), 0)) for g in (("a", "Food"), ("a", "Bills"), ("b", "Food")) for m in range(1, 13)}
