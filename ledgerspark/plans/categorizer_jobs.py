@@ -106,8 +106,11 @@ def expense_ingest(spark: SparkSession, root: str, limit=ENTRY_LIMIT) -> DataFra
 def categorized(spark: SparkSession, root: str, accepted: DataFrame) -> DataFrame:
     """Entry category when given, else the saved categorizer's prediction.
 
-    Only rows without a category are scored; the rest skip the model.
+    Only rows without a category are scored; the rest skip the model.  The
+    accepted rows are kept, as both parts and the distinct texts are taken from them.
     """
+    work_root(spark)  # makes sure a reliable checkpoint folder is set
+    accepted = accepted.checkpoint()
     given = accepted.where(F.col("category").isNotNull())
     missing = K.predict_by_text(saved_model(spark, root), accepted.where(F.col("category").isNull())) \
         .withColumn("category", F.col("predicted")).drop("predicted")

@@ -16,14 +16,21 @@ from ledgerspark.sources.tables import load
 
 
 def edited_rows(table: DataFrame, edits: DataFrame, key: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``table`` that ``edits`` change, before and after."""
-    before = table.join(edits.select(F.col(key).alias("id")), "id", "left_semi").select(*table.columns)
+    """The rows of ``table`` that ``edits`` change, before and after.
+
+    The edits and the few rows that they change are kept, so that the log is
+    read once and ``table`` is joined once for both results.
+    """
+    work_root(table.sparkSession)  # makes sure a reliable checkpoint folder is set
+    edits = edits.checkpoint()
+    before = table.join(edits.select(F.col(key).alias("id")), "id", "left_semi").select(*table.columns).checkpoint()
     return before, C.patch(before, edits, key, {c: c for c in columns})
 
 
 def changed_totals(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Ledger totals of the rows that the logged submissions add, and of those that they replace."""
     expenses, income = load(spark, root, "expenses"), load(spark, root, "income")
+    expenses, income = expenses.drop("description"), income.drop("description")  # totals don't need these long texts
     old_expenses, new_expenses = edited_rows(expenses, last_expense_edits(spark, root)[1], "target_id", C.EXPENSE_FIELDS)
     old_income, new_income = edited_rows(income, last_income_edits(spark, root), "income_id", C.INCOME_FIELDS)
     added_expenses = accepted_expenses(spark, root)[1].withColumn("id", F.lit(None).cast("bigint"))

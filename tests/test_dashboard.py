@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerspark.operators import changes
 from ledgerspark.operators import ledger as L
 from ledgerspark.plans import categorizer_jobs, change_jobs, dashboard_jobs, ledger_reports, reference_sql
 from ledgerspark.sources import versions
@@ -40,6 +41,32 @@ def test_every_table_equals_a_full_rebuild(spark, sf001, tmp_path):
         same_tables(lambda name: versions.read_published(spark, out, name), ledger_reports.dashboard_tables(income, expenses))
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_edited_rows_are_found_once(spark, tmp_path):
+    columns = "id int, owner string, amount int, category string"
+    rows = [(1, "a", 10, "Food"), (2, None, 20, "Food"), (3, "b", None, None), (4, "b", 40, "Bills"), (4, "b", 41, "Bills"), (None, "b", 50, "Bills")]
+    spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/expenses")
+    log = [(1, 1, 11, "Food"), (2, 1, None, None), (3, 2, 21, "Rent"), (4, 4, 42, "Food"), (5, 9, 90, "Food"), (6, None, 60, "Food")]
+    spark.createDataFrame(log, "seq int, target_id int, amount int, category string").write.parquet(f"{tmp_path}/log")
+    edits = changes.last_per_key(spark.read.parquet(f"{tmp_path}/log"), "target_id", ["amount", "category"])
+    before, after = dashboard_jobs.edited_rows(spark.read.parquet(f"{tmp_path}/expenses"), edits, "target_id", ["amount", "category"])
+    assert "FileScan" not in plan_of(before.unionByName(after))
+    assert {tuple(r) for r in before.collect()} == {rows[0], rows[1], rows[3], rows[4]}
+    assert sorted(after.collect(), key=lambda r: r.id) == [(1, "a", None, None), (2, None, 21, "Rent"), (4, "b", 42, "Food"), (4, "b", 42, "Food")]
+
+
+def test_accepted_expenses_are_worked_out_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(categorizer_jobs, "saved_model", lambda *_: None)
+    monkeypatch.setattr(categorizer_jobs.K, "predict_by_text", lambda _, rows: rows.withColumn("predicted", F.lit("Bills")))
+    spark.createDataFrame([(1, "Food", "Lunch"), (2, None, "Power"), (3, None, None)], "seq int, category string, description string").write.parquet(f"{tmp_path}/accepted")
+    rows = categorizer_jobs.categorized(spark, str(tmp_path), spark.read.parquet(f"{tmp_path}/accepted"))
+    assert "FileScan" not in plan_of(rows)
+    assert sorted(rows.collect()) == [(1, "Food", "Lunch"), (2, "Bills", "Power"), (3, "Bills", None)]
+
+
 def test_a_category_without_rows_goes_and_missing_amounts_stay_missing(spark):
     totals = lambda rows: spark.createDataFrame(rows, "owner string, type string, category string, month_no int, amount int, amounts bigint, rows bigint") \
         .withColumn("amount", F.col("amount").cast("decimal(38,2)"))
