@@ -8,8 +8,9 @@ expenses, so the skew-safe form numbers rows in two steps:
    contiguous slice of every key's ordering, and a hot key spans many
    partitions;
 2. number rows inside each ``(key, partition)`` slice, count each slice, and
-   add the sizes of the key's earlier slices (a small table: at most one row
-   per key and partition).
+   add the sizes of the key's earlier slices.  Only the first key of a
+   partition can have earlier slices, so these sums are at most one row per
+   partition: they are broadcast, and the numbered rows stay where they are.
 
 Running totals are found in the same way, with sums in place of counts.
 
@@ -48,12 +49,13 @@ def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str | Colum
         Window.unboundedPreceding, 0 if inclusive else -1)
     local = ranged.withColumns({f"_local_{name}": F.sum(amount).over(inside) for name, amount in amounts.items()})
     sizes = ranged.groupBy(*by_cols, "_slice").agg(*[F.sum(amount).alias(f"_size_{name}") for name, amount in amounts.items()])
-    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    by_slice = Window.partitionBy(*by).orderBy("_slice")
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    offs = sizes.select(*[F.col(c).alias(f"_k_{c}") for c in by], F.col("_slice").alias("_k_slice"), F.row_number().over(by_slice).alias("_k_nth"),
+                        *[F.sum(f"_size_{name}").over(earlier).alias(f"_offset_{name}") for name in amounts]).where("_k_nth > 1").drop("_k_nth")
     # Null-safe equality on the key: a NULL key is a group of its own.
-    offs = sizes.select(*[F.col(c).alias(f"_k_{c}") for c in by], F.col("_slice").alias("_k_slice"),
-                        *[F.sum(f"_size_{name}").over(earlier).alias(f"_offset_{name}") for name in amounts])
-    keyed = local.join(offs, [local[c].eqNullSafe(offs[f"_k_{c}"]) for c in by]
-                       + [local["_slice"] == offs["_k_slice"]], "inner")
+    keyed = local.join(F.broadcast(offs), [local[c].eqNullSafe(offs[f"_k_{c}"]) for c in by]
+                       + [local["_slice"] == offs["_k_slice"]], "left")
     so_far = {name: F.coalesce(f"_local_{name}", F.lit(0)) + F.coalesce(f"_offset_{name}", F.lit(0)) for name in amounts}
     return keyed.withColumns(so_far).drop("_slice", "_k_slice", *[f"_k_{c}" for c in by],
                                           *[f"_{part}_{name}" for part in ("local", "offset") for name in amounts])

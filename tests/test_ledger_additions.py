@@ -5,8 +5,10 @@ from decimal import Decimal
 
 from ledgerspark.functions.text import grouped_money, short_float_text
 from ledgerspark.operators import ledger as L
+from ledgerspark.operators.ranking import row_numbers, totals_before
 from ledgerspark.operators.renames import components, profile_updates
 from ledgerspark.sources.schemas import EXPENSES, FORM_POSTS, GOALS, INCOME, USERS
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 DAY = dt.date(2024, 6, 1)
@@ -69,3 +71,18 @@ def test_grid_keeps_one_sum_per_group_while_reading(spark, capsys):
     grid.explain()
     first = [line for line in capsys.readouterr().out.splitlines() if "HashAggregate" in line][-1]
     assert first.count("partial_sum") == 1
+
+
+def test_groups_over_several_slices_are_numbered_where_they_are(spark):
+    """One huge group, one without a key and small ones; NULL amounts add nothing."""
+    rows = spark.range(3000).selectExpr("id", "CASE WHEN id % 10 < 7 THEN 'huge' WHEN id % 10 < 9 THEN concat('k', id % 40) END AS owner",
+                                        "CASE WHEN id % 3 > 0 THEN id END AS amount")
+    order = Window.partitionBy("owner").orderBy(F.desc("id"))
+    so_far = order.rowsBetween(Window.unboundedPreceding, -1)
+    numbered = row_numbers(rows, ["owner"], [F.desc("id")], "number", partitions=7)
+    before = totals_before(rows, ["owner"], [F.desc("id")], "amount", "before")
+    assert sorted(numbered.select("id", "number").collect()) == sorted(rows.select("id", F.row_number().over(order).alias("number")).collect())
+    assert {(r.id, r.before) for r in before.collect()} == {
+        (r.id, r.before) for r in rows.select("id", F.coalesce(F.sum("amount").over(so_far), F.lit(0)).alias("before")).collect()}
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
