Number only the columns that expense labels show

Symptom: expense_labels shuffled 688 MB for an input of 0.07 GB.
Evidence: Dates and categories, which no label shows, went through every shuffle and into the checkpoint: numbered rows are stored, so unused columns are not pruned. A third shuffle of 195 MB only added slice offsets.
Fix: The four columns in use are selected before numbering. The figures also include the preceding change, which removed the third shuffle; the two were not measured apart.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1028 -> 954 s, shuffle 6.36 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.24 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 4482 -> 3696 s, shuffle 38.65 -> 22.49 GB, spill 0.00 -> 0.00 GB, read 8.33 -> 7.36 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 811 -> 756 s, shuffle 6.27 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.22 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -351,8 +351,11 @@ def email_lookup(usernames: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def expense_labels(expenses: DataFrame) -> DataFrame:
-    """Pick-list label per expense: serial, description and amount."""
-    numbered = with_serial(expenses)
+    """Pick-list label per expense: serial, description and amount.
+
+    Only the columns that a label shows are numbered, as numbering shuffles and stores its rows.
+    """
+    numbered = with_serial(expenses.select("id", "owner", "amount", "description"))
     amount_repr = F.when(F.col("amount").isNull(), F.lit("None")).otherwise(short_float_text(F.col("amount")))
     label = F.concat(F.lit("Sr No: "), F.col("sr_no").cast("string"), F.lit(" - "),
                      none_text(F.col("description")), F.lit(" ("), amount_repr, F.lit(" INR)"))

@@ -86,3 +86,12 @@ def test_groups_over_several_slices_are_numbered_where_they_are(spark):
         (r.id, r.before) for r in rows.select("id", F.coalesce(F.sum("amount").over(so_far), F.lit(0)).alias("before")).collect()}
     plan = numbered._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_labels_number_only_the_columns_that_they_show(spark):
+    rows = [(7, "a", Decimal("84.07"), DAY, "Food", " Tea "), (3, "a", None, None, None, None), (5, None, Decimal(1), DAY, "Food", "x"), (9, "b", Decimal(180), DAY, "Food", "")]
+    labels = L.expense_labels(spark.createDataFrame(rows, EXPENSES))
+    assert {(r.id, r.sr_no, r.label, r.amount_text) for r in labels.collect()} == {
+        (3, 1, "Sr No: 1 - None (None INR)", None), (7, 2, "Sr No: 2 -  Tea  (84.07 INR)", "₹84.07"), (9, 1, "Sr No: 1 -  (180.0 INR)", "₹180.00")}
+    stored = labels._jdf.queryExecution().analyzed().collectLeaves().toString()
+    assert "description" in stored and "category" not in stored and "date" not in stored
